@@ -421,14 +421,14 @@ def clear_mart_window(spark: SparkSession, root: str) -> DataFrame:
 REFRESH_AS_OF = dt.datetime(2024, 1, 20, 12, 0, 0)
 
 
-def _refresh_paths(spark: SparkSession, root: str, job: str) -> refresh_plan.RefreshPaths:
+def refresh_paths(spark: SparkSession, root: str, job: str) -> refresh_plan.RefreshPaths:
     out = work_folder(spark, job)
     return refresh_plan.RefreshPaths(mart_in=f"{root.rstrip('/')}/mart_history.parquet",
                                      mart_out=out + "/mart", staging=out + "/staging",
                                      registry_out=out + "/registry", audit_out=out + "/audit")
 
 
-def _refresh(spark: SparkSession, root: str, paths: refresh_plan.RefreshPaths, **kw):
+def run_refresh(spark: SparkSession, root: str, paths: refresh_plan.RefreshPaths, **kw):
     return refresh_plan.refresh_mart(
         spark, _calls(spark, root), _t(spark, root, "service_dict"), _t(spark, root, "kpi_targets"),
         _t(spark, root, "tables_info"), _t(spark, root, "scripts_info"), _t(spark, root, "scripts_and_tables"),
@@ -437,15 +437,15 @@ def _refresh(spark: SparkSession, root: str, paths: refresh_plan.RefreshPaths, *
 
 def refresh_mart(spark: SparkSession, root: str) -> DataFrame:
     """The mart after one incremental refresh of the stored mart."""
-    paths = _refresh_paths(spark, root, "refresh_mart")
-    result = _refresh(spark, root, paths)
+    paths = refresh_paths(spark, root, "refresh_mart")
+    result = run_refresh(spark, root, paths)
     return fact_io.read_mart(spark, result.mart_path)
 
 
 def refresh_audit_trail(spark: SparkSession, root: str) -> DataFrame:
     """Audit log rows a refresh writes, folded from its events, plus error rows."""
-    paths = _refresh_paths(spark, root, "refresh_audit_trail")
-    result = _refresh(spark, root, paths)
+    paths = refresh_paths(spark, root, "refresh_audit_trail")
+    result = run_refresh(spark, root, paths)
     return audit.log_from_events(result.audit, _t(spark, root, "tables_info"))
 
 

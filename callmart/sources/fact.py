@@ -34,7 +34,7 @@ def load_call_records(raw: DataFrame, fact_path: str, quarantine_path: str) -> N
     calls = schemas.conform(raw, schemas.CALL_RECORDS, "call_records")
     good, bad = split_valid(calls)
     write_parquet(bad, quarantine_path)
-    write_parquet(good.withColumn("start_day", F.to_date("start_time")), fact_path, ["start_day"])
+    write_fact(good, fact_path)
 
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
@@ -49,8 +49,7 @@ def latest_versions(rows: DataFrame, key: str = "call_id", version: str = "loade
     max_by is a partial aggregate, so each task keeps one candidate per key
     before the shuffle.
     """
-    cols = [c for c in rows.columns]
-    best = rows.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(version)).alias("_row"))
+    best = rows.groupBy(key).agg(F.max_by(F.struct(*rows.columns), F.col(version)).alias("_row"))
     return best.select("_row.*")
 
 
@@ -60,6 +59,12 @@ def upsert_call_records(fact: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_versions(fact.select(*cols).unionByName(batch.select(*cols)))
 
 
+def write_fact(calls: DataFrame, path: str) -> None:
+    """Write call records as the fact, partitioned by start day."""
+    cols = [f.name for f in schemas.CALL_RECORDS.fields]
+    write_parquet(calls.select(*cols).withColumn("start_day", F.to_date("start_time")), path, ["start_day"])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.parquet(path).schema
