@@ -55,7 +55,7 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 
 
 def set_checkpoint_root(spark: SparkSession, path: str) -> None:
-    spark.conf.set("spark.checkpoint.dir", path)
+    """Name a checkpoint folder for a session that has none (local runs, tests)."""
     spark.sparkContext.setCheckpointDir(path)
 
 

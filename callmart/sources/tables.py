@@ -49,8 +49,9 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
 def export_csv(df: DataFrame, path: str) -> None:
     """Write df as CSV with a header row and no row-index column.
 
-    Timestamps keep microseconds and empty strings stay distinct from NULL,
-    so `read_csv` with the same schema gives back the same rows.
+    Timestamps keep microseconds, so `read_csv` with the same schema gives
+    back the same rows. As in any header CSV that writes NULL as an empty
+    field, an empty string reads back as NULL.
     """
     (df.write.mode("overwrite")
      .option("header", True)
