@@ -23,7 +23,7 @@ from callmart.plans import report as report_plan
 from callmart.plans import user_summary as summary_plan
 from callmart.session import work_folder
 from callmart.sources import fact as fact_io
-from callmart.sources.tables import read_table, write_parquet
+from callmart.sources.tables import read_table, spread, write_parquet
 
 KEY = ("call_id", "loaded_at")
 HOURLY_KEYS = list(M.GROUP_KEYS)
@@ -33,8 +33,8 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
-def _calls(spark, root):
-    return _t(spark, root, "call_records")
+def _calls(spark: SparkSession, root: str) -> DataFrame:
+    return spread(_t(spark, root, "call_records"))
 
 
 # Row-level projections -------------------------------------------------------

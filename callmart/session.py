@@ -18,6 +18,9 @@ JOB_CONFIG = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Methods above 8000 bytes of bytecode are never JIT-compiled by the JVM;
+    # fall back to per-operator code for them instead of interpreting them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -27,6 +27,20 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least min_partitions tasks (default: all cores).
+
+    A Parquet file is split by row group, so a small fact stored as one row
+    group would run every narrow step in a single task. Only such scans are
+    repartitioned; a large fact already yields many more partitions than
+    cores and is returned untouched, with no extra shuffle.
+    """
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= wanted:
+        return df
+    return df.repartition(wanted)
+
+
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, partitions: int | None = None) -> DataFrame:
