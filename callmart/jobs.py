@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from callmart.operators import analytics, audit, classify, enrich, quality, registry, rollups, users
 from callmart.operators import measures as M
-from callmart.operators.metrics import mart_metrics
+from callmart.operators import metrics as metric_ops
 from callmart.operators.sequences import contact_chains as chains_of
 from callmart.operators.sequences import first_contact_resolution as fcr_of
 from callmart.plans import mart as mart_plan
@@ -184,9 +184,9 @@ def plan_measures(spark: SparkSession, root: str) -> DataFrame:
     return _hourly(spark, root, ["sl_sum", "lcr_sum", "aht_sum", "sl_n", "lcr_n", "aht_n"])
 
 
-def mart_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+def mart_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Hourly measures unpivoted into the mart's labelled metric rows."""
-    return mart_metrics(hourly_measures(spark, root))
+    return metric_ops.mart_metrics(hourly_measures(spark, root))
 
 
 def kpi_mart(spark: SparkSession, root: str) -> DataFrame:
@@ -212,7 +212,7 @@ def report_measures(spark: SparkSession, root: str) -> DataFrame:
     return report_plan.report_measures(_calls(spark, root))
 
 
-def report_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+def report_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The report's eight metric slots per group."""
     return report_plan.kpi_report(_calls(spark, root))
 

@@ -428,3 +428,185 @@ ORACLES: dict[str, str] = {
     "contact_chains": CONTACT_CHAINS_SQL,
     "hourly_volume_profile": HOURLY_VOLUME_PROFILE_SQL,
 }
+
+# The mart's hourly measures, each a filtered count or a sum over the targeted rows.
+LOST_SHORT_COND = ("(d IN ('ABANDONED_QUEUE', 'ABANDONED_RINGING', 'NO_ANSWER', 'CALLED_PARTY_BUSY', 'NETWORK_BUSY')"
+                   " AND queue_time + pending_time < 5) OR ((u OR x) AND talk_time = 0"
+                   " AND queue_time + pending_time > 0 AND queue_time + pending_time < 5)")
+LOST_COND = ("d IN ('ABANDONED', 'ABANDONED_QUEUE', 'ABANDONED_RINGING', 'NO_ANSWER', 'CALLED_PARTY_BUSY',"
+             " 'NETWORK_BUSY') OR ((u OR x) AND talk_time = 0)")
+MEASURE_SQL = {
+    "new": _cnt(f"d NOT IN ({KNOWN})"),
+    "callback": _cnt("d = 'CALLBACK_REQUESTED'"),
+    "conference": _cnt("d = 'CONFERENCED'"),
+    "conference_unique": "CAST(count(DISTINCT CASE WHEN disposition = 'CONFERENCED' THEN global_interaction_id END)"
+                         " AS BIGINT)",
+    "total": _cnt(f"d IN ({FINAL}) OR x"),
+    "answered": _cnt(ANSWERED_COND),
+    "ivr_served": _cnt(SELF_SERVICE_COND),
+    "no_reply": _cnt("d = 'CLOSED_WITHOUT_REPLY'"),
+    "lost": _cnt(LOST_COND),
+    "lost_ivr": _cnt(LOST_IVR_COND),
+    "lost_queue": _cnt(LOST_QUEUE_COND),
+    "lost_ring": _cnt(LOST_RING_COND),
+    "unreached": _cnt("d IN ('CALLED_PARTY_BUSY', 'NETWORK_BUSY')"),
+    "lost_short": _cnt(LOST_SHORT_COND),
+    "transferred": _cnt("d IN ('CALLER_TRANSFERRED', 'TRANSFERRED', 'FORWARDED')"),
+    "autodial": _cnt(AUTODIAL_COND),
+    "manual": _cnt(MANUAL_COND),
+    "disconnected": _cnt("u"),
+    "queue": "CAST(sum(queue_time) AS BIGINT)",
+    "pending": "CAST(sum(pending_time) AS BIGINT)",
+    "talk": "CAST(sum(talk_time) AS BIGINT)",
+    "hold": "CAST(sum(hold_time) AS BIGINT)",
+    "acw": "CAST(sum(acw_time) AS BIGINT)",
+    "sl_hits": _cnt(ANSWERED_COND + " AND queue_time + pending_time <= sl_sec"),
+    "sl_sum": "CAST(sum(sl_perc) AS DECIMAL(38,6))",
+    "lcr_sum": "CAST(sum(lcr_perc) AS DECIMAL(38,6))",
+    "aht_sum": "CAST(sum(aht_sec) AS DECIMAL(38,6))",
+    "sl_n": "CAST(count(sl_perc) AS BIGINT)",
+    "lcr_n": "CAST(count(lcr_perc) AS BIGINT)",
+    "aht_n": "CAST(count(aht_sec) AS BIGINT)",
+}
+
+HOURLY_MEASURES_SQL = _hourly(", ".join(f"{sql} AS {name}" for name, sql in MEASURE_SQL.items()))
+
+_IN_ = "call_type = 'in'"
+_OUT_ = "call_type = 'out'"
+
+
+def _names(*rules: tuple[str, str]) -> str:
+    whens = " ".join(f"WHEN {cond} THEN '{label}'" for cond, label in rules)
+    return f"CASE {whens} ELSE 'NONAME' END"
+
+
+# (order, type, name rule, numerator, denominator) of the mart's 22 metrics.
+MART_METRICS = [
+    (1, "СЕРВИСНАЯ МЕТРИКА", _names((_IN_, "SL,факт")), "sl_hits", "total + lost_ivr + ivr_served + lost_short"),
+    (2, "СЕРВИСНАЯ МЕТРИКА", _names((_IN_, "SL,план")), "sl_sum * 0.01",
+     "CASE WHEN sl_sum IS NOT NULL THEN sl_n END"),
+    (3, "СЕРВИСНАЯ МЕТРИКА", _names((f"{_IN_} AND media_type <> 'EMAIL'", "LCR,факт")),
+     "lost - lost_short - lost_ivr", "total - lost_short - lost_ivr - ivr_served"),
+    (4, "СЕРВИСНАЯ МЕТРИКА", _names((f"{_IN_} AND media_type <> 'EMAIL'", "LCR,план")), "lcr_sum * 0.01",
+     "CASE WHEN lcr_sum IS NOT NULL THEN lcr_n END"),
+    (5, "ТАЙМИНГ", "'AHT,факт'",
+     "CASE WHEN media_type = 'EMAIL' THEN talk + acw ELSE pending + talk + hold + acw END", "answered"),
+    (6, "ТАЙМИНГ", "'AHT,план'", "aht_sum", "CASE WHEN aht_sum IS NOT NULL THEN aht_n END"),
+    (7, "ТАЙМИНГ", _names((f"{_IN_} AND media_type IN ('VOICE', 'CHAT')", "AWT,факт")), "queue + pending",
+     "total - lost_ivr - ivr_served"),
+    (8, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names(
+        (f"{_IN_} AND media_type = 'VOICE'", "КОЛИЧЕСТВО ЗВОНКОВ"),
+        (f"{_OUT_} AND media_type = 'VOICE'", "КОЛИЧЕСТВО ВЫЗОВОВ"),
+        (f"{_IN_} AND media_type = 'CHAT'", "КОЛИЧЕСТВО ЧАТОВ/SMS"),
+        (f"{_IN_} AND media_type = 'EMAIL'", "КОЛИЧЕСТВО ВХОДЯЩИЕ"),
+        (f"{_OUT_} AND media_type = 'EMAIL'", "КОЛИЧЕСТВО ИСХОДЯЩИХ")), "total", "NULL"),
+    (9, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names(
+        (f"{_IN_} AND media_type = 'VOICE'", "ЗАВЕРШЕНО в IVR"),
+        (f"{_IN_} AND media_type = 'CHAT'", "ЗАВЕРШЕНО ЧАТОВ/SMS в IVR")), "lost_ivr", "NULL"),
+    (10, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names(
+        (f"{_IN_} AND media_type = 'VOICE'", "ОБРАБОТАНО в IVR"),
+        (f"{_IN_} AND media_type = 'CHAT'", "ОБРАБОТАНО ЧАТ-БОТОМ")), "ivr_served", "NULL"),
+    (11, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names(
+        (f"{_IN_} AND media_type = 'VOICE'", "ПОСТУПИЛО ЗВОНКОВ"),
+        (f"{_IN_} AND media_type = 'CHAT'", "ПОСТУПИЛО ЧАТОВ/SMS")), "total - lost_ivr - ivr_served", "NULL"),
+    (12, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names(
+        (f"{_IN_} AND media_type = 'VOICE'", "ПРИНЯТЫЕ"),
+        (f"{_OUT_} AND media_type = 'VOICE'", "КОЛИЧЕСТВО ДОЗВОНОВ (руч.)"),
+        (f"{_IN_} AND media_type = 'CHAT'", "ПРИНЯТЫЕ ЧАТЫ/SMS"),
+        (f"{_IN_} AND media_type = 'EMAIL'", "ОБРАБОТАНО")), "answered", "NULL"),
+    (13, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type IN ('VOICE', 'CHAT')", "КОЛИЧЕСТВО ПОТЕРЯННЫХ")),
+     "lost_queue + lost_ring + unreached", "NULL"),
+    (14, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type IN ('VOICE', 'CHAT')", "потеряны в QUEUE")),
+     "lost_queue", "NULL"),
+    (15, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type IN ('VOICE', 'CHAT')", "потеряны в RING")),
+     "lost_ring", "NULL"),
+    (16, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type IN ('VOICE', 'CHAT')", "недозвоны")),
+     "unreached", "NULL"),
+    (17, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type IN ('VOICE', 'CHAT')",
+                                           "Количество коротких потерянных(<5 сек)")), "lost_short", "NULL"),
+    (18, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type = 'VOICE'", "ЗАПРОШЕН CALLBACK")),
+     "callback", "NULL"),
+    (19, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names(("media_type IN ('VOICE', 'CHAT')", "переведено"),
+                                          ("media_type = 'EMAIL'", "перенаправлено")), "transferred", "NULL"),
+    (20, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type = 'EMAIL'", "ЗАКРЫТО БЕЗ ОТВЕТА")),
+     "no_reply", "NULL"),
+    (21, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_IN_} AND media_type = 'EMAIL'", "НЕ РАСПРЕДЕЛЕНО")),
+     "disconnected", "NULL"),
+    (22, "КОЛИЧЕСТВЕННАЯ МЕТРИКА", _names((f"{_OUT_} AND media_type = 'VOICE'", "КОЛИЧЕСТВО АВТОДОЗВОНОВ")),
+     "autodial", "NULL"),
+]
+
+
+def _mart_branch(order: int, kind: str, name: str, num: str, den: str) -> str:
+    return (f"SELECT {HOURLY_GROUP}, CAST({order} AS INTEGER) AS metric_order, '{kind}' AS metric_type, "
+            f"{name} AS metric_name, CAST({num} AS DECIMAL(38,6)) AS chisl, CAST({den} AS DECIMAL(38,6)) AS znam "
+            "FROM measures")
+
+
+KPI_MART_SQL = (HOURLY_MEASURES_SQL.replace("\nSELECT ", ",\nmeasures AS (SELECT ", 1)
+                + ")\nSELECT * FROM (\n" + "\nUNION ALL\n".join(_mart_branch(*m) for m in MART_METRICS)
+                + "\n) WHERE metric_name <> 'NONAME'")
+
+# The report: scoped directed contacts, FCR over the scope, measures per start timestamp and the
+# stored names, and eight slots with calendar texts (NONAME rows kept).
+REPORT_ROWS = f"""WITH {DIRECTED},
+scope AS (SELECT * FROM directed WHERE tenant_service_name IN ('Северный Луч', 'Lumo Retail')
+  AND CAST(start_time AS DATE) BETWEEN DATE '2023-12-01' AND DATE '2024-01-12'),
+rows AS (SELECT *, {FCR_WINDOW} AS fcr, coalesce(disposition, 'UNDEFINED') AS d,
+  coalesce(disposition, 'UNDEFINED') IN ('SYSTEM_DISCONNECTED', 'UNDEFINED') AS u, false AS x,
+  tenant_service_name AS client, tenant_name_new AS tenant, service_name_new AS service FROM scope)"""
+
+REPORT_GROUP = "start_time, client, tenant, service, media_type, call_type"
+REPORT_MEASURE_SQL = {k: v for k, v in MEASURE_SQL.items() if k not in (
+    "sl_hits", "sl_sum", "lcr_sum", "aht_sum", "sl_n", "lcr_n", "aht_n")}
+REPORT_MEASURE_SQL.update({
+    "duration": "CAST(sum(duration) AS BIGINT)",
+    "service_time": "CAST(sum(hold_time + pending_time + talk_time + acw_time) AS BIGINT)",
+    "fcr_num": "CAST(coalesce(sum(fcr) FILTER (WHERE call_type = 'in' AND custom1 IS NOT NULL), 0) AS BIGINT)",
+    "fcr_den": f"CAST(count(*) FILTER (WHERE call_type = 'in' AND custom1 IS NOT NULL AND d IN ({ANSWERED}))"
+               " AS BIGINT)",
+})
+# The report's flags have no conference-chat rule, so its answered count differs from the mart's.
+REPORT_MEASURE_SQL["answered"] = _cnt(f"d IN ({ANSWERED}) OR (talk_time > 0 AND u AND coalesce(media_type, '0')"
+                                      " <> 'EMAIL')")
+
+REPORT_MEASURES_SQL = (f"{REPORT_ROWS}\nSELECT {REPORT_GROUP}, "
+                       + ", ".join(f"{sql} AS {name}" for name, sql in REPORT_MEASURE_SQL.items())
+                       + f" FROM rows GROUP BY {REPORT_GROUP}")
+
+_AHT_APPLIES = "media_type = 'VOICE' OR (call_type = 'in' AND media_type IN ('EMAIL', 'CHAT'))"
+REPORT_SLOTS = [
+    (1, "СЕРВИСНАЯ МЕТРИКА", _names((_IN_, "SL")), "NULL", "total - lost_ivr - ivr_served - lost_short"),
+    (2, "СЕРВИСНАЯ МЕТРИКА", _names((_IN_, "SL_PLAN")), "NULL", "NULL"),
+    (3, "СЕРВИСНАЯ МЕТРИКА", _names((f"{_IN_} AND media_type <> 'EMAIL'", "LCR")),
+     "lost - lost_short - lost_ivr", "total - lost_short - lost_ivr - ivr_served"),
+    (4, "СЕРВИСНАЯ МЕТРИКА", "CAST(NULL AS VARCHAR)", "NULL", "NULL"),
+    (5, "СЕРВИСНАЯ МЕТРИКА", _names((f"{_IN_} AND media_type = 'VOICE'", "FCR")), "NULL", "NULL"),
+    (6, "ТАЙМИНГ", _names((_AHT_APPLIES, "AHT")), "talk + pending + hold + acw", "answered"),
+    (7, "ТАЙМИНГ", _names((_AHT_APPLIES, "AHT_PLAN")), "NULL", "NULL"),
+    (8, "ТАЙМИНГ", _names((f"{_IN_} AND media_type = 'VOICE'", "AWT")), "queue + pending",
+     "total - lost_ivr - ivr_served"),
+]
+CALENDAR = ("strftime(start_time, '%Y') AS year_txt, CAST(quarter(start_time) AS VARCHAR) AS quarter_txt, "
+            "(['ЯНВАРЬ','ФЕВРАЛЬ','МАРТ','АПРЕЛЬ','МАЙ','ИЮНЬ','ИЮЛЬ','АВГУСТ','СЕНТЯБРЬ','ОКТЯБРЬ','НОЯБРЬ',"
+            "'ДЕКАБРЬ'])[month(start_time)] AS month_name, strftime(start_time, '%d') AS day_txt, "
+            "strftime(start_time, '%H') AS hour_txt")
+
+
+def _report_branch(order: int, kind: str, name: str, num: str, den: str) -> str:
+    return (f"SELECT start_time, {CALENDAR}, tenant, client, service, media_type, call_type, '{kind}' AS metric_type,"
+            f" {name} AS metric_name, CAST({num} AS BIGINT) AS chisl, CAST({den} AS BIGINT) AS znam,"
+            f" '{order}' AS metric_order FROM measures")
+
+
+KPI_REPORT_SQL = (REPORT_MEASURES_SQL.replace("\nSELECT ", ",\nmeasures AS (SELECT ", 1)
+                  + ")\n" + "\nUNION ALL\n".join(_report_branch(*s) for s in REPORT_SLOTS))
+
+ORACLES.update({
+    "hourly_measures": HOURLY_MEASURES_SQL,
+    "kpi_mart": KPI_MART_SQL,
+    "mart_metrics": KPI_MART_SQL,
+    "report_measures": REPORT_MEASURES_SQL,
+    "kpi_report": KPI_REPORT_SQL,
+    "report_metrics": KPI_REPORT_SQL,
+})
