@@ -16,8 +16,12 @@ DIRECTION = """CASE
     OR (caller_phone_type IS NULL AND callee_phone_type = 'INTERNAL') THEN 'internal'
   ELSE 'other' END"""
 
-DIRECTED = f"""directed AS (
-  SELECT * FROM (SELECT c.*, {DIRECTION} AS call_type FROM call_records c) WHERE call_type IN ('in', 'out'))"""
+def _directed(source: str = "call_records") -> str:
+    return f"""directed AS (
+  SELECT * FROM (SELECT c.*, {DIRECTION} AS call_type FROM {source} c) WHERE call_type IN ('in', 'out'))"""
+
+
+DIRECTED = _directed()
 
 DICT_MATCH = """s.tenant_name = x.tenant_name AND coalesce(s.service_name, '0') = coalesce(x.service_name, '0')
   AND x.start_time BETWEEN s.date_start AND coalesce(s.date_end, TIMESTAMP '9999-12-31 00:00:00')"""
@@ -33,7 +37,8 @@ ANSWERED = "'CALLEE_TERMINATED','CALLER_TERMINATED','CALLER_TRANSFERRED','REPLIE
 
 # Directed rows, once per dictionary match and then once per target match,
 # with local hour keys and d = disposition read with NULL as UNDEFINED.
-TARGETED_ROWS = f"""WITH {DIRECTED},
+def _targeted_rows(source: str = "call_records") -> str:
+    return f"""WITH {_directed(source)},
 enriched AS (
   SELECT x.*, s.client, s.tenant, s.service FROM directed x LEFT JOIN service_dict s ON {DICT_MATCH}),
 targeted AS (
@@ -49,11 +54,14 @@ rows AS (
           AND client = 'Lumo Retail') AS x
   FROM targeted)"""
 
+
+TARGETED_ROWS = _targeted_rows()
+
 HOURLY_GROUP = "dt_d, dt_n_h, client, tenant, service, media_type, call_type"
 
 
-def _hourly(measures: str, where: str = "") -> str:
-    return f"""{TARGETED_ROWS}
+def _hourly(measures: str, where: str = "", source: str = "call_records") -> str:
+    return f"""{_targeted_rows(source)}
 SELECT {HOURLY_GROUP}, {measures} FROM rows {where} GROUP BY {HOURLY_GROUP}"""
 
 
@@ -469,7 +477,11 @@ MEASURE_SQL = {
     "aht_n": "CAST(count(aht_sec) AS BIGINT)",
 }
 
-HOURLY_MEASURES_SQL = _hourly(", ".join(f"{sql} AS {name}" for name, sql in MEASURE_SQL.items()))
+def _hourly_measures(source: str = "call_records") -> str:
+    return _hourly(", ".join(f"{sql} AS {name}" for name, sql in MEASURE_SQL.items()), source=source)
+
+
+HOURLY_MEASURES_SQL = _hourly_measures()
 
 _IN_ = "call_type = 'in'"
 _OUT_ = "call_type = 'out'"
@@ -543,9 +555,30 @@ def _mart_branch(order: int, kind: str, name: str, num: str, den: str) -> str:
             "FROM measures")
 
 
-KPI_MART_SQL = (HOURLY_MEASURES_SQL.replace("\nSELECT ", ",\nmeasures AS (SELECT ", 1)
-                + ")\nSELECT * FROM (\n" + "\nUNION ALL\n".join(_mart_branch(*m) for m in MART_METRICS)
-                + "\n) WHERE metric_name <> 'NONAME'")
+def mart_sql(source: str = "call_records") -> str:
+    """The mart over the rows of `source` (a table name or a parenthesised query)."""
+    return (_hourly_measures(source).replace("\nSELECT ", ",\nmeasures AS (SELECT ", 1)
+            + ")\nSELECT * FROM (\n" + "\nUNION ALL\n".join(_mart_branch(*m) for m in MART_METRICS)
+            + "\n) WHERE metric_name <> 'NONAME'")
+
+
+KPI_MART_SQL = mart_sql()
+
+# A refresh with as_of 2024-01-20 12:00 and the source's two look-back days: stored mart rows before
+# 2024-01-18 (or with no day), plus the mart rebuilt from calls starting from 2024-01-17 21:00 stored time.
+REFRESH_MART_SQL = ("SELECT * FROM mart_history WHERE dt_d IS NULL OR date_trunc('day', dt_d) < "
+                    "TIMESTAMP '2024-01-18 00:00:00'\nUNION ALL\nSELECT * FROM (" + mart_sql(
+                        "(SELECT * FROM call_records WHERE start_time >= TIMESTAMP '2024-01-17 21:00:00')") + ")")
+
+_RATIO = "CASE WHEN sum(znam) FILTER (WHERE metric_order = {o}) <> 0 THEN CAST(sum(chisl) FILTER (WHERE metric_order = {o}) AS DOUBLE) / CAST(sum(znam) FILTER (WHERE metric_order = {o}) AS DOUBLE) END"
+KPI_PLAN_VS_ACTUAL_SQL = ("WITH mart AS (" + KPI_MART_SQL + "),\nm AS (SELECT CAST(date_trunc('month', dt_d) AS TIMESTAMP)"
+                          " AS month, client, media_type, "
+                          + ", ".join(_RATIO.format(o=o) + f" AS {n}" for o, n in
+                                      [(1, "sl_fact"), (2, "sl_plan"), (3, "lcr_fact"), (4, "lcr_plan"),
+                                       (5, "aht_fact"), (6, "aht_plan")])
+                          + " FROM mart WHERE metric_order BETWEEN 1 AND 6 AND dt_d IS NOT NULL GROUP BY ALL)\n"
+                          "SELECT *, sl_fact - sl_plan AS sl_gap, lcr_fact - lcr_plan AS lcr_gap,"
+                          " aht_fact - aht_plan AS aht_gap FROM m")
 
 # The report: scoped directed contacts, FCR over the scope, measures per start timestamp and the
 # stored names, and eight slots with calendar texts (NONAME rows kept).
@@ -605,6 +638,8 @@ KPI_REPORT_SQL = (REPORT_MEASURES_SQL.replace("\nSELECT ", ",\nmeasures AS (SELE
 ORACLES.update({
     "hourly_measures": HOURLY_MEASURES_SQL,
     "kpi_mart": KPI_MART_SQL,
+    "refresh_mart": REFRESH_MART_SQL,
+    "kpi_plan_vs_actual": KPI_PLAN_VS_ACTUAL_SQL,
     "mart_metrics": KPI_MART_SQL,
     "report_measures": REPORT_MEASURES_SQL,
     "kpi_report": KPI_REPORT_SQL,

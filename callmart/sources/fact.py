@@ -102,9 +102,15 @@ def clear_window(mart: DataFrame, cutoff: str) -> DataFrame:
 
 
 def write_mart(mart: DataFrame, path: str) -> None:
-    """Write mart rows partitioned by day."""
+    """Write mart rows partitioned by day, one file per day.
+
+    The mart is an aggregate (its size follows hours x dimensions, not
+    calls), so gathering a day into one task is cheap and avoids one small
+    file per task and day.
+    """
     cols = [f.name for f in schemas.MART.fields]
-    write_parquet(mart.select(*cols).withColumn("mart_day", F.to_date("dt_d")), path, ["mart_day"])
+    rows = mart.select(*cols).withColumn("mart_day", F.to_date("dt_d"))
+    write_parquet(rows.repartition("mart_day"), path, ["mart_day"])
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
