@@ -60,19 +60,33 @@ def filter_clients(calls: DataFrame, allow: tuple[str, ...] | None, deny: tuple[
     return calls.filter(cond)
 
 
+PARTITION_DAY = "start_day"
+
+
 def filter_days(calls: DataFrame, first: str, last: str, column: str = "start_time") -> DataFrame:
     """Keep an inclusive range of whole days.
 
-    Written as a bare comparison on the column, so Parquet row groups and day
-    partitions outside the range are skipped.
+    Written as a bare comparison on the column, so Parquet row groups outside
+    the range are skipped; on the day-partitioned fact the same range on
+    start_day prunes whole partitions.
     """
     c = F.col(column)
-    return calls.filter((c >= ntz(first)) & (c < ntz(last) + F.make_dt_interval(F.lit(1))))
+    kept = calls.filter((c >= ntz(first)) & (c < ntz(last) + F.make_dt_interval(F.lit(1))))
+    if column == "start_time" and PARTITION_DAY in calls.columns:
+        day = F.col(PARTITION_DAY)
+        kept = kept.filter((day >= F.lit(first[:10]).cast("date")) & (day <= F.lit(last[:10]).cast("date")))
+    return kept
 
 
 def lookback(calls: DataFrame, cutoff: str, column: str = "start_time") -> DataFrame:
-    """Keep rows starting at or after cutoff, later days included."""
-    return calls.filter(F.col(column) >= ntz(cutoff))
+    """Keep rows starting at or after cutoff, later days included.
+
+    On the day-partitioned fact the cutoff's day also prunes partitions.
+    """
+    kept = calls.filter(F.col(column) >= ntz(cutoff))
+    if column == "start_time" and PARTITION_DAY in calls.columns:
+        kept = kept.filter(F.col(PARTITION_DAY) >= F.lit(cutoff[:10]).cast("date"))
+    return kept
 
 
 def report_scope(calls: DataFrame, settings: C.ReportSettings = C.DEFAULT_REPORT) -> DataFrame:

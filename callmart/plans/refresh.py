@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from callmart import config as C
 from callmart import schemas
+from callmart.operators.classify import lookback
 from callmart.operators.registry import advance_last_date_run, register_missing, stale_sources
 from callmart.plans.mart import kpi_mart
 from callmart.sources.fact import clear_window, read_mart, stage_snapshot, write_mart
@@ -106,7 +107,7 @@ class RefreshResult:
 def extract_window(calls: DataFrame, cutoff: dt.datetime, settings: C.MartSettings) -> DataFrame:
     """Calls whose local start falls on or after the cutoff day (any later day too)."""
     first_stored = cutoff - dt.timedelta(hours=settings.offset_hours)
-    return calls.filter(F.col("start_time") >= F.lit(_fmt(first_stored)).cast("timestamp_ntz"))
+    return lookback(calls, _fmt(first_stored))
 
 
 def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, targets: DataFrame,
