@@ -7,7 +7,9 @@ operators split each sequence into fixed time buckets instead: the window
 runs per (number, topic, bucket), and the only cross-bucket facts, the first
 and last contact of each bucket, travel through a bucket-level table with one
 row per (number, topic, bucket). That table stays small even for the hottest
-number, and the big rows are shuffled once.
+number, and the big rows are shuffled once. The bucket width (an hour by
+default) bounds the rows of one window partition: the hottest number's
+contacts within one bucket.
 """
 
 from __future__ import annotations
@@ -18,15 +20,15 @@ from pyspark.sql import functions as F
 _KEY_COLS = ("_k1", "_k1n", "_k2", "_k2n")
 
 
-def _keyed(rows: DataFrame, keys: tuple[str, str], bucket_hours: int) -> DataFrame:
+def _keyed(rows: DataFrame, keys: tuple[str, str], bucket_minutes: int) -> DataFrame:
     """Add non-NULL key columns (NULL equals NULL) and the time bucket."""
     k1, k2 = keys
-    hours = (F.datediff(F.to_date("start_time"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
-             + F.hour("start_time"))
+    minutes = ((F.datediff(F.to_date("start_time"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
+                + F.hour("start_time")) * 60 + F.minute("start_time"))
     return rows.withColumns({
         "_k1": F.coalesce(F.col(k1), F.lit("")), "_k1n": F.col(k1).isNull(),
         "_k2": F.coalesce(F.col(k2), F.lit("")), "_k2n": F.col(k2).isNull(),
-        "_b": F.floor(hours / F.lit(bucket_hours)).cast("bigint"),
+        "_b": F.floor(minutes / F.lit(bucket_minutes)).cast("bigint"),
     })
 
 
@@ -36,13 +38,13 @@ def _order(order: tuple[str, ...]) -> list[Column]:
 
 def next_start(rows: DataFrame, keys: tuple[str, str] = ("from_phone", "custom1"),
                order: tuple[str, ...] = ("start_time", "call_id", "loaded_at"),
-               bucket_hours: int = 1) -> DataFrame:
+               bucket_minutes: int = 60) -> DataFrame:
     """Add next_start: start_time of the next row of the same number and topic.
 
     Rows are ordered by `order`; the last row of a sequence gets NULL. The
     result equals `lead('start_time')` over the whole sequence.
     """
-    keyed = _keyed(rows, keys, bucket_hours)
+    keyed = _keyed(rows, keys, bucket_minutes)
     in_bucket = Window.partitionBy(*_KEY_COLS, "_b").orderBy(*_order(order))
     keyed = keyed.withColumn("_next_in", F.lead("start_time").over(in_bucket))
     buckets = keyed.groupBy(*_KEY_COLS, "_b").agg(F.min("start_time").alias("_first"))
@@ -57,10 +59,10 @@ def next_start(rows: DataFrame, keys: tuple[str, str] = ("from_phone", "custom1"
 def first_contact_resolution(rows: DataFrame, hours: int = 24,
                              keys: tuple[str, str] = ("from_phone", "custom1"),
                              order: tuple[str, ...] = ("start_time", "call_id", "loaded_at"),
-                             bucket_hours: int = 1) -> DataFrame:
+                             bucket_minutes: int = 60) -> DataFrame:
     """Add fcr: 0 when the same number contacts again on the same topic within
     `hours` (inclusive), else 1. The last contact of a sequence scores 1."""
-    with_next = next_start(rows, keys, order, bucket_hours)
+    with_next = next_start(rows, keys, order, bucket_minutes)
     repeat = F.col("next_start") <= F.col("start_time") + F.make_dt_interval(F.lit(0), F.lit(hours))
     return with_next.withColumn("fcr", F.when(repeat, 0).otherwise(1)).drop("next_start")
 
@@ -68,7 +70,7 @@ def first_contact_resolution(rows: DataFrame, hours: int = 24,
 def contact_chains(rows: DataFrame, hours: int = 24,
                    keys: tuple[str, str] = ("from_phone", "custom1"),
                    order: tuple[str, ...] = ("start_time", "call_id", "loaded_at"),
-                   bucket_hours: int = 1) -> DataFrame:
+                   bucket_minutes: int = 60) -> DataFrame:
     """Group each number's contacts on one topic into chains.
 
     A chain starts at the first contact and at every contact starting more
@@ -77,7 +79,7 @@ def contact_chains(rows: DataFrame, hours: int = 24,
     """
     k1, k2 = keys
     gap = F.make_dt_interval(F.lit(0), F.lit(hours))
-    keyed = _keyed(rows.select(k1, k2, *order), keys, bucket_hours)
+    keyed = _keyed(rows.select(k1, k2, *order), keys, bucket_minutes)
     in_bucket = Window.partitionBy(*_KEY_COLS, "_b").orderBy(*_order(order))
     keyed = keyed.withColumn("_prev_in", F.lag("start_time").over(in_bucket))
 

@@ -33,17 +33,17 @@ def _rows(seed=7, n=400):
     return rows
 
 
-@pytest.mark.parametrize("bucket_hours", [1, 5, 48])
-def test_next_start_equals_whole_window_lead(spark, bucket_hours):
+@pytest.mark.parametrize("bucket_minutes", [7, 60, 300, 2880])
+def test_next_start_equals_whole_window_lead(spark, bucket_minutes):
     df = calls(spark, _rows())
     w = Window.partitionBy("from_phone", "custom1").orderBy("start_time", "call_id", "loaded_at")
     want = {(r.call_id,): r.n for r in df.select("call_id", F.lead("start_time").over(w).alias("n")).collect()}
-    got = {(r.call_id,): r.next_start for r in next_start(df, bucket_hours=bucket_hours).collect()}
+    got = {(r.call_id,): r.next_start for r in next_start(df, bucket_minutes=bucket_minutes).collect()}
     assert got == want
 
 
-@pytest.mark.parametrize("bucket_hours", [1, 7])
-def test_chains_equal_whole_window_sessions(spark, bucket_hours):
+@pytest.mark.parametrize("bucket_minutes", [13, 60, 420])
+def test_chains_equal_whole_window_sessions(spark, bucket_minutes):
     df = calls(spark, _rows(seed=11))
     w = Window.partitionBy("from_phone", "custom1").orderBy("start_time", "call_id", "loaded_at")
     prev = F.lag("start_time").over(w)
@@ -51,7 +51,7 @@ def test_chains_equal_whole_window_sessions(spark, bucket_hours):
     numbered = df.withColumn("_s", starts).withColumn("_chain", F.sum("_s").over(w))
     want = rows_of_spark(numbered.groupBy("from_phone", "custom1", "_chain").agg(
         F.min("start_time"), F.max("start_time"), F.count(F.lit(1))).drop("_chain"))
-    got = rows_of_spark(contact_chains(df, bucket_hours=bucket_hours))
+    got = rows_of_spark(contact_chains(df, bucket_minutes=bucket_minutes))
     assert got == want
 
 
