@@ -320,6 +320,11 @@ def mart_key_check(spark: SparkSession, root: str) -> DataFrame:
     return quality.mart_key_check(_t(spark, root, "mart_history"))
 
 
+def mart_vs_history_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Audit a reload: the mart rebuilt from the call records against the stored mart."""
+    return quality.mart_vs_history_diff(kpi_mart(spark, root), _t(spark, root, "mart_history"))
+
+
 def daily_kpi_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Daily KPI ratios of the stored mart."""
     return rollups.daily_kpi_rollup(_t(spark, root, "mart_history"))

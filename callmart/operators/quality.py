@@ -71,3 +71,38 @@ def late_arrivals(calls: DataFrame, day_count: int = 2) -> DataFrame:
     return (late.groupBy(start_day.alias("start_day"))
             .agg(F.count(F.lit(1)).alias("late_rows"),
                  F.max(seconds_between("start_time", "loaded_at")).alias("max_delay_s")))
+
+
+def mart_vs_history_diff(fresh: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare a freshly computed mart with the stored one per day, client and metric.
+
+    Both marts are tagged and unioned, then summed in one grouped aggregate,
+    so there is no join: NULL days and clients group with each other, each
+    side is partially summed before the single shuffle, and repeated stored
+    keys simply add up. status is only_fresh, only_stored, changed (row
+    count, numerator or denominator differ) or same.
+    """
+    keys = ["dt_d", "client", "metric_order", "metric_name"]
+
+    def side(mart: DataFrame, name: str) -> DataFrame:
+        return mart.select(*keys, "chisl", "znam", F.lit(name).alias("_side"))
+
+    is_fresh = F.col("_side") == "fresh"
+    dec = "decimal(38,6)"
+    out = side(fresh, "fresh").unionByName(side(stored, "stored")).groupBy(*keys).agg(
+        F.count_if(is_fresh).cast("bigint").alias("fresh_rows"),
+        F.count_if(~is_fresh).cast("bigint").alias("stored_rows"),
+        F.sum(F.when(is_fresh, F.col("chisl"))).cast(dec).alias("fresh_chisl"),
+        F.sum(F.when(~is_fresh, F.col("chisl"))).cast(dec).alias("stored_chisl"),
+        F.sum(F.when(is_fresh, F.col("znam"))).cast(dec).alias("fresh_znam"),
+        F.sum(F.when(~is_fresh, F.col("znam"))).cast(dec).alias("stored_znam"))
+    zero = F.lit(0).cast(dec)
+    chisl_diff = (F.coalesce("fresh_chisl", zero) - F.coalesce("stored_chisl", zero)).cast(dec)
+    znam_diff = (F.coalesce("fresh_znam", zero) - F.coalesce("stored_znam", zero)).cast(dec)
+    same = (F.col("fresh_rows") == F.col("stored_rows")) \
+        & F.col("fresh_chisl").eqNullSafe(F.col("stored_chisl")) \
+        & F.col("fresh_znam").eqNullSafe(F.col("stored_znam"))
+    status = (F.when(F.col("stored_rows") == 0, "only_fresh")
+              .when(F.col("fresh_rows") == 0, "only_stored")
+              .when(same, "same").otherwise("changed"))
+    return out.withColumns({"chisl_diff": chisl_diff, "znam_diff": znam_diff, "status": status})

@@ -564,6 +564,27 @@ def mart_sql(source: str = "call_records") -> str:
 
 KPI_MART_SQL = mart_sql()
 
+# The fresh mart and the stored mart summed side by side per day, client and metric.
+MART_VS_HISTORY_DIFF_SQL = ("WITH fresh AS (" + KPI_MART_SQL + "),\n"
+                            """both_sides AS (
+  SELECT 'fresh' AS side, dt_d, client, metric_order, metric_name, chisl, znam FROM fresh
+  UNION ALL
+  SELECT 'stored', dt_d, client, metric_order, metric_name, chisl, znam FROM mart_history),
+g AS (SELECT dt_d, client, metric_order, metric_name,
+  CAST(count(*) FILTER (WHERE side = 'fresh') AS BIGINT) AS fresh_rows,
+  CAST(count(*) FILTER (WHERE side = 'stored') AS BIGINT) AS stored_rows,
+  CAST(sum(chisl) FILTER (WHERE side = 'fresh') AS DECIMAL(38,6)) AS fresh_chisl,
+  CAST(sum(chisl) FILTER (WHERE side = 'stored') AS DECIMAL(38,6)) AS stored_chisl,
+  CAST(sum(znam) FILTER (WHERE side = 'fresh') AS DECIMAL(38,6)) AS fresh_znam,
+  CAST(sum(znam) FILTER (WHERE side = 'stored') AS DECIMAL(38,6)) AS stored_znam
+  FROM both_sides GROUP BY ALL)
+SELECT *, CAST(coalesce(fresh_chisl, 0) - coalesce(stored_chisl, 0) AS DECIMAL(38,6)) AS chisl_diff,
+  CAST(coalesce(fresh_znam, 0) - coalesce(stored_znam, 0) AS DECIMAL(38,6)) AS znam_diff,
+  CASE WHEN stored_rows = 0 THEN 'only_fresh' WHEN fresh_rows = 0 THEN 'only_stored'
+    WHEN fresh_rows = stored_rows AND fresh_chisl IS NOT DISTINCT FROM stored_chisl
+      AND fresh_znam IS NOT DISTINCT FROM stored_znam THEN 'same' ELSE 'changed' END AS status
+FROM g""")
+
 # A refresh with as_of 2024-01-20 12:00 and the source's two look-back days: stored mart rows before
 # 2024-01-18 (or with no day), plus the mart rebuilt from calls starting from 2024-01-17 21:00 stored time.
 REFRESH_MART_SQL = ("SELECT * FROM mart_history WHERE dt_d IS NULL OR date_trunc('day', dt_d) < "
@@ -640,6 +661,7 @@ ORACLES.update({
     "kpi_mart": KPI_MART_SQL,
     "refresh_mart": REFRESH_MART_SQL,
     "kpi_plan_vs_actual": KPI_PLAN_VS_ACTUAL_SQL,
+    "mart_vs_history_diff": MART_VS_HISTORY_DIFF_SQL,
     "mart_metrics": KPI_MART_SQL,
     "report_measures": REPORT_MEASURES_SQL,
     "kpi_report": KPI_REPORT_SQL,
