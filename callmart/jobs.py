@@ -257,6 +257,11 @@ def operator_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return analytics.operator_hourly_load(_calls(spark, root))
 
 
+def callback_followup(spark: SparkSession, root: str) -> DataFrame:
+    """Whether and how soon each callback request was followed by an answered contact."""
+    return analytics.callback_followup(_calls(spark, root))
+
+
 def hourly_volume_profile(spark: SparkSession, root: str) -> DataFrame:
     """Average daily volume by local hour of day."""
     return analytics.hourly_volume_profile(_calls(spark, root))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from callmart import config as C
 from callmart.functions import calls as X
 from callmart.operators.classify import directed_calls
-from callmart.operators.sequences import first_contact_resolution
+from callmart.functions.timefns import seconds_between
+from callmart.operators.sequences import first_contact_resolution, next_marked_start
 
 
 def _answered_no_conference() -> F.Column:
@@ -148,3 +149,26 @@ def approx_wait_quantiles(calls: DataFrame, accuracy: int = 10_000,
                        F.col("tenant_service_name").alias("client"), "media_type").agg(q.alias("_q"))
     return out.select("local_day", "client", "media_type",
                       F.col("_q")[0].cast("double").alias("p50"), F.col("_q")[1].cast("double").alias("p90"))
+
+
+def callback_followup(calls: DataFrame, hours: int = 24, bucket_minutes: int = 60) -> DataFrame:
+    """Each callback request with the first answered contact of the same number after it.
+
+    reached_at is the start of the first answered directed contact, in either
+    direction, of the requesting number that starts strictly after the
+    request; followup_s is the wait in whole seconds and reached_in_time is 1
+    when it came within `hours` (inclusive), else 0. A request from an unknown
+    (NULL) number is never matched. Only requests and answered contacts can
+    change the answer, so only they are shuffled.
+    """
+    answered = _answered_no_conference()
+    request = F.col("disposition") == "CALLBACK_REQUESTED"
+    rows = directed_calls(calls).filter(answered | request).withColumn("_request", request)
+    found = next_marked_start(rows, answered, "from_phone", bucket_minutes)
+    reached = F.col("next_marked")
+    in_time = reached <= F.col("start_time") + F.make_dt_interval(F.lit(0), F.lit(hours))
+    return found.filter("_request").select(
+        "call_id", "loaded_at", "start_time", F.col("tenant_service_name").alias("client"), "media_type",
+        "call_type", "from_phone", reached.alias("reached_at"),
+        seconds_between("start_time", reached).alias("followup_s"),
+        F.when(in_time, 1).otherwise(0).alias("reached_in_time"))

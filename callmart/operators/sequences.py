@@ -105,3 +105,31 @@ def contact_chains(rows: DataFrame, hours: int = 24,
     keyed = keyed.withColumn("chain_start", F.coalesce("_chain_in", "_carried"))
     return (keyed.groupBy(k1, k2, "chain_start")
             .agg(F.max("start_time").alias("chain_end"), F.count(F.lit(1)).alias("contacts")))
+
+
+def next_marked_start(rows: DataFrame, mark: Column, key: str = "from_phone",
+                      bucket_minutes: int = 60) -> DataFrame:
+    """Add next_marked: the earliest start_time of a marked row of the same key
+    that starts strictly later. Rows with a NULL key get NULL.
+
+    Inside a bucket a descending range frame over microseconds takes the
+    minimum marked start of strictly later rows (a growing frame, linear in
+    the bucket). The first marked start of each later bucket comes from the
+    bucket-level table, one row per key and bucket.
+    """
+    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
+                              F.col("start_time"))
+    keyed = _keyed(rows.withColumn("_marked", F.when(mark, F.col("start_time"))), (key, key), bucket_minutes)
+    keyed = keyed.withColumn("_t", micros)
+    later_in = (Window.partitionBy(*_KEY_COLS, "_b").orderBy(F.col("_t").desc())
+                .rangeBetween(Window.unboundedPreceding, -1))
+    keyed = keyed.withColumn("_next_in", F.min("_marked").over(later_in))
+    buckets = keyed.groupBy(*_KEY_COLS, "_b").agg(F.min("_marked").alias("_first_marked"))
+    later_buckets = (Window.partitionBy(*_KEY_COLS).orderBy(F.col("_b").desc())
+                     .rowsBetween(Window.unboundedPreceding, -1))
+    buckets = (buckets.withColumn("_next_b", F.min("_first_marked").over(later_buckets))
+               .select(*_KEY_COLS, "_b", "_next_b"))
+    joined = keyed.join(buckets, [*_KEY_COLS, "_b"], "left")
+    found = F.coalesce("_next_in", "_next_b")
+    return (joined.withColumn("next_marked", F.when(F.col(key).isNotNull(), found))
+            .drop(*_KEY_COLS, "_b", "_t", "_marked", "_next_in", "_next_b"))

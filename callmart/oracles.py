@@ -564,6 +564,18 @@ def mart_sql(source: str = "call_records") -> str:
 
 KPI_MART_SQL = mart_sql()
 
+# Callback requests and the first answered contact of the same number strictly after each.
+CALLBACK_FOLLOWUP_SQL = f"""WITH {DIRECTED},
+r AS (SELECT *, coalesce(disposition, 'UNDEFINED') AS d,
+  coalesce(disposition, 'UNDEFINED') IN ('SYSTEM_DISCONNECTED', 'UNDEFINED') AS u FROM directed),
+a AS (SELECT from_phone, start_time FROM r
+  WHERE d IN ({ANSWERED}) OR (talk_time > 0 AND u AND coalesce(media_type, '0') <> 'EMAIL')),
+q AS (SELECT call_id, loaded_at, start_time, tenant_service_name AS client, media_type, call_type, from_phone,
+  (SELECT min(a.start_time) FROM a WHERE a.from_phone = r.from_phone AND a.start_time > r.start_time) AS reached_at
+  FROM r WHERE disposition = 'CALLBACK_REQUESTED')
+SELECT *, CAST(floor(date_diff('microsecond', start_time, reached_at) / 1000000) AS BIGINT) AS followup_s,
+  CASE WHEN reached_at <= start_time + INTERVAL 24 HOUR THEN 1 ELSE 0 END AS reached_in_time FROM q"""
+
 # The fresh mart and the stored mart summed side by side per day, client and metric.
 MART_VS_HISTORY_DIFF_SQL = ("WITH fresh AS (" + KPI_MART_SQL + "),\n"
                             """both_sides AS (
@@ -662,6 +674,7 @@ ORACLES.update({
     "refresh_mart": REFRESH_MART_SQL,
     "kpi_plan_vs_actual": KPI_PLAN_VS_ACTUAL_SQL,
     "mart_vs_history_diff": MART_VS_HISTORY_DIFF_SQL,
+    "callback_followup": CALLBACK_FOLLOWUP_SQL,
     "mart_metrics": KPI_MART_SQL,
     "report_measures": REPORT_MEASURES_SQL,
     "kpi_report": KPI_REPORT_SQL,

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from callmart.operators.sequences import contact_chains, first_contact_resolution, next_start
+from callmart.operators.sequences import contact_chains, first_contact_resolution, next_marked_start, next_start
 from tests.compare import rows_of_spark
 from tests.helpers import calls
 
@@ -58,3 +58,22 @@ def test_chains_equal_whole_window_sessions(spark, bucket_minutes):
 def test_fcr_marks_last_contact_resolved(spark):
     df = calls(spark, [dict(start_time=dt.datetime(2024, 1, 1))])
     assert first_contact_resolution(df).first().fcr == 1
+
+
+@pytest.mark.parametrize("bucket_minutes", [7, 60, 1440])
+def test_next_marked_start_equals_brute_force(spark, bucket_minutes):
+    rnd = random.Random(5)
+    rows = _rows(seed=23)
+    for r in rows:
+        r["talk_time"] = rnd.choice([0, 0, 5])
+    df = calls(spark, rows)
+    got = {r.call_id: r.next_marked for r in
+           next_marked_start(df, F.col("talk_time") > 0, bucket_minutes=bucket_minutes).collect()}
+    seen = df.select("call_id", "from_phone", "start_time", "talk_time").collect()
+    want = {}
+    for r in seen:
+        later = [o.start_time for o in seen if r.from_phone is not None and o.from_phone == r.from_phone
+                 and o.talk_time > 0 and o.start_time > r.start_time]
+        want[r.call_id] = min(later) if later else None
+    assert got == want
+    assert any(v is not None for v in got.values()) and any(v is None for v in got.values())
