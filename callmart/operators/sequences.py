@@ -20,15 +20,20 @@ from pyspark.sql import functions as F
 _KEY_COLS = ("_k1", "_k1n", "_k2", "_k2n")
 
 
+def _bucket(bucket_minutes: int) -> Column:
+    """Number of the bucket_minutes-wide time bucket holding start_time."""
+    minutes = ((F.datediff(F.to_date("start_time"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
+                + F.hour("start_time")) * 60 + F.minute("start_time"))
+    return F.floor(minutes / F.lit(bucket_minutes)).cast("bigint")
+
+
 def _keyed(rows: DataFrame, keys: tuple[str, str], bucket_minutes: int) -> DataFrame:
     """Add non-NULL key columns (NULL equals NULL) and the time bucket."""
     k1, k2 = keys
-    minutes = ((F.datediff(F.to_date("start_time"), F.lit("1970-01-01").cast("date")).cast("bigint") * 24
-                + F.hour("start_time")) * 60 + F.minute("start_time"))
     return rows.withColumns({
         "_k1": F.coalesce(F.col(k1), F.lit("")), "_k1n": F.col(k1).isNull(),
         "_k2": F.coalesce(F.col(k2), F.lit("")), "_k2n": F.col(k2).isNull(),
-        "_b": F.floor(minutes / F.lit(bucket_minutes)).cast("bigint"),
+        "_b": _bucket(bucket_minutes),
     })
 
 
@@ -119,17 +124,19 @@ def next_marked_start(rows: DataFrame, mark: Column, key: str = "from_phone",
     """
     micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"),
                               F.col("start_time"))
-    keyed = _keyed(rows.withColumn("_marked", F.when(mark, F.col("start_time"))), (key, key), bucket_minutes)
-    keyed = keyed.withColumn("_t", micros)
-    later_in = (Window.partitionBy(*_KEY_COLS, "_b").orderBy(F.col("_t").desc())
+    # A NULL key groups like any other key here and its result is cleared at
+    # the end, so the key needs no NULL-safe copy.
+    keyed = rows.withColumns({"_marked": F.when(mark, F.col("start_time")), "_b": _bucket(bucket_minutes),
+                              "_t": micros})
+    later_in = (Window.partitionBy(key, "_b").orderBy(F.col("_t").desc())
                 .rangeBetween(Window.unboundedPreceding, -1))
     keyed = keyed.withColumn("_next_in", F.min("_marked").over(later_in))
-    buckets = keyed.groupBy(*_KEY_COLS, "_b").agg(F.min("_marked").alias("_first_marked"))
-    later_buckets = (Window.partitionBy(*_KEY_COLS).orderBy(F.col("_b").desc())
+    buckets = keyed.groupBy(key, "_b").agg(F.min("_marked").alias("_first_marked"))
+    later_buckets = (Window.partitionBy(key).orderBy(F.col("_b").desc())
                      .rowsBetween(Window.unboundedPreceding, -1))
     buckets = (buckets.withColumn("_next_b", F.min("_first_marked").over(later_buckets))
-               .select(*_KEY_COLS, "_b", "_next_b"))
-    joined = keyed.join(buckets, [*_KEY_COLS, "_b"], "left")
+               .select(key, "_b", "_next_b"))
+    joined = keyed.join(buckets, [key, "_b"], "left")
     found = F.coalesce("_next_in", "_next_b")
     return (joined.withColumn("next_marked", F.when(F.col(key).isNotNull(), found))
-            .drop(*_KEY_COLS, "_b", "_t", "_marked", "_next_in", "_next_b"))
+            .drop("_b", "_t", "_marked", "_next_in", "_next_b"))
