@@ -19,6 +19,7 @@ of one call; nothing gathers a hot caller or tenant into one task.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -48,14 +49,26 @@ _COLUMNS = [f.name for f in schemas.CALL_RECORDS.fields]
 _STATE_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True) for f in schemas.CALL_RECORDS.fields])
 
 
-def _emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+def _emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
+                 retention_ms: int | None = None) -> Iterator[pd.DataFrame]:
+    if state.hasTimedOut:
+        state.remove()
+        return
     newest = None
+    newest_ms = None
     for pdf in batches:
         row = pdf.loc[pdf["loaded_at"].idxmax()]
         if newest is None or row["loaded_at"] > newest["loaded_at"]:
             newest = row
+        if retention_ms is not None:
+            batch_ms = int(pdf["_loaded_ms"].max())
+            newest_ms = batch_ms if newest_ms is None else max(newest_ms, batch_ms)
     if newest is None:
         return
+    if retention_ms is not None:
+        # The timeout is cleared on every call, so it is set again each time.
+        floor_ms = state.getCurrentWatermarkMs() + 1
+        state.setTimeoutTimestamp(max(newest_ms + retention_ms, floor_ms))
     out = []
     if state.exists:
         old = dict(zip(_COLUMNS, state.get))
@@ -68,17 +81,35 @@ def _emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
     yield pd.DataFrame(out, columns=["sign", *_COLUMNS])
 
 
-def version_deltas(stream: DataFrame) -> DataFrame:
+def version_deltas(stream: DataFrame, retention_hours: int | None = None, delay: str = "1 hour") -> DataFrame:
     """Signed rows that keep the newest version of every call current.
 
     A call's first version gives +1; a newer version gives -1 for the
     previous one and +1 for itself; an older or repeated version gives
-    nothing. State is kept per call_id with no timeout, because a
-    correction may come at any time.
+    nothing.
+
+    By default a call's state is kept with no timeout, because a correction
+    may come at any time. With retention_hours, the state of a call is
+    dropped once the load-time watermark (the newest load time seen, less
+    `delay`) passes its newest version by that many hours, which bounds the
+    state to the calls of the retention period; a correction arriving after
+    that is emitted as +1 with no retraction, and rows older than the
+    watermark are ignored.
     """
-    return (stream.select(*_COLUMNS).groupBy("call_id")
-            .applyInPandasWithState(_emit_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.NoTimeout))
+    rows = stream.select(*_COLUMNS)
+    if retention_hours is None:
+        return (rows.groupBy("call_id")
+                .applyInPandasWithState(_emit_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append",
+                                        GroupStateTimeout.NoTimeout))
+    # As in dedup_versions, the wall-clock load time is read as a zoned
+    # timestamp for the watermark only; its epoch milliseconds set timeouts.
+    marked = (rows.withColumn("_loaded_event", F.col("loaded_at").cast("timestamp"))
+              .withWatermark("_loaded_event", delay)
+              .withColumn("_loaded_ms", F.unix_millis("_loaded_event")))
+    emit = functools.partial(_emit_deltas, retention_ms=retention_hours * 3_600_000)
+    return (marked.groupBy("call_id")
+            .applyInPandasWithState(emit, DELTA_SCHEMA, _STATE_SCHEMA, "append",
+                                    GroupStateTimeout.EventTimeTimeout))
 
 
 def current_versions(deltas: DataFrame) -> DataFrame:

@@ -1,0 +1,56 @@
+"""State retention of the newest-version stream.
+
+The feed is made up for the test: four files read one per trigger. Call 1
+is corrected within the retention, call 2 only after unrelated records have
+moved the load-time watermark well past it.
+"""
+
+import datetime as dt
+
+import pytest
+
+from callmart import schemas
+from callmart.session import work_folder
+from callmart.streaming import versions
+from tests.helpers import calls
+
+DAY0 = dt.datetime(2024, 1, 1, 8, 0)
+LATER = dt.datetime(2024, 1, 11, 8, 0)
+
+
+def _feed(spark, folder):
+    files = [
+        [dict(call_id=1, loaded_at=DAY0, disposition="ABANDONED"),
+         dict(call_id=2, loaded_at=DAY0, disposition="ABANDONED")],
+        [dict(call_id=1, loaded_at=DAY0 + dt.timedelta(hours=2), disposition="CALLER_TERMINATED"),
+         dict(call_id=3, loaded_at=LATER)],
+        [dict(call_id=4, loaded_at=LATER + dt.timedelta(hours=1))],
+        [dict(call_id=2, loaded_at=LATER + dt.timedelta(hours=2), disposition="CALLER_TERMINATED")],
+    ]
+    for rows in files:
+        df = calls(spark, [dict(r, start_time=DAY0) for r in rows])
+        df.coalesce(1).write.mode("append").parquet(folder)
+
+
+def _run(spark, name, retention):
+    out = work_folder(spark, name)
+    _feed(spark, out + "/feed")
+    stream = spark.readStream.schema(schemas.CALL_RECORDS).option("maxFilesPerTrigger", 1).parquet(out + "/feed")
+    versions.write_stream(versions.version_deltas(stream, retention_hours=retention), out + "/d", out + "/c")
+    rows = spark.read.schema(versions.DELTA_SCHEMA).parquet(out + "/d").collect()
+    return sorted((r.call_id, r.sign, r.disposition) for r in rows)
+
+
+@pytest.mark.parametrize("retention", [None, 24 * 365])
+def test_long_or_no_retention_retracts_every_correction(spark, retention):
+    got = _run(spark, f"retention_{retention}", retention)
+    assert got == [(1, -1, "ABANDONED"), (1, 1, "ABANDONED"), (1, 1, "CALLER_TERMINATED"),
+                   (2, -1, "ABANDONED"), (2, 1, "ABANDONED"), (2, 1, "CALLER_TERMINATED"),
+                   (3, 1, "CALLER_TERMINATED"), (4, 1, "CALLER_TERMINATED")]
+
+
+def test_state_past_retention_is_dropped(spark):
+    got = _run(spark, "retention_short", 24)
+    assert (1, -1, "ABANDONED") in got
+    assert (2, -1, "ABANDONED") not in got
+    assert (2, 1, "CALLER_TERMINATED") in got
