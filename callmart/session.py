@@ -11,13 +11,19 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: wall-clock timestamps in UTC, adaptive
-# execution to coalesce small shuffles and split skewed join partitions.
+# execution to coalesce small shuffles and split skewed join partitions,
+# and a disk-backed store for stream state.
 JOB_CONFIG = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Stream state (one row per call id in the newest-version step) lives in
+    # RocksDB on local disk, not in executor memory; a restart keeps the
+    # store its checkpoint was written with.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Methods above 8000 bytes of bytecode are never JIT-compiled by the JVM;
     # fall back to per-operator code for them instead of interpreting them.
     "spark.sql.codegen.hugeMethodLimit": "8000",
