@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmart.llm import decontamination, mixing, near_duplicates, token_files, toxicity
+from callmart.llm import (decontamination, language_model, line_quality, mixing, near_duplicates, repeats, token_files,
+                          toxicity)
+from callmart.llm.similar_lines import repeated_lines
 from callmart.session import work_folder
 
 TOXIC_SCORE = 0.7
@@ -55,3 +57,39 @@ def token_index(spark: SparkSession, root: str) -> DataFrame:
     """Encode all documents into a packed token file; return where each lies in it and the checksum of its ids."""
     path = f"{work_folder(spark, 'tokens')}/file"
     return token_files.token_documents(token_files.write_token_file(spark, _table(spark, root, "documents"), path))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the passages of 20 words or more that appeared before: word counts and checksum."""
+    kept = repeats.remove_repeats(spark, _table(spark, root, "documents"), repeats.WORDS)
+    return kept.select("doc_id", F.col("n_symbols").alias("n_words"), "n_removed",
+                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
+    """Each document without the strings of 100 bytes or more that appeared before: byte counts and checksum."""
+    kept = repeats.remove_repeats(spark, _table(spark, root, "documents"), repeats.BYTES)
+    return kept.select("doc_id", F.col("n_symbols").alias("n_bytes"), "n_removed",
+                       F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Repetition measures and the verdict on every document, with its source as host."""
+    docs = _table(spark, root, "documents").select("doc_id", F.col("source").alias("host"), "text")
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+               "n_boilerplate")
+    return line_quality.line_quality(spark, docs).select(*columns)
+
+
+def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document under a model learned from those that aren't held out."""
+    docs = _table(spark, root, "documents")
+    model = language_model.fit_language_model(spark, docs.filter(~held_out(5)))
+    return (docs.select("doc_id", held_out(5).alias("held_out"), model.score("text").alias("s"))
+            .select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).alias("train_tokens"),
+                    "s.base_score", "s.score"))
+
+
+def similar_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines to remove because an earlier line has nearly the same words."""
+    return repeated_lines(spark, _table(spark, root, "documents"))
