@@ -13,6 +13,7 @@ import gc
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,7 +66,7 @@ class TextEncoder:
     a row is encoded whole.
     """
 
-    REMEMBERED = 600_000
+    REMEMBERED = 400_000
     PLAIN = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
     SPACES = re.compile(r"\s\s")
 
@@ -79,29 +80,28 @@ class TextEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.ids: list[int] = []
-        self.ends: list[int] = [0]
+        self.ids, self.ends = array("I"), array("I", [0])
         self.first, self.spaced = _Words(self, ""), _Words(self, " ")
-        self.parts: dict[str, list[int]] = {}
+        self.parts: dict[str, bytes] = {}
         self.line_break = self.add("", "\n")
 
-    def _part(self, text: str) -> list[int]:
+    def _part(self, text: str) -> bytes:
         found = self.parts.get(text)
         if found is None:
             written = (text.replace(" ", self.space) if text.isascii()
                        else text.encode().decode("latin-1").translate(self.letters))
-            found = self.parts[text] = [t.id for t in self.merge(written)]
+            found = self.parts[text] = array("I", [t.id for t in self.merge(written)]).tobytes()
         return found
 
     def add(self, before: str, word: str) -> int:
         plain = self.PLAIN.fullmatch(word)
         if plain:
             head, tail = plain.groups()
-            self.ids += self._part(before + head)
+            self.ids.frombytes(self._part(before + head))
             if tail:
-                self.ids += self._part(tail)
+                self.ids.frombytes(self._part(tail))
         else:
-            self.ids += self.tokenizer.encode(before + word, add_special_tokens=False).ids
+            self.ids.extend(self.tokenizer.encode(before + word, add_special_tokens=False).ids)
         self.ends.append(len(self.ids))
         return len(self.ends) - 2
 
@@ -121,7 +121,7 @@ class TextEncoder:
                 found += map(self.spaced.__getitem__, rest)
                 found.append(self.line_break)
             numbers.append(np.array(found[:-1]))
-        ids, ends = np.array(self.ids, np.uint32), np.array(self.ends)
+        ids, ends = np.array(self.ids, np.uint32), np.array(self.ends, np.int64)
         return [self._gather(n, ids, ends) if n is not None else self._whole(t) for n, t in zip(numbers, texts)]
 
     def _whole(self, text: str | None) -> np.ndarray:
