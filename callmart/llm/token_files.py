@@ -9,7 +9,6 @@ operations. Spark writes and reads the rows, so any store it reaches will do.
 
 from __future__ import annotations
 
-import gc
 import os
 import re
 import zlib
@@ -140,8 +139,6 @@ def _blocks(tokenizer_json: str, end_id: int, width: int):
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, shard = TextEncoder(tokenizer_json), TaskContext.get().partitionId()
-        gc.freeze()  # the word tables hold no cycles; searching them again and again costs a third of the time
-        gc.disable()
         first, block, ids, docs = 0, 0, [], []
 
         def flush() -> pd.DataFrame:
@@ -163,7 +160,6 @@ def _blocks(tokenizer_json: str, end_id: int, width: int):
                         first, block, ids, docs, held = first + held, block + 1, [], [], 0
         if ids:
             yield flush()
-        gc.enable()
 
     return write
 
