@@ -105,16 +105,8 @@ class ReportSettings:
     fcr_hours: int = 24
 
 
-@dataclass(frozen=True)
-class JoinSettings:
-    """Largest dimension, in rows, that a join broadcasts to every task."""
-
-    broadcast_max_rows: int = 1_000_000
-
-
 DEFAULT_MART = MartSettings()
 DEFAULT_REPORT = ReportSettings()
-DEFAULT_JOINS = JoinSettings()
 
 
 @dataclass(frozen=True)

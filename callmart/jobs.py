@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callmart.config import MartSettings
 from callmart.operators import analytics, audit, classify, enrich, quality, registry, rollups, users
 from callmart.operators import measures as M
 from callmart.operators import metrics as metric_ops
@@ -23,7 +24,7 @@ from callmart.plans import report as report_plan
 from callmart.plans import user_summary as summary_plan
 from callmart.session import work_folder
 from callmart.sources import fact as fact_io
-from callmart.sources.tables import read_table, spread, write_parquet
+from callmart.sources.tables import read_table, write_parquet
 
 KEY = ("call_id", "loaded_at")
 HOURLY_KEYS = list(M.GROUP_KEYS)
@@ -34,7 +35,7 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def _calls(spark: SparkSession, root: str) -> DataFrame:
-    return spread(_t(spark, root, "call_records"))
+    return _t(spark, root, "call_records")
 
 
 # Row-level projections -------------------------------------------------------
@@ -195,9 +196,16 @@ def kpi_mart(spark: SparkSession, root: str) -> DataFrame:
                               _t(spark, root, "kpi_targets"))
 
 
+def sorted_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The stored mart in its reporting order."""
+    return metric_ops.order_mart(_t(spark, root, "mart_history"))
+
+
 def kpi_plan_vs_actual(spark: SparkSession, root: str) -> DataFrame:
     """Monthly actual versus plan of SL, LCR and AHT per client and channel."""
-    return mart_plan.kpi_plan_vs_actual(kpi_mart(spark, root))
+    settings = MartSettings(sl_denominator="subtract")
+    return mart_plan.kpi_plan_vs_actual(mart_plan.kpi_mart(
+        _calls(spark, root), _t(spark, root, "service_dict"), _t(spark, root, "kpi_targets"), settings))
 
 
 # Report ----------------------------------------------------------------------
@@ -214,7 +222,7 @@ def report_measures(spark: SparkSession, root: str) -> DataFrame:
 
 def report_metrics(spark: SparkSession, root: str) -> DataFrame:
     """The report's eight metric slots per group."""
-    return report_plan.kpi_report(_calls(spark, root))
+    return kpi_report(spark, root).drop("fcr_num", "fcr_den")
 
 
 def fcr_measures(spark: SparkSession, root: str) -> DataFrame:

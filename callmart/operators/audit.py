@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from callmart import config as C
 from callmart.functions.timefns import seconds_between
-from callmart.operators.joins import sized_broadcast
 
 MAX_EXCEPTION_CHARS = 10_000
 MAX_DESCRIPTION_CHARS = 255
@@ -31,7 +30,7 @@ def run_status(log: DataFrame, jobs: DataFrame) -> DataFrame:
     runs = log.filter(F.col("log_type") == "script").select(
         "process_key", "id_script", "date_start", "date_end",
         F.col("id_status_process").alias("status"))
-    names = sized_broadcast(jobs.select(F.col("id").alias("id_script"), "script_name"))
+    names = jobs.select(F.col("id").alias("id_script"), "script_name")
     out = runs.join(_steps(log), "process_key", "left").join(names, "id_script", "left")
     return out.select(
         "process_key", "id_script", "script_name", "date_start", "date_end", "status",
@@ -48,7 +47,7 @@ def table_run_status(log: DataFrame, tables: DataFrame) -> DataFrame:
         F.count_if(status == C.STATUS_FAILED).cast("bigint").alias("failed"),
         F.count_if(status == C.STATUS_STARTED).cast("bigint").alias("open_count"),
         F.max(F.when(status == C.STATUS_DONE, F.col("date_end"))).alias("last_done_end")))
-    names = sized_broadcast(tables.select(F.col("id").alias("id_table"), "table_name"))
+    names = tables.select(F.col("id").alias("id_table"), "table_name")
     return (per_table.join(names, "id_table", "left")
             .select("id_table", "table_name", "done", "failed", "open_count", "last_done_end"))
 
@@ -73,7 +72,7 @@ def error_records(errors: DataFrame, log: DataFrame, tables: DataFrame) -> DataF
     for table failures, a table whose registry name equals the failure's
     table name); NULL when none or several qualify.
     """
-    names = sized_broadcast(tables.select(F.col("id").alias("id_table"), F.col("table_name").alias("_name")))
+    names = tables.select(F.col("id").alias("id_table"), F.col("table_name").alias("_name"))
     script_key = F.lit("\u0000script")
     candidates = (log.join(names, "id_table", "left")
                   .withColumn("_key", F.when(F.col("log_type") == "script", script_key)
@@ -97,7 +96,7 @@ def log_from_events(events: DataFrame, tables: DataFrame) -> DataFrame:
     date_start is the first event, date_end the last event once the step
     left status 1, and the status is that of the latest event.
     """
-    names = sized_broadcast(tables.groupBy("table_name").agg(F.min("id").alias("id_table")))
+    names = tables.groupBy("table_name").agg(F.min("id").alias("id_table"))
     steps = (events.groupBy("process_key", "log_type", "table_name").agg(
         F.max("id_script").alias("id_script"),
         F.min("event_time").alias("date_start"),

@@ -27,8 +27,7 @@ def close_validity(dictionary: DataFrame) -> DataFrame:
     return dictionary.withColumn("date_end_closed", F.coalesce(F.col("date_end"), ntz(C.FAR_FUTURE)))
 
 
-def enrich_services(calls: DataFrame, dictionary: DataFrame,
-                    max_rows: int = C.DEFAULT_JOINS.broadcast_max_rows) -> DataFrame:
+def enrich_services(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Attach client, tenant, service and contract attributes to each call.
 
     Match: equal tenant_name, equal service_name with NULL read as '0' on both
@@ -47,13 +46,12 @@ def enrich_services(calls: DataFrame, dictionary: DataFrame,
     cond = ((fact["tenant_name"] == dim["_d_tenant_name"])
             & (fact["_c_service_key"] == dim["_d_service_key"])
             & fact["start_time"].between(dim["_d_start"], dim["_d_end"]))
-    joined = lookup_join(fact, dim, cond, "left", max_rows)
+    joined = lookup_join(fact, dim, cond)
     return joined.drop("_d_tenant_name", "_d_service_key", "_d_start", "_d_end", "_c_service_key")
 
 
 def attach_targets(rows: DataFrame, targets: DataFrame,
-                   settings: C.MartSettings = C.DEFAULT_MART,
-                   max_rows: int = C.DEFAULT_JOINS.broadcast_max_rows) -> DataFrame:
+                   settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
     """Attach the client's KPI targets for direction, channel and local day.
 
     Match: equal client, call_type and media_type, and the local date of
@@ -73,12 +71,11 @@ def attach_targets(rows: DataFrame, targets: DataFrame,
             & (fact["media_type"] == dim["_t_media_type"])
             & (fact["_local_day"] >= dim["_t_first"])
             & (fact["_local_day"] <= dim["_t_last"]))
-    joined = lookup_join(fact, dim, cond, "left", max_rows)
+    joined = lookup_join(fact, dim, cond)
     return joined.drop("_t_client", "_t_call_type", "_t_media_type", "_t_first", "_t_last", "_local_day")
 
 
-def dictionary_match_counts(calls: DataFrame, dictionary: DataFrame,
-                            max_rows: int = C.DEFAULT_JOINS.broadcast_max_rows) -> DataFrame:
+def dictionary_match_counts(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Count call rows by tenant and by how many dictionary versions they match.
 
     The match count depends only on (tenant, service key, start_time), so the
@@ -94,15 +91,14 @@ def dictionary_match_counts(calls: DataFrame, dictionary: DataFrame,
                    F.col("date_end_closed").alias("_d_end")))
     cond = ((keyed["tenant_name"] == dim["_d_tenant_name"]) & (keyed["_svc"] == dim["_d_svc"])
             & keyed["start_time"].between(dim["_d_start"], dim["_d_end"]))
-    matched = (lookup_join(keyed, dim, cond, "left", max_rows)
+    matched = (lookup_join(keyed, dim, cond)
                .groupBy("tenant_name", "_svc", "start_time", "_rows")
                .agg(F.count("_d_start").alias("matches")))
     return (matched.groupBy("tenant_name", "matches")
             .agg(F.sum("_rows").cast("bigint").alias("calls")))
 
 
-def unmatched_calls(calls: DataFrame, dictionary: DataFrame,
-                    max_rows: int = C.DEFAULT_JOINS.broadcast_max_rows) -> DataFrame:
+def unmatched_calls(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Calls matching no dictionary version, by tenant and service."""
     dim = (close_validity(dictionary)
            .select(F.col("tenant_name").alias("_d_tenant_name"),
@@ -113,7 +109,7 @@ def unmatched_calls(calls: DataFrame, dictionary: DataFrame,
                         X.service_key("service_name").alias("_svc"))
     cond = ((fact["tenant_name"] == dim["_d_tenant_name"]) & (fact["_svc"] == dim["_d_svc"])
             & fact["start_time"].between(dim["_d_start"], dim["_d_end"]))
-    orphans = lookup_join(fact, dim, cond, "left_anti", max_rows)
+    orphans = lookup_join(fact, dim, cond, "left_anti")
     return (orphans.groupBy("tenant_name", "service_name")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.min("start_time").alias("first_start"),

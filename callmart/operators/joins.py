@@ -1,26 +1,10 @@
-"""Join helpers for fact-to-dimension lookups."""
+"""Join helper for fact-to-dimension lookups."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from callmart import config as C
 
-
-def sized_broadcast(dim: DataFrame, max_rows: int = C.DEFAULT_JOINS.broadcast_max_rows) -> DataFrame:
-    """Mark dim for broadcast when it has at most max_rows rows.
-
-    The count reads only the dimension. Beyond the bound the dimension is
-    returned as it is, and Spark plans a shuffled join on the equality keys,
-    which adaptive execution can still split when a key is skewed.
-    """
-    if dim.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(dim)
-    return dim
-
-
-def lookup_join(fact: DataFrame, dim: DataFrame, on: Column, how: str = "left",
-                max_rows: int = C.DEFAULT_JOINS.broadcast_max_rows) -> DataFrame:
-    """Join a fact to a dimension, broadcasting the dimension when it is small."""
-    return fact.join(sized_broadcast(dim, max_rows), on, how)
+def lookup_join(fact: DataFrame, dim: DataFrame, on: Column, how: str = "left") -> DataFrame:
+    """Join a fact to a dimension; Spark sends the dimension to all tasks if its bytes allow it."""
+    return fact.join(dim, on, how)

@@ -214,7 +214,7 @@ REPORT_KEYS = ("start_time", "year_txt", "quarter_txt", "month_name", "day_txt",
                "tenant", "client", "service", "media_type", "call_type")
 
 
-def report_metrics(measures: DataFrame) -> DataFrame:
-    """The report's eight slots per group; NONAME rows are kept, order is text."""
-    rows = _unpivot(measures, REPORT_KEYS, REPORT_CATALOGUE, MetricContext(), "bigint", "string")
-    return rows.select(*REPORT_KEYS, "metric_type", "metric_name", "chisl", "znam", "metric_order")
+def report_metrics(measures: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """The report's eight slots per group; NONAME rows are kept, order is text. extra names columns to carry along."""
+    rows = _unpivot(measures, REPORT_KEYS + extra, REPORT_CATALOGUE, MetricContext(), "bigint", "string")
+    return rows.select(*REPORT_KEYS, "metric_type", "metric_name", "chisl", "znam", "metric_order", *extra)

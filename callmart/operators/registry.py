@@ -6,6 +6,8 @@ and aggregates so it runs wherever the registry lives (Parquet or JDBC).
 
 from __future__ import annotations
 
+import datetime as dt
+
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -122,3 +124,10 @@ def advance_last_date_run(jobs: DataFrame, links: DataFrame, tables: DataFrame,
     mark = F.when(F.col("script_name") == script_name,
                   F.greatest(F.col("last_date_run"), F.col("_newest"))).otherwise(F.col("last_date_run"))
     return out.select("id", "script_name", "customer", mark.alias("last_date_run"))
+
+
+def mark_run(jobs: DataFrame, script_name: str, version: dt.datetime | None) -> DataFrame:
+    """Set the last-run mark of the job to the source version it read, unless the mark is newer already."""
+    mark = F.when(F.col("script_name") == script_name,
+                  F.greatest(F.col("last_date_run"), F.lit(version).cast("timestamp_ntz"))).otherwise(F.col("last_date_run"))
+    return jobs.withColumn("last_date_run", mark)

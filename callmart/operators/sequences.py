@@ -74,7 +74,6 @@ def first_contact_resolution(rows: DataFrame, hours: int = 24,
 
 def contact_chains(rows: DataFrame, hours: int = 24,
                    keys: tuple[str, str] = ("from_phone", "custom1"),
-                   order: tuple[str, ...] = ("start_time", "call_id", "loaded_at"),
                    bucket_minutes: int = 60) -> DataFrame:
     """Group each number's contacts on one topic into chains.
 
@@ -83,33 +82,20 @@ def contact_chains(rows: DataFrame, hours: int = 24,
     columns, chain_start, chain_end and contacts.
     """
     k1, k2 = keys
+    if bucket_minutes > hours * 60:
+        raise ValueError("a bucket must not be wider than the gap that ends a chain")
     gap = F.make_dt_interval(F.lit(0), F.lit(hours))
-    keyed = _keyed(rows.select(k1, k2, *order), keys, bucket_minutes)
-    in_bucket = Window.partitionBy(*_KEY_COLS, "_b").orderBy(*_order(order))
-    keyed = keyed.withColumn("_prev_in", F.lag("start_time").over(in_bucket))
-
-    # Last start of the previous non-empty bucket, for each bucket's first row.
-    buckets = keyed.groupBy(*_KEY_COLS, "_b").agg(F.max("start_time").alias("_last"))
+    # Contacts in one bucket are never further apart than the gap, so only
+    # the gaps between buckets can end a chain.
+    buckets = (_keyed(rows.select(k1, k2, "start_time"), keys, bucket_minutes).groupBy(*_KEY_COLS, "_b")
+               .agg(F.min("start_time").alias("_first"), F.max("start_time").alias("_last"), F.count("*").alias("_n")))
     across = Window.partitionBy(*_KEY_COLS).orderBy("_b")
-    buckets = (buckets.withColumn("_prev_last", F.lag("_last").over(across))
-               .select(*_KEY_COLS, "_b", "_prev_last"))
-    keyed = keyed.join(buckets, [*_KEY_COLS, "_b"], "left")
-    prev = F.coalesce("_prev_in", "_prev_last")
-    keyed = keyed.withColumn(
-        "_starts", F.when(prev.isNull() | (F.col("start_time") > prev + gap), F.col("start_time")))
-
-    # Start of the chain each row belongs to: the latest chain start at or
-    # before it, found inside the bucket or carried over from earlier buckets.
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    keyed = keyed.withColumn("_chain_in", F.max("_starts").over(upto))
-    carried = keyed.groupBy(*_KEY_COLS, "_b").agg(F.max("_starts").alias("_bucket_start"))
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (carried.withColumn("_carried", F.max("_bucket_start").over(before))
-               .select(*_KEY_COLS, "_b", "_carried"))
-    keyed = keyed.join(carried, [*_KEY_COLS, "_b"], "left")
-    keyed = keyed.withColumn("chain_start", F.coalesce("_chain_in", "_carried"))
-    return (keyed.groupBy(k1, k2, "chain_start")
-            .agg(F.max("start_time").alias("chain_end"), F.count(F.lit(1)).alias("contacts")))
+    previous = F.lag("_last").over(across)
+    marked = buckets.withColumn("_starts", F.when(previous.isNull() | (F.col("_first") > previous + gap), F.col("_first")))
+    chains = (marked.withColumn("chain_start", F.max("_starts").over(across)).groupBy(*_KEY_COLS, "chain_start")
+              .agg(F.max("_last").alias("chain_end"), F.sum("_n").alias("contacts")))
+    return chains.select(F.when(~F.col("_k1n"), F.col("_k1")).alias(k1), F.when(~F.col("_k2n"), F.col("_k2")).alias(k2),
+                         "chain_start", "chain_end", "contacts")
 
 
 def next_marked_start(rows: DataFrame, mark: Column, key: str = "from_phone",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from callmart.operators.joins import sized_broadcast
 
 
 def merge_users_products(users: DataFrame, products: DataFrame,
@@ -19,7 +18,6 @@ def merge_users_products(users: DataFrame, products: DataFrame,
     """
     p = products.select(F.col("id_products").alias("_p_id"), "name_product",
                         F.col("date_added").alias("date_added_y"))
-    p = sized_broadcast(p)
     key = users["id_products"].eqNullSafe(p["_p_id"]) if null_matches_null else users["id_products"] == p["_p_id"]
     joined = users.join(p, key, "left")
     return joined.select("id_user", "id_products", "name", "age", "sex", "income",

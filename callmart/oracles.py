@@ -604,7 +604,8 @@ REFRESH_MART_SQL = ("SELECT * FROM mart_history WHERE dt_d IS NULL OR date_trunc
                         "(SELECT * FROM call_records WHERE start_time >= TIMESTAMP '2024-01-17 21:00:00')") + ")")
 
 _RATIO = "CASE WHEN sum(znam) FILTER (WHERE metric_order = {o}) <> 0 THEN CAST(sum(chisl) FILTER (WHERE metric_order = {o}) AS DOUBLE) / CAST(sum(znam) FILTER (WHERE metric_order = {o}) AS DOUBLE) END"
-KPI_PLAN_VS_ACTUAL_SQL = ("WITH mart AS (" + KPI_MART_SQL + "),\nm AS (SELECT CAST(date_trunc('month', dt_d) AS TIMESTAMP)"
+KPI_PLAN_VS_ACTUAL_SQL = ("WITH mart AS (" + KPI_MART_SQL.replace(
+    "total + lost_ivr + ivr_served + lost_short", "total - lost_ivr - ivr_served - lost_short") + "),\nm AS (SELECT CAST(date_trunc('month', dt_d) AS TIMESTAMP)"
                           " AS month, client, media_type, "
                           + ", ".join(_RATIO.format(o=o) + f" AS {n}" for o, n in
                                       [(1, "sl_fact"), (2, "sl_plan"), (3, "lcr_fact"), (4, "lcr_plan"),
@@ -662,7 +663,7 @@ CALENDAR = ("strftime(start_time, '%Y') AS year_txt, CAST(quarter(start_time) AS
 def _report_branch(order: int, kind: str, name: str, num: str, den: str) -> str:
     return (f"SELECT start_time, {CALENDAR}, tenant, client, service, media_type, call_type, '{kind}' AS metric_type,"
             f" {name} AS metric_name, CAST({num} AS BIGINT) AS chisl, CAST({den} AS BIGINT) AS znam,"
-            f" '{order}' AS metric_order FROM measures")
+            f" '{order}' AS metric_order, fcr_num, fcr_den FROM measures")
 
 
 KPI_REPORT_SQL = (REPORT_MEASURES_SQL.replace("\nSELECT ", ",\nmeasures AS (SELECT ", 1)
@@ -676,7 +677,9 @@ ORACLES.update({
     "mart_vs_history_diff": MART_VS_HISTORY_DIFF_SQL,
     "callback_followup": CALLBACK_FOLLOWUP_SQL,
     "mart_metrics": KPI_MART_SQL,
+    "sorted_mart": "SELECT * FROM mart_history ORDER BY dt_d NULLS LAST, dt_n_h NULLS LAST, client NULLS LAST,"
+                   " tenant NULLS LAST, service NULLS LAST, media_type NULLS LAST, call_type NULLS LAST, metric_order NULLS LAST",
     "report_measures": REPORT_MEASURES_SQL,
     "kpi_report": KPI_REPORT_SQL,
-    "report_metrics": KPI_REPORT_SQL,
+    "report_metrics": f"SELECT * EXCLUDE (fcr_num, fcr_den) FROM ({KPI_REPORT_SQL})",
 })

@@ -15,7 +15,10 @@ One run:
    window. The old mart is only read, and the new one goes to a fresh
    location, so a run that stops part-way leaves the old mart intact and a
    rerun with the same as_of gives the same result;
-7. advances the job's last-run mark to the newest source version read.
+7. sets the job's last-run mark to the version of the source table noted in
+   step 2, so a load that came in meanwhile is refreshed next time.
+
+The first refresh starts without a mart at mart_in.
 
 Each step writes audit events (status 1 started, 3 done, 2 failed, with the
 error text); on failure every open step is failed and the error re-raised.
@@ -33,9 +36,9 @@ from pyspark.sql import functions as F
 from callmart import config as C
 from callmart import schemas
 from callmart.operators.classify import lookback
-from callmart.operators.registry import advance_last_date_run, register_missing, stale_sources
+from callmart.operators.registry import mark_run, register_missing, stale_sources
 from callmart.plans.mart import kpi_mart
-from callmart.sources.fact import clear_window, read_mart, stage_snapshot, write_mart
+from callmart.sources.fact import clear_window, path_exists, read_mart, stage_snapshot, write_mart
 from callmart.sources.tables import write_parquet
 
 
@@ -110,6 +113,11 @@ def extract_window(calls: DataFrame, cutoff: dt.datetime, settings: C.MartSettin
     return lookback(calls, _fmt(first_stored))
 
 
+def _stored_mart(spark: SparkSession, path: str) -> DataFrame:
+    """The mart at path, or an empty one before the first refresh."""
+    return read_mart(spark, path) if path_exists(spark, path) else spark.createDataFrame([], schemas.MART)
+
+
 def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, targets: DataFrame,
                  tables: DataFrame, jobs: DataFrame, links: DataFrame, paths: RefreshPaths,
                  as_of: dt.datetime, script_name: str = C.MART_SCRIPT_NAME,
@@ -130,13 +138,17 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
     audit.id_script = id_row[0] if id_row else None
     audit.start("script")
     try:
+        read = tables.filter(F.col("table_name") == table_name)
+        version = read.agg(F.max("last_date_update")).first()[0]
         fresh = stale_sources(tables, links, jobs, table_name, script_name)
         day_row = fresh.agg(F.max("day_count"), F.count(F.lit(1))).first()
         if not day_row[1]:
-            write_parquet(read_mart(spark, paths.mart_in), paths.mart_out)
+            write_mart(_stored_mart(spark, paths.mart_in), paths.mart_out)
             audit.done("script", description="source not updated since the last run")
             return _finish(spark, audit, paths, key, False, None, jobs, links)
-        day_count = int(day_row[0] or 0)
+        if day_row[0] is None:
+            raise ValueError(f"{table_name} has no look-back days (day_count) in the registry")
+        day_count = int(day_row[0])
         cutoff = cutoff_for(as_of, day_count)
 
         audit.start("table", "temp_" + table_name)
@@ -147,13 +159,13 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
 
         audit.start("table", "mart")
         window = kpi_mart(staged, dictionary, targets, settings)
-        kept = clear_window(read_mart(spark, paths.mart_in), _fmt(cutoff))
+        kept = clear_window(_stored_mart(spark, paths.mart_in), _fmt(cutoff))
         write_mart(kept.unionByName(window), paths.mart_out)
         audit.done("table", "mart")
         if stop_after == "mart":
             return _finish(spark, audit, paths, key, True, cutoff, jobs, links, commit=False)
 
-        jobs = advance_last_date_run(jobs, links, tables, script_name)
+        jobs = mark_run(jobs, script_name, version)
         audit.done("script")
         return _finish(spark, audit, paths, key, True, cutoff, jobs, links)
     except Exception as error:

@@ -55,10 +55,11 @@ def kpi_report(calls: DataFrame, settings: C.ReportSettings = C.DEFAULT_REPORT)
 
     Output columns: start_time, year_txt, quarter_txt, month_name, day_txt,
     hour_txt, tenant, client, service, media_type, call_type, metric_type,
-    metric_name, chisl, znam, metric_order (text '1'..'8'). NONAME rows stay.
+    metric_name, chisl, znam, metric_order (text '1'..'8'), and the group's
+    first-contact-resolution inputs fcr_num and fcr_den. NONAME rows stay.
     """
     measures = report_measures(calls, settings).withColumns(calendar_texts("start_time"))
-    return report_metrics(measures.select(*REPORT_KEYS, *REPORT_MEASURES))
+    return report_metrics(measures.select(*REPORT_KEYS, *REPORT_MEASURES), ("fcr_num", "fcr_den"))
 
 
 def calendar_columns(calls: DataFrame) -> DataFrame:

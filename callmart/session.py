@@ -18,7 +18,6 @@ JOB_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     # Stream state (one row per call id in the newest-version step) lives in
     # RocksDB on local disk, not in executor memory; a restart keeps the
     # store its checkpoint was written with.

@@ -39,7 +39,8 @@ def load_call_records(raw: DataFrame, fact_path: str, quarantine_path: str) -> N
 
 def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact with its declared columns plus start_day."""
-    df = spark.read.parquet(fact_path)
+    declared = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("start_day", T.DateType())])
+    df = spark.read.schema(declared).parquet(fact_path)
     return df.select(*[f.name for f in schemas.CALL_RECORDS.fields], "start_day")
 
 
@@ -62,7 +63,8 @@ def upsert_call_records(fact: DataFrame, batch: DataFrame) -> DataFrame:
 def write_fact(calls: DataFrame, path: str) -> None:
     """Write call records as the fact, partitioned by start day."""
     cols = [f.name for f in schemas.CALL_RECORDS.fields]
-    write_parquet(calls.select(*cols).withColumn("start_day", F.to_date("start_time")), path, ["start_day"])
+    rows = calls.select(*cols).withColumn("start_day", F.to_date("start_time"))
+    write_parquet(rows.hint("rebalance", "start_day"), path, ["start_day"])
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -102,18 +104,13 @@ def clear_window(mart: DataFrame, cutoff: str) -> DataFrame:
 
 
 def write_mart(mart: DataFrame, path: str) -> None:
-    """Write mart rows partitioned by day, one file per day.
-
-    The mart is an aggregate (its size follows hours x dimensions, not
-    calls), so gathering a day into one task is cheap and avoids one small
-    file per task and day.
-    """
+    """Write mart rows partitioned by day, in few files per day; a large day is split over tasks."""
     cols = [f.name for f in schemas.MART.fields]
     rows = mart.select(*cols).withColumn("mart_day", F.to_date("dt_d"))
-    write_parquet(rows.repartition("mart_day"), path, ["mart_day"])
+    write_parquet(rows.hint("rebalance", "mart_day"), path, ["mart_day"])
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a mart written by write_mart, or a flat mart table, with its 12 columns."""
-    df = spark.read.parquet(path)
-    return schemas.conform(df, schemas.MART, "mart")
+    df = spark.read.schema(schemas.MART).parquet(path)
+    return df.select(*[f.name for f in schemas.MART.fields])

@@ -8,6 +8,7 @@ fails on a missing or retyped column before it writes anything.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from callmart import schemas
@@ -27,20 +28,6 @@ def read_table(spark: SparkSession, root: str, name: str,
     return df
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least min_partitions tasks (default: all cores).
-
-    A Parquet file is split by row group, so a small fact stored as one row
-    group would run every narrow step in a single task. Only such scans are
-    repartitioned; a large fact already yields many more partitions than
-    cores and is returned untouched, with no extra shuffle.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted)
-
-
 def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
               partition_column: str | None = None, lower: int | None = None,
               upper: int | None = None, partitions: int | None = None) -> DataFrame:
@@ -60,34 +47,39 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, s
     return reader.load()
 
 
-def export_csv(df: DataFrame, path: str) -> None:
+# Stands for an empty text in CSV files, where an empty field is a NULL.
+EMPTY_TEXT = "\\e"
+CSV_FORMAT = {
+    "header": True, "nullValue": "", "escape": '"', "lineSep": "\n", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def _texts(df: DataFrame, change) -> DataFrame:
+    return df.select(*[change(F.col(f"`{f.name}`")).alias(f.name) if f.dataType == T.StringType() else f"`{f.name}`"
+                       for f in df.schema])
+
+
+def export_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write df as CSV with a header row and no row-index column.
 
-    Timestamps keep microseconds, so `read_csv` with the same schema gives
-    back the same rows. As in any header CSV that writes NULL as an empty
-    field, an empty string reads back as NULL.
+    `read_csv` with the same schema gives back the same rows: timestamps keep
+    microseconds, texts their quotes, line breaks and white space, and an empty
+    text is told from NULL by a marker (a text that starts like the marker gets
+    one more backslash). Files with line breaks are read in one piece, so each
+    holds at most rows_per_file rows.
     """
-    (df.write.mode("overwrite")
-     .option("header", True)
-     .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-     .option("emptyValue", '""')
-     .option("nullValue", "")
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
+    marked = lambda c: F.when(c == "", EMPTY_TEXT).when(c.startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(c)
+    (_texts(df, marked).write.mode("overwrite").options(**CSV_FORMAT)
+     .option("quoteAll", True).option("maxRecordsPerFile", rows_per_file).csv(path))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read CSV written by `export_csv`; without a schema, types are inferred."""
-    reader = (spark.read.option("header", True)
-              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
-              .option("nullValue", "")
-              .option("ignoreLeadingWhiteSpace", False)
-              .option("ignoreTrailingWhiteSpace", False)
-              .option("mode", "FAILFAST"))
-    if schema is not None:
-        return reader.schema(schema).csv(path)
-    return reader.option("inferSchema", True).option("preferDate", False).csv(path)
+    reader = spark.read.options(**CSV_FORMAT).option("multiLine", True).option("mode", "FAILFAST")
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True).option("preferDate", False)
+    plain = lambda c: F.when(c == EMPTY_TEXT, "").when(c.startswith("\\"), F.substring(c, 2, 2**31 - 1)).otherwise(c)
+    return _texts(reader.csv(path), plain)
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:

@@ -3,8 +3,7 @@
 Records arrive in load order. Two facts shape the operators:
 
 * exact repeats share call_id and loaded_at, so de-duplication keys on that
-  pair, with a watermark on loaded_at that lets Spark drop the key state
-  once the feed has moved past it;
+  pair;
 * a call can be re-delivered later with a corrected outcome, so consumers
   of "current" values need the newest version per call_id. `version_deltas`
   keeps one state row per call (its newest version) and emits a retraction
@@ -19,7 +18,6 @@ of one call; nothing gathers a hot caller or tenant into one task.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 
 import pandas as pd
@@ -31,17 +29,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from callmart import schemas
 
 
-def dedup_versions(stream: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """One row per (call_id, loaded_at): each delivered version once.
-
-    delay bounds how far out of load order a copy may arrive; the feed is
-    read in load order, so copies arrive together.
-    """
-    # Spark tracks event time on zoned timestamps; the wall-clock load time is
-    # converted for the watermark only and the output keeps the stored value.
-    marked = stream.withColumn("_loaded_event", F.col("loaded_at").cast("timestamp"))
-    return (marked.withWatermark("_loaded_event", delay)
-            .dropDuplicates(["call_id", "_loaded_event"]).drop("_loaded_event"))
+def dedup_versions(stream: DataFrame) -> DataFrame:
+    """One row per (call_id, loaded_at): each delivered version once, however late a copy comes."""
+    return stream.dropDuplicates(["call_id", "loaded_at"])
 
 
 DELTA_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType(), False), *schemas.CALL_RECORDS.fields])
@@ -81,35 +71,15 @@ def _emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
     yield pd.DataFrame(out, columns=["sign", *_COLUMNS])
 
 
-def version_deltas(stream: DataFrame, retention_hours: int | None = None, delay: str = "1 hour") -> DataFrame:
+def version_deltas(stream: DataFrame) -> DataFrame:
     """Signed rows that keep the newest version of every call current.
 
     A call's first version gives +1; a newer version gives -1 for the
     previous one and +1 for itself; an older or repeated version gives
-    nothing.
-
-    By default a call's state is kept with no timeout, because a correction
-    may come at any time. With retention_hours, the state of a call is
-    dropped once the load-time watermark (the newest load time seen, less
-    `delay`) passes its newest version by that many hours, which bounds the
-    state to the calls of the retention period; a correction arriving after
-    that is emitted as +1 with no retraction, and rows older than the
-    watermark are ignored.
+    nothing. A correction may come at any time, so a call's state is kept.
     """
-    rows = stream.select(*_COLUMNS)
-    if retention_hours is None:
-        return (rows.groupBy("call_id")
-                .applyInPandasWithState(_emit_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                        GroupStateTimeout.NoTimeout))
-    # As in dedup_versions, the wall-clock load time is read as a zoned
-    # timestamp for the watermark only; its epoch milliseconds set timeouts.
-    marked = (rows.withColumn("_loaded_event", F.col("loaded_at").cast("timestamp"))
-              .withWatermark("_loaded_event", delay)
-              .withColumn("_loaded_ms", F.unix_millis("_loaded_event")))
-    emit = functools.partial(_emit_deltas, retention_ms=retention_hours * 3_600_000)
-    return (marked.groupBy("call_id")
-            .applyInPandasWithState(emit, DELTA_SCHEMA, _STATE_SCHEMA, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+    return (stream.select(*_COLUMNS).groupBy("call_id")
+            .applyInPandasWithState(_emit_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
 
 
 def current_versions(deltas: DataFrame) -> DataFrame:

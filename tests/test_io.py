@@ -39,6 +39,8 @@ def test_csv_round_trip_keeps_text_nulls_and_microseconds(spark):
     # Made-up users for the test, with non-Latin text and edge values.
     rows = [(1, 3, "Анна Ли", 30, "F", 1234.56, dt.datetime(2021, 5, 6, 7, 8, 9, 123456)),
             (2, None, 'Jo "Quote", Smith', None, None, None, dt.datetime(2020, 1, 1)),
+            (4, 1, "", 20, "", 1.0, dt.datetime(2020, 1, 1)),
+            (5, 1, 'Two\nlines \r\n"x", \\e \\', 20, "\\e", 1.0, dt.datetime(2020, 1, 1)),
             (3, 9, " Padded  name ", 80, "M", 50000.0, dt.datetime(2022, 2, 2, 0, 0, 0, 1))]
     users = spark.createDataFrame(rows, schemas.USERS)
     path = work_folder(spark, "test_csv") + "/users.csv"

@@ -1,12 +1,16 @@
 """Incremental refresh invariants on the small tables."""
 
+import dataclasses
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from callmart import jobs
 from callmart.plans.refresh import cutoff_for
-from callmart.sources.fact import read_mart
+from callmart.session import work_folder
+from callmart.sources.fact import clear_window, read_mart, write_mart
+from callmart.sources.tables import read_table
 from tests.compare import rows_of_spark
 
 
@@ -30,11 +34,30 @@ def test_refresh_keeps_old_days_and_rebuilds_window(spark, small_root):
     assert statuses == {1, 3}
 
 
-def test_interrupted_refresh_rerun_equals_one_refresh(spark, small_root):
-    first = jobs.refresh_paths(spark, small_root, "test_rerun")
-    jobs.run_refresh(spark, small_root, first, stop_after="stage")
-    again = jobs.refresh_paths(spark, small_root, "test_rerun")
-    rerun = read_mart(spark, jobs.run_refresh(spark, small_root, again).mart_path)
+@pytest.mark.parametrize("step", ["stage", "mart"])
+def test_rerun_in_place_equals_one_refresh(spark, small_root, step):
+    paths = jobs.refresh_paths(spark, small_root, "test_rerun")
+    jobs.run_refresh(spark, small_root, paths, stop_after=step)
+    rerun = read_mart(spark, jobs.run_refresh(spark, small_root, paths).mart_path)
     once = read_mart(spark, jobs.run_refresh(spark, small_root,
                                             jobs.refresh_paths(spark, small_root, "test_once")).mart_path)
     assert rows_of_spark(rerun) == rows_of_spark(once)
+
+
+def test_first_refresh_starts_without_a_mart_and_marks_the_version_it_read(spark, small_root):
+    paths = dataclasses.replace(jobs.refresh_paths(spark, small_root, "test_first"), mart_in="/nowhere/mart")
+    result = jobs.run_refresh(spark, small_root, paths)
+    assert read_mart(spark, result.mart_path).agg(F.min("dt_d")).first()[0] >= dt.datetime(2024, 1, 18)
+    tables = read_table(spark, small_root, "tables_info").filter("table_name = 'call_detail'")
+    mark = result.jobs.filter("script_name = 'calc_mart_call_detail'").agg(F.max("last_date_run")).first()[0]
+    assert mark == tables.agg(F.max("last_date_update")).first()[0]
+
+
+def test_smaller_mart_leaves_no_old_days(spark, small_root):
+    path = work_folder(spark, "test_clear") + "/mart"
+    mart = read_mart(spark, f"{small_root}/mart_history.parquet")
+    write_mart(mart, path)
+    write_mart(clear_window(mart, "2024-01-01 00:00:00"), path)
+    assert read_mart(spark, path).count() == clear_window(mart, "2024-01-01 00:00:00").count() < mart.count()
+    write_mart(mart.limit(0), path)
+    assert read_mart(spark, path).count() == 0
