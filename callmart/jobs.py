@@ -7,13 +7,14 @@ session's `spark.checkpoint.dir` and return the written result read back.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.config import MartSettings
-from callmart.operators import analytics, audit, classify, enrich, quality, registry, rollups, users
+from callmart.operators import analytics, audit, classify, enrich, quality, registry, rollups, staffing, users
 from callmart.operators import measures as M
 from callmart.operators import metrics as metric_ops
 from callmart.operators.sequences import contact_chains as chains_of
@@ -265,6 +266,31 @@ def operator_hourly_load(spark: SparkSession, root: str) -> DataFrame:
     return analytics.operator_hourly_load(_calls(spark, root))
 
 
+def operator_answer_rate_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each operator's contacts that were answered, per local hour."""
+    return staffing.operator_answer_rate_hourly(_calls(spark, root))
+
+
+def operator_load_on_duty(spark: SparkSession, root: str) -> DataFrame:
+    """Each operator's daily load against their hours on duty."""
+    return staffing.operator_load_on_duty(_calls(spark, root), _t(spark, root, "operator_shifts"))
+
+
+def operators_needed_hourly(spark: SparkSession, root: str) -> DataFrame:
+    """Operators each client's inbound voice line needed per local hour."""
+    return staffing.operators_needed_hourly(_calls(spark, root), _t(spark, root, "kpi_targets"))
+
+
+def peak_concurrent_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Most simultaneous voice calls per tenant and local day."""
+    return staffing.peak_concurrent_calls(_calls(spark, root))
+
+
+def contact_reasons_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts per month, client and topic."""
+    return staffing.contact_reasons_monthly(_calls(spark, root))
+
+
 def callback_followup(spark: SparkSession, root: str) -> DataFrame:
     """Whether and how soon each callback request was followed by an answered contact."""
     return analytics.callback_followup(_calls(spark, root))
@@ -407,8 +433,27 @@ def open_runs(spark: SparkSession, root: str) -> DataFrame:
     return audit.open_runs(_t(spark, root, "run_log"))
 
 
+TIMEOUT_AS_OF = "2024-01-20 12:00:00"
+
+
+def fail_timed_out_runs(spark: SparkSession, root: str) -> DataFrame:
+    """The audit trail with timed-out runs closed as failed, as written beside its new error records."""
+    log, errors = audit.fail_timed_out_runs(_t(spark, root, "run_log"), TIMEOUT_AS_OF)
+    out = work_folder(spark, "fail_timed_out_runs")
+    write_parquet(errors, out + "/errors")
+    write_parquet(log, out + "/run_log")
+    return spark.read.parquet(out + "/run_log")
+
+
 # Tables written by jobs -------------------------------------------------------
 
+def restate_service_names(spark: SparkSession, root: str) -> DataFrame:
+    """The fact with its stored service names corrected from the dictionary, as written."""
+    out = work_folder(spark, "restate_service_names") + "/fact"
+    fact_io.write_fact(enrich.restate_service_names(_calls(spark, root), _t(spark, root, "service_dict")), out)
+    return fact_io.read_fact(spark, out).drop("start_day")
+
+
 def load_call_records(spark: SparkSession, root: str) -> DataFrame:
     """Validated fact rows, written partitioned by start day, read back."""
     out = work_folder(spark, "load_call_records")
@@ -460,11 +505,22 @@ def refresh_mart(spark: SparkSession, root: str) -> DataFrame:
     return fact_io.read_mart(spark, result.mart_path)
 
 
-def refresh_audit_trail(spark: SparkSession, root: str) -> DataFrame:
-    """Audit log rows a refresh writes, folded from its events, plus error rows."""
-    paths = refresh_paths(spark, root, "refresh_audit_trail")
-    result = run_refresh(spark, root, paths)
-    return audit.log_from_events(result.audit, _t(spark, root, "tables_info"))
+def refresh_mart_first_run(spark: SparkSession, root: str) -> DataFrame:
+    """The mart after the first refresh of a new deployment: no mart yet, and a job the registry lacks."""
+    paths = refresh_paths(spark, root, "refresh_mart_first_run")
+    paths = dataclasses.replace(paths, mart_in=paths.staging + "/no_mart")
+    result = run_refresh(spark, root, paths, script_name="calc_mart_new_deployment")
+    return fact_io.read_mart(spark, result.mart_path)
+
+
+def rebuild_late_mart_days(spark: SparkSession, root: str) -> DataFrame:
+    """The stored mart with the days rebuilt that calls reached after the refresh had passed them."""
+    mart = refresh_plan.rebuild_late_days(
+        _calls(spark, root), _t(spark, root, "service_dict"), _t(spark, root, "kpi_targets"),
+        _t(spark, root, "tables_info"), _t(spark, root, "mart_history"))
+    out = work_folder(spark, "rebuild_late_mart_days") + "/mart"
+    fact_io.write_mart(mart, out)
+    return fact_io.read_mart(spark, out)
 
 
 # Demo user summary ---------------------------------------------------------------

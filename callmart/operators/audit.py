@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from callmart import config as C
-from callmart.functions.timefns import seconds_between
+from callmart.functions.timefns import ntz, seconds_between
 
 MAX_EXCEPTION_CHARS = 10_000
 MAX_DESCRIPTION_CHARS = 255
@@ -60,6 +60,44 @@ def open_runs(log: DataFrame) -> DataFrame:
                       F.coalesce("open_steps", F.lit(0)).cast("bigint").alias("open_steps"))
 
 
+def fail_timed_out_runs(log: DataFrame, as_of: str, limit_minutes: int = 50) -> tuple[DataFrame, DataFrame]:
+    """(log, errors): open runs older than the limit marked as failed, with one error record per closed row.
+
+    A timed-out run's open steps are closed with it; finished steps and other
+    runs stay as they are. A second pass over the new log finds nothing to close.
+    """
+    is_open = F.col("id_status_process") == C.STATUS_STARTED
+    oldest = ntz(as_of) - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(limit_minutes))
+    late = (log.filter((F.col("log_type") == "script") & is_open & (F.col("date_start") < oldest))
+            .select(F.col("process_key").alias("_late")).distinct())
+    marked = log.join(late, log["process_key"] == late["_late"], "left").withColumn(
+        "_close", F.col("_late").isNotNull() & F.coalesce(is_open, F.lit(False)))
+    closed = marked.withColumns({
+        "id_status_process": F.when(F.col("_close"), C.STATUS_FAILED).otherwise(F.col("id_status_process")),
+        "date_end": F.when(F.col("_close"), ntz(as_of)).otherwise(F.col("date_end"))}).select(*log.columns)
+    errors = marked.filter("_close").select(
+        "process_key", F.col("log_type").alias("type_log"), F.col("log_id").alias("id_log"),
+        F.lit(f"TimeoutError: still open after {limit_minutes} minutes").alias("exception_text"),
+        F.concat("log_type", F.lit(" timed out")).alias("description"))
+    return closed, errors
+
+
+def event_trail(events: DataFrame) -> DataFrame:
+    """Audit events in order, each failure followed by its error record.
+
+    record tells them apart: 'event' rows carry the status, 'error' rows the
+    texts as the error log stores them.
+    """
+    key = ["process_key", "log_type", "id_script", "table_name", "seq", "event_time"]
+    rows = events.select(*key, F.lit("event").alias("record"), "id_status_process",
+                         F.lit(None).cast("string").alias("exception_text"), F.lit(None).cast("string").alias("description"))
+    errors = events.filter(F.col("id_status_process") == C.STATUS_FAILED).select(
+        *key, F.lit("error").alias("record"), F.lit(None).cast("int").alias("id_status_process"),
+        clean_text("exception_text", MAX_EXCEPTION_CHARS).alias("exception_text"),
+        clean_text("description", MAX_DESCRIPTION_CHARS).alias("description"))
+    return rows.unionByName(errors).orderBy("process_key", "seq", F.col("record").desc())
+
+
 def clean_text(c: str, limit: int) -> F.Column:
     """The first `limit` characters of c with every apostrophe turned into '-'."""
     return F.translate(F.substring(F.col(c), 1, limit), "'", "-")

@@ -75,6 +75,25 @@ def attach_targets(rows: DataFrame, targets: DataFrame,
     return joined.drop("_t_client", "_t_call_type", "_t_media_type", "_t_first", "_t_last", "_local_day")
 
 
+def restate_service_names(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Replace the client, tenant and service names stored on calls by those of the dictionary.
+
+    Only calls with exactly one matching version (as in enrich_services) change;
+    the rest keep their stored names. The versions of a service are gathered
+    into one row, so the join repeats no call.
+    """
+    version = F.struct("date_start", F.col("date_end_closed").alias("date_end"), "client", "tenant", "service")
+    dim = (close_validity(dictionary)
+           .groupBy(F.col("tenant_name").alias("_d_tenant"), X.service_key("service_name").alias("_d_service"))
+           .agg(F.collect_list(version).alias("_versions")))
+    same = (calls["tenant_name"] == dim["_d_tenant"]) & (X.service_key(calls["service_name"]) == dim["_d_service"])
+    valid = F.filter("_versions", lambda v: F.col("start_time").between(v["date_start"], v["date_end"]))
+    rows = lookup_join(calls, dim, same).withColumn("_valid", valid)
+    stored = {"tenant_service_name": "client", "tenant_name_new": "tenant", "service_name_new": "service"}
+    names = {c: F.when(F.size("_valid") == 1, F.col("_valid")[0][d]).otherwise(F.col(c)) for c, d in stored.items()}
+    return rows.withColumns(names).select(*calls.columns)
+
+
 def dictionary_match_counts(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Count call rows by tenant and by how many dictionary versions they match.
 

@@ -683,3 +683,81 @@ ORACLES.update({
     "kpi_report": KPI_REPORT_SQL,
     "report_metrics": f"SELECT * EXCLUDE (fcr_num, fcr_den) FROM ({KPI_REPORT_SQL})",
 })
+
+OPERATOR_ANSWER_RATE_HOURLY_SQL = f"""WITH {DIRECTED},
+handled AS (SELECT *, CASE call_type WHEN 'in' THEN callee_login_id ELSE caller_login_id END AS operator_id FROM directed)
+SELECT CAST(date_trunc('hour', start_time + INTERVAL 3 HOUR) AS TIMESTAMP) AS dt_h, operator_id, count(*) AS contacts,
+  avg(CASE WHEN disposition IN ({ANSWERED}) OR (coalesce(disposition, 'UNDEFINED') IN ('SYSTEM_DISCONNECTED', 'UNDEFINED')
+    AND talk_time > 0 AND media_type IS DISTINCT FROM 'EMAIL') THEN 1.0 ELSE 0.0 END) AS answer_rate
+FROM handled WHERE operator_id IS NOT NULL GROUP BY ALL"""
+
+CONTACT_REASONS_MONTHLY_SQL = fr"""WITH {DIRECTED},
+topics AS (
+  SELECT CAST(date_trunc('month', start_time + INTERVAL 3 HOUR) AS TIMESTAMP) AS month, tenant_service_name AS client,
+    trim(regexp_replace(lower(custom1), '[\s\x0B\x{{85}}\x{{A0}}\x{{1680}}\x{{2000}}-\x{{200A}}\x{{2028}}\x{{2029}}\x{{202F}}\x{{205F}}\x{{3000}}]+',
+                        ' ', 'g')) AS topic FROM directed)
+SELECT month, client, topic, count(*) AS contacts, count(*) / sum(count(*)) OVER (PARTITION BY month, client) AS share
+FROM topics WHERE topic <> '' GROUP BY month, client, topic"""
+
+OPERATOR_LOAD_ON_DUTY_SQL = f"""WITH {DIRECTED},
+attributed AS (
+  SELECT CAST(start_time + INTERVAL 3 HOUR AS DATE) AS local_day, talk_time,
+    CASE call_type WHEN 'in' THEN callee_login_id ELSE caller_login_id END AS operator_id FROM directed),
+handled AS (
+  SELECT local_day, operator_id, count(*) AS contacts, CAST(sum(talk_time) AS BIGINT) AS talk_s
+  FROM attributed WHERE operator_id IS NOT NULL GROUP BY local_day, operator_id),
+shifts AS (
+  SELECT operator_id, date_start + INTERVAL 3 HOUR AS a, date_end + INTERVAL 3 HOUR AS b FROM operator_shifts
+  WHERE operator_id IS NOT NULL AND date_end > date_start),
+islands AS (
+  SELECT *, CASE WHEN a <= max(b) OVER (PARTITION BY operator_id ORDER BY a, b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    THEN 0 ELSE 1 END AS is_new FROM shifts),
+numbered AS (SELECT *, sum(is_new) OVER (PARTITION BY operator_id ORDER BY a, b ROWS UNBOUNDED PRECEDING) AS island FROM islands),
+merged AS (SELECT operator_id, min(a) AS a, max(b) AS b FROM numbered GROUP BY operator_id, island),
+days AS (SELECT *, unnest(generate_series(date_trunc('day', a), date_trunc('day', b), INTERVAL 1 DAY)) AS d FROM merged),
+duty AS (
+  SELECT operator_id, CAST(d AS DATE) AS local_day,
+    sum(epoch_us(least(b, d + INTERVAL 1 DAY)) - epoch_us(greatest(a, CAST(d AS TIMESTAMP)))) / 3.6e9 AS hours
+  FROM days WHERE b > d GROUP BY ALL)
+SELECT coalesce(h.local_day, u.local_day) AS local_day, coalesce(h.operator_id, u.operator_id) AS operator_id,
+  coalesce(contacts, 0) AS contacts, talk_s, coalesce(hours, 0) AS duty_hours, coalesce(contacts, 0) / hours AS contacts_per_hour,
+  talk_s / (3600 * hours) AS talk_share
+FROM handled h FULL JOIN duty u ON h.operator_id = u.operator_id AND h.local_day = u.local_day"""
+
+PEAK_CONCURRENT_CALLS_SQL = """WITH newest AS (
+  SELECT tenant_name, media_type, duration, start_time AS a, start_time + to_seconds(duration) AS b FROM (
+    SELECT *, row_number() OVER (PARTITION BY call_id ORDER BY loaded_at DESC) AS rn FROM call_records) WHERE rn = 1),
+voice AS (SELECT * FROM newest WHERE media_type = 'VOICE' AND duration > 0),
+busy AS (
+  SELECT x.tenant_name, x.a + INTERVAL 3 HOUR AS top, count(*) AS n
+  FROM (SELECT DISTINCT tenant_name, a FROM voice) x JOIN voice y
+    ON x.tenant_name IS NOT DISTINCT FROM y.tenant_name AND y.a <= x.a AND y.b > x.a GROUP BY ALL)
+SELECT CAST(top AS DATE) AS local_day, tenant_name, n AS peak_calls, top AS peak_time FROM busy
+QUALIFY row_number() OVER (PARTITION BY CAST(top AS DATE), tenant_name ORDER BY n DESC, top) = 1"""
+
+RESTATE_SERVICE_NAMES_SQL = f"""WITH x AS (SELECT *, row_number() OVER () AS rid FROM call_records),
+matches AS (
+  SELECT x.rid, count(*) AS n, min(s.client) AS client, min(s.tenant) AS tenant, min(s.service) AS service
+  FROM x JOIN service_dict s ON {DICT_MATCH} GROUP BY x.rid)
+SELECT x.* EXCLUDE (rid) REPLACE (
+  CASE WHEN n = 1 THEN m.client ELSE tenant_service_name END AS tenant_service_name,
+  CASE WHEN n = 1 THEN m.tenant ELSE tenant_name_new END AS tenant_name_new,
+  CASE WHEN n = 1 THEN m.service ELSE service_name_new END AS service_name_new)
+FROM x LEFT JOIN matches m USING (rid)"""
+
+FAIL_TIMED_OUT_RUNS_SQL = """WITH late AS (
+  SELECT process_key FROM run_log
+  WHERE log_type = 'script' AND id_status_process = 1 AND date_start < TIMESTAMP '2024-01-20 11:10:00'),
+marked AS (SELECT *, process_key IN (FROM late) AND id_status_process = 1 AS hit FROM run_log)
+SELECT * EXCLUDE (hit) REPLACE (
+  CASE WHEN hit THEN TIMESTAMP '2024-01-20 12:00:00' ELSE date_end END AS date_end,
+  CAST(CASE WHEN hit THEN 2 ELSE id_status_process END AS INTEGER) AS id_status_process) FROM marked"""
+
+ORACLES.update({
+    "operator_answer_rate_hourly": OPERATOR_ANSWER_RATE_HOURLY_SQL,
+    "contact_reasons_monthly": CONTACT_REASONS_MONTHLY_SQL,
+    "operator_load_on_duty": OPERATOR_LOAD_ON_DUTY_SQL,
+    "peak_concurrent_calls": PEAK_CONCURRENT_CALLS_SQL,
+    "restate_service_names": RESTATE_SERVICE_NAMES_SQL,
+    "fail_timed_out_runs": FAIL_TIMED_OUT_RUNS_SQL,
+})

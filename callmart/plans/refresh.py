@@ -35,7 +35,8 @@ from pyspark.sql import functions as F
 
 from callmart import config as C
 from callmart import schemas
-from callmart.operators.classify import lookback
+from callmart.functions.calls import local_day
+from callmart.operators.classify import directed_calls, lookback
 from callmart.operators.registry import mark_run, register_missing, stale_sources
 from callmart.plans.mart import kpi_mart
 from callmart.sources.fact import clear_window, path_exists, read_mart, stage_snapshot, write_mart
@@ -174,6 +175,26 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
         raise
 
 
+def rebuild_late_days(calls: DataFrame, dictionary: DataFrame, targets: DataFrame, tables: DataFrame,
+                      mart: DataFrame, table_name: str = C.MART_SOURCE_TABLE,
+                      settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
+    """The mart with the days rebuilt that a refresh on the day of loading would no longer have covered.
+
+    A refresh covers the local days from its own day minus the registered
+    look-back. A call loaded later than that makes its whole day due for a
+    rebuild from all calls; every other day stays as it is.
+    """
+    days_back = tables.filter(F.col("table_name") == table_name).agg(F.max("day_count")).first()[0]
+    if days_back is None:
+        raise ValueError(f"{table_name} has no look-back days (day_count) in the registry")
+    day = local_day(settings)
+    late = (directed_calls(calls).filter(F.date_add(day, int(days_back)) < F.to_date("loaded_at"))
+            .select(day.alias("_late_day")).distinct())
+    window = kpi_mart(calls.join(late, day == F.col("_late_day"), "left_semi"), dictionary, targets, settings)
+    kept = mart.join(late, F.to_date("dt_d") == F.col("_late_day"), "left_anti")
+    return kept.unionByName(window)
+
+
 def _finish(spark: SparkSession, audit: AuditLog, paths: RefreshPaths, key: str, stale: bool,
             cutoff: dt.datetime | None, jobs: DataFrame, links: DataFrame,
             commit: bool = True) -> RefreshResult:

@@ -148,6 +148,13 @@ PRODUCTS = _struct(
     ("date_added", NTZ),
 )
 
+OPERATOR_SHIFTS = _struct(
+    ("shift_id", T.LongType()),
+    ("operator_id", T.StringType()),
+    ("date_start", NTZ),
+    ("date_end", NTZ),
+)
+
 # Audit events of a refresh, one row per state change of a run or a step.
 AUDIT_EVENTS = _struct(
     ("process_key", T.StringType()),
@@ -173,6 +180,7 @@ TABLES = {
     "run_errors": RUN_ERRORS,
     "users": USERS,
     "products": PRODUCTS,
+    "operator_shifts": OPERATOR_SHIFTS,
 }
 
 

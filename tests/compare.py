@@ -9,7 +9,7 @@ import math
 import duckdb
 
 TABLES = ("call_records", "service_dict", "kpi_targets", "tables_info", "scripts_info", "scripts_and_tables",
-          "run_log", "run_errors", "mart_history", "users", "products")
+          "run_log", "run_errors", "mart_history", "users", "products", "operator_shifts")
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:
