@@ -18,7 +18,7 @@ JOB_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Stream state (one row per call id in the newest-version step) lives in
+    # Stream state (one row per delivered version in de-duplication) lives in
     # RocksDB on local disk, not in executor memory; a restart keeps the
     # store its checkpoint was written with.
     "spark.sql.streaming.stateStore.providerClass":

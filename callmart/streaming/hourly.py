@@ -2,47 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from callmart import config as C
 from callmart.functions import calls as X
-from callmart.plans.mart import kpi_mart
-from callmart.streaming.versions import current_versions
+from callmart.functions.timefns import add_hours, hour_start
+from callmart.operators.measures import GROUP_KEYS, MART_MEASURES, enriched_calls, flagged_calls, measure
 
+LATENESS_HOURS = 48
+# A stream can't keep exact distinct counts, so unique conferences are left out.
+STREAM_MEASURES = tuple(n for n in MART_MEASURES if n != "conference_unique")
 
-def hourly_volume_from_deltas(deltas: DataFrame, settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
-    """Calls per local hour, tenant and channel over the newest versions.
 
-    The signed delta rows sum to the counts over the newest versions, so
-    the delta log is aggregated directly; groups whose count falls to zero
-    after a correction moved the call elsewhere are left out.
-    """
-    out = (deltas.groupBy(X.local_hour(settings).alias("dt_h"), "tenant_name", "media_type")
-           .agg(F.sum("sign").cast("bigint").alias("calls")))
-    return out.filter(F.col("calls") != 0)
+def hourly_volume(calls: DataFrame, settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
+    """Calls per local hour, tenant and channel."""
+    return (calls.groupBy(X.local_hour(settings).alias("dt_h"), "tenant_name", "media_type")
+            .agg(F.count(F.lit(1)).alias("calls")))
+
 
+def is_late(bound_hours: int = LATENESS_HOURS) -> Column:
+    """Whether a record was loaded after the end of its hour plus the bound; depends on the record alone."""
+    return F.col("loaded_at") > add_hours(hour_start("start_time"), bound_hours + 1)
 
-def kpi_mart_from_deltas(deltas: DataFrame, dictionary: DataFrame, targets: DataFrame,
-                         settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
-    """The hourly mart over the newest version of every call in the delta log."""
-    return kpi_mart(current_versions(deltas), dictionary, targets, settings)
 
+def late_rows_hourly(stream: DataFrame, bound_hours: int = LATENESS_HOURS,
+                     settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
+    """Late records per local hour and tenant, repeats and corrections included."""
+    return (stream.filter(is_late(bound_hours)).groupBy(X.local_hour(settings).alias("dt_h"), "tenant_name")
+            .agg(F.count(F.lit(1)).alias("late_rows")))
 
-def hourly_counts_with_lateness(stream: DataFrame, lateness: str = "6 hours",
-                                settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
-    """Contacts per local hour, tenant and channel, closing each hour after `lateness`.
 
-    The watermark follows the latest start time seen. A record whose hour
-    closed before it arrived is dropped by Spark and counted in the query's
-    `numRowsDroppedByWatermark` progress metric. Run in update mode, each
-    micro-batch emits the hours it changed.
+def punctual_measures(stream: DataFrame, dictionary: DataFrame, targets: DataFrame,
+                      bound_hours: int = LATENESS_HOURS, settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
+    """The mart's hourly measures over the records that aren't late.
+
+    The watermark lets Spark forget an hour once no punctual record of a feed in
+    load order can reach it.
     """
-    # Event time must be a zoned timestamp for the watermark; the session runs
-    # in UTC, so the conversion keeps wall-clock values and dt_h converts back.
-    local = X.local_start(settings).cast("timestamp")
-    rows = stream.withColumn("_local", local).withWatermark("_local", lateness)
-    return (rows.groupBy(F.window("_local", "1 hour"), "tenant_name", "media_type")
-            .agg(F.count(F.lit(1)).alias("calls"))
-            .select(F.col("window.start").cast("timestamp_ntz").alias("dt_h"), "tenant_name", "media_type",
-                    "calls"))
+    rows = (flagged_calls(stream.filter(~is_late(bound_hours)), dictionary, targets, settings)
+            .withColumn("_local", X.local_start(settings).cast("timestamp"))
+            .withWatermark("_local", f"{bound_hours + 1} hours"))
+    return (rows.groupBy(F.window("_local", "1 hour"), *GROUP_KEYS)
+            .agg(*[measure(n).alias(n) for n in STREAM_MEASURES]).drop("window"))
+
+
+def late_by_group(stream: DataFrame, dictionary: DataFrame, bound_hours: int = LATENESS_HOURS,
+                  settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
+    """Late records per hourly group of the mart."""
+    return (enriched_calls(stream.filter(is_late(bound_hours)), dictionary, settings)
+            .groupBy(*GROUP_KEYS).agg(F.count(F.lit(1)).alias("late_rows")))
+
+
+def with_late_rows(measures: DataFrame, late: DataFrame) -> DataFrame:
+    """Measures and late counts of the same groups in one row; groups with late records only are kept."""
+    both = measures.unionByName(late, allowMissingColumns=True)
+    return both.groupBy(*GROUP_KEYS).agg(*[F.max(n).alias(n) for n in STREAM_MEASURES],
+                                         F.coalesce(F.sum("late_rows"), F.lit(0)).alias("late_rows"))

@@ -1,32 +1,27 @@
 """Streaming operators over the call-record feed.
 
-Records arrive in load order. Two facts shape the operators:
-
-* exact repeats share call_id and loaded_at, so de-duplication keys on that
-  pair;
-* a call can be re-delivered later with a corrected outcome, so consumers
-  of "current" values need the newest version per call_id. `version_deltas`
-  keeps one state row per call (its newest version) and emits a retraction
-  (-1) of the old version and an insertion (+1) of the new one. Any sum
-  over the emitted rows weighted by `sign` therefore equals the same sum
-  over the newest versions, and a delta log can be appended exactly once by
-  the file sink.
-
-The stateful step is grouped by call_id, so its groups are the few versions
-of one call; nothing gathers a hot caller or tenant into one task.
+Exact repeats share call_id and loaded_at, so de-duplication keys on that pair.
+A call can also be delivered again with a corrected outcome, at any time and
+with another start. `keep_current` keeps results by day over the newest version
+of every call: each micro-batch finds the days that its calls touch, those of
+the versions it replaces included, and computes only these days anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from callmart import schemas
+from callmart.functions import calls as X
+from callmart.sources.fact import latest_versions
+
+_COLUMNS = [f.name for f in schemas.CALL_RECORDS.fields]
+_STORED = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+_REPLACED = "call_id long, loaded_at timestamp_ntz, batch long"
 
 
 def dedup_versions(stream: DataFrame) -> DataFrame:
@@ -34,59 +29,55 @@ def dedup_versions(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["call_id", "loaded_at"])
 
 
-DELTA_SCHEMA = T.StructType([T.StructField("sign", T.IntegerType(), False), *schemas.CALL_RECORDS.fields])
-_COLUMNS = [f.name for f in schemas.CALL_RECORDS.fields]
-_STATE_SCHEMA = T.StructType([T.StructField(f.name, f.dataType, True) for f in schemas.CALL_RECORDS.fields])
-
-
-def _emit_deltas(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState,
-                 retention_ms: int | None = None) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    newest = None
-    newest_ms = None
-    for pdf in batches:
-        row = pdf.loc[pdf["loaded_at"].idxmax()]
-        if newest is None or row["loaded_at"] > newest["loaded_at"]:
-            newest = row
-        if retention_ms is not None:
-            batch_ms = int(pdf["_loaded_ms"].max())
-            newest_ms = batch_ms if newest_ms is None else max(newest_ms, batch_ms)
-    if newest is None:
-        return
-    if retention_ms is not None:
-        # The timeout is cleared on every call, so it is set again each time.
-        floor_ms = state.getCurrentWatermarkMs() + 1
-        state.setTimeoutTimestamp(max(newest_ms + retention_ms, floor_ms))
-    out = []
-    if state.exists:
-        old = dict(zip(_COLUMNS, state.get))
-        if pd.Timestamp(old["loaded_at"]) >= pd.Timestamp(newest["loaded_at"]):
-            return
-        out.append({"sign": -1, **old})
-    current = {c: newest[c] for c in _COLUMNS}
-    out.append({"sign": 1, **current})
-    state.update(tuple(None if pd.isna(current[c]) else current[c] for c in _COLUMNS))
-    yield pd.DataFrame(out, columns=["sign", *_COLUMNS])
-
-
-def version_deltas(stream: DataFrame) -> DataFrame:
-    """Signed rows that keep the newest version of every call current.
-
-    A call's first version gives +1; a newer version gives -1 for the
-    previous one and +1 for itself; an older or repeated version gives
-    nothing. A correction may come at any time, so a call's state is kept.
+def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]):
+    """Keep summarise(calls) current over the newest version of every call; read it with `current_results`.
+
+    summarise must compute each local day from that day's calls alone. Every
+    micro-batch writes folders of its own,
+    so a batch that is repeated after a restart changes nothing. Calls without
+    a start time have no day and are left out.
     """
-    return (stream.select(*_COLUMNS).groupBy("call_id")
-            .applyInPandasWithState(_emit_deltas, DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+
+        def write(df: DataFrame, name: str, *partitions: str) -> None:
+            df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/{name}/batch={batch_id}")
+
+        def stored(name: str, schema) -> DataFrame:
+            return spark.read.schema(schema).parquet(f"{path}/{name}").filter(F.col("batch") <= batch_id)
+
+        arrived = latest_versions(batch.select(*_COLUMNS).filter("start_time is not null"))
+        if batch_id:
+            known = stored("versions", _STORED).filter(F.col("batch") < batch_id).select("call_id", "loaded_at", "day")
+            older = (arrived["call_id"] == known["call_id"]) & (arrived["loaded_at"] <= known["loaded_at"])
+            arrived = arrived.join(known, older, "left_anti")
+        write(arrived.withColumn("day", X.local_day()), "versions", "day")
+        versions = stored("versions", _STORED)
+        new = versions.filter(F.col("batch") == batch_id)
+        replaced = (versions.filter(F.col("batch") < batch_id).select("call_id", "loaded_at", "day")
+                    .join(new.select("call_id"), "call_id", "left_semi"))
+        write(replaced, "replaced")
+        gone = stored("replaced", _REPLACED + ", day date")
+        write(new.select("day").union(gone.filter(F.col("batch") == batch_id).select("day")).distinct(), "days")
+        touched = stored("days", "day date, batch long").filter(F.col("batch") == batch_id).select("day")
+        current = (versions.join(touched, "day", "left_semi")
+                   .join(gone.select("call_id", "loaded_at"), ["call_id", "loaded_at"], "left_anti").select(*_COLUMNS))
+        write(summarise(current), "results")
+
+    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    return query
 
 
-def current_versions(deltas: DataFrame) -> DataFrame:
-    """Newest versions from a delta log: insertions not retracted later."""
-    added = deltas.filter(F.col("sign") > 0).drop("sign")
-    removed = deltas.filter(F.col("sign") < 0).select("call_id", "loaded_at")
-    return added.join(removed, ["call_id", "loaded_at"], "left_anti")
+def current_results(spark: SparkSession, path: str, day: str) -> DataFrame:
+    """The results `keep_current` wrote at path: each day as the last batch that touched it left it."""
+    last = (spark.read.schema("day date, batch long").parquet(f"{path}/days")
+            .groupBy(F.col("day").alias("_day")).agg(F.max("batch").alias("_batch")))
+    rows = spark.read.parquet(f"{path}/results")
+    newest = (F.to_date(day) == F.col("_day")) & (F.col("batch") == F.col("_batch"))
+    return rows.join(last, newest, "left_semi").drop("batch")
 
 
 def write_stream(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None):
@@ -111,8 +102,7 @@ def write_updates(stream: DataFrame, path: str, checkpoint: str):
     after a restart; `latest_updates` reads the newest value of every key.
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{path}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
     query = (stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .foreachBatch(write_batch).trigger(availableNow=True).start())
@@ -122,6 +112,6 @@ def write_updates(stream: DataFrame, path: str, checkpoint: str):
 
 def latest_updates(updates: DataFrame, keys: list[str]) -> DataFrame:
     """The newest row of every key across the micro-batch folders."""
-    values = [c for c in updates.columns if c not in (*keys, "batch_id", "batch")]
-    best = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    values = [c for c in updates.columns if c not in (*keys, "batch")]
+    best = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return best.select(*keys, "_v.*")
