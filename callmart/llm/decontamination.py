@@ -102,8 +102,10 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
             .select("doc_id", "item_id", "n_words", F.greatest(F.col("pos") - F.col("at"), F.lit(0)).alias("start"))
             .distinct())
     hits.write.parquet(f"{folder}/windows")
-    windows = (spark.read.parquet(f"{folder}/windows").groupBy("doc_id")
-               .agg(F.collect_list(F.struct("item_id", "n_words", "start")).alias("windows")))
+    # Written before the join as well: with its size known, few windows go to the texts, not all texts to them.
+    (spark.read.parquet(f"{folder}/windows").groupBy("doc_id")
+     .agg(F.collect_list(F.struct("item_id", "n_words", "start")).alias("windows")).write.parquet(f"{folder}/by_document"))
+    windows = spark.read.parquet(f"{folder}/by_document")
     read = (texts.join(windows, "doc_id").select("doc_id", hashes, "windows")
             .select("doc_id", "h", F.explode("windows").alias("v"))
             .select("doc_id", "v.*", F.slice("h", F.col("v.start") + 1, F.col("v.n_words")).alias("h"))
