@@ -192,7 +192,8 @@ def _candidate_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             stems = {w[:n] + STEM for w in words for n in STEMS if len(w) >= n}
             counts[int(toxic)].update(stems | {w for w in words if w})
         for toxic, found in counts.items():
-            yield pd.DataFrame({"term": list(found), "toxic": toxic, "texts": list(found.values())})
+            if found:  # an empty frame has no column types
+                yield pd.DataFrame({"term": list(found), "toxic": toxic, "texts": list(found.values())})
 
 
 def _cover(held: list[list[str]], least: int, times: int = 3) -> list[str]:

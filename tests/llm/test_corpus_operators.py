@@ -108,3 +108,9 @@ def test_toxicity_on_held_out_texts(spark):
     odd = spark.createDataFrame([(t,) for t in ODD], "text string").select(model.score("text").alias("s")).collect()
     assert all(0 <= r.s < 0.7 for r in odd)
     assert toxicity.fit_toxicity(table.limit(0), table.limit(0)).terms == ()
+
+
+def test_toxicity_terms_of_a_batch_with_one_class(spark):
+    texts = spark.createDataFrame([("Blorp, blorp kim", 1)], "text string, toxic int")
+    found = texts.mapInPandas(toxicity._candidate_terms, "term string, toxic int, texts long").collect()
+    assert {tuple(r) for r in found} == {("blorp", 1, 1), ("blor*", 1, 1), ("blorp*", 1, 1), ("kim", 1, 1)}
