@@ -2,8 +2,8 @@
 
 The lexicon is learned from labelled texts: whole words and word stems that
 occur almost only in toxic ones. Its terms form a trie. Each word of a text is
-run through the trie together with Levenshtein automata, so a term matches with
-one edit, too. A match inside quotation marks, within a window of a few words,
+run through the trie together with Levenshtein automata, so a whole word matches
+with one edit, too, unless other texts use the edited word as well. A match inside quotation marks, within a window of a few words,
 counts as quoted speech and is weighted apart from a direct one. A logistic
 model over these counts gives the score.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import json
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -57,7 +57,8 @@ class LexiconAutomaton:
 
     def __init__(self, terms: list[str], edit_length: int):
         self.children: list[dict[str, int]] = [{}]
-        self.ends: dict[int, str] = {}
+        self.stem_ends: set[int] = set()
+        self.word_ends: dict[int, bool] = {}  # whether the word also matches with an edit
         self.editable: set[int] = set()
         for term in terms:
             whole, node, path = not term.endswith(STEM), 0, [0]
@@ -67,8 +68,11 @@ class LexiconAutomaton:
                     self.children.append({})
                 node = self.children[node][ch]
                 path.append(node)
-            self.ends[node] = "stem" if not whole or self.ends.get(node) == "stem" else "word"
-            if whole and len(term) >= edit_length:
+            if not whole:
+                self.stem_ends.add(node)
+                continue
+            self.word_ends[node] = len(term) >= edit_length
+            if self.word_ends[node]:
                 self.editable.update(path)
         self.start = self._close({(0, 0)})
         self.moves: dict[frozenset, dict[str, frozenset]] = {}
@@ -104,9 +108,9 @@ class LexiconAutomaton:
             state = after
             if not state:
                 return 0
-            if any(not edits and self.ends.get(node) == "stem" for node, edits in state):
+            if any(not edits and node in self.stem_ends for node, edits in state):
                 return 2
-        found = [edits for node, edits in state if self.ends.get(node) == "word" and (not edits or node in self.editable)]
+        found = [edits for node, edits in state if node in self.word_ends and (not edits or self.word_ends[node])]
         return 2 - min(found) if found else 0
 
 
@@ -115,8 +119,9 @@ class TextMatcher:
 
     REMEMBERED = 400_000
 
-    def __init__(self, terms: list[str], settings: ToxicitySettings):
+    def __init__(self, terms: list[str], settings: ToxicitySettings, ordinary: Iterable[str] = ()):
         self.automaton, self.window = LexiconAutomaton(terms, settings.edit_length), settings.window
+        self.ordinary = frozenset(ordinary)
         self.seen: set[str] = set()
         self.hits: dict[str, int] = {}
 
@@ -127,8 +132,9 @@ class TextMatcher:
         if len(self.seen) > self.REMEMBERED:
             self.seen.clear()
         for word in distinct - self.seen:
-            kind = self.automaton.kind(word.strip(STRIP))
-            if kind:
+            bare = word.strip(STRIP)
+            kind = self.automaton.kind(bare)
+            if kind == 2 or kind and bare not in self.ordinary:
                 self.hits[word] = kind
         self.seen |= distinct
         exact = misspelled = quoted = 0
@@ -152,26 +158,31 @@ class TextMatcher:
 
 
 def _features(counts: np.ndarray) -> np.ndarray:
-    """Logistic inputs: a constant, logarithms of the three counts, and the share of matching words."""
+    """Logistic inputs: a constant, logarithms of the direct, misspelled and quoted counts, and the share of matching words.
+
+    Direct matches include misspelled ones, so these weigh the same until the labels tell otherwise.
+    """
     counts = counts.reshape(-1, 4).astype(float)
-    share = counts[:, :2].sum(axis=1) / np.maximum(counts[:, 3], 1)
-    return np.column_stack([np.ones(len(counts)), np.log1p(counts[:, :3]), 10 * share])
+    direct = counts[:, :2].sum(axis=1)
+    return np.column_stack([np.ones(len(counts)), np.log1p(direct), np.log1p(counts[:, 1:3]),
+                            10 * direct / np.maximum(counts[:, 3], 1)])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A lexicon and the weights of its match counts."""
+    """A lexicon, the weights of its match counts, and ordinary words that only look like misspelled terms."""
 
     terms: tuple[str, ...]
     weights: tuple[float, ...]
     settings: ToxicitySettings = ToxicitySettings()
+    ordinary: tuple[str, ...] = ()
 
     def score(self, text: Column | str) -> Column:
         """Score column, 0 to 1, higher for likelier toxic texts; empty and NULL texts get the base score."""
 
         @F.pandas_udf("double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-            matcher, weights = TextMatcher(list(self.terms), self.settings), np.array(self.weights)
+            matcher, weights = TextMatcher(list(self.terms), self.settings, self.ordinary), np.array(self.weights)
             for texts in batches:
                 counts = np.array([matcher.counts(t) for t in texts])
                 yield pd.Series(1 / (1 + np.exp(-np.clip(_features(counts) @ weights, -30, 30))))
@@ -260,9 +271,24 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     lexicon = _cover([list(r["terms"]) for r in
                       texts.filter("toxic = 1").mapInPandas(held, "terms array<string>").collect()], least)
+    # A stem matches as it is written only; the words it stands for also match with an edit.
+    stems = tuple(t[:-1] for t in lexicon if t.endswith(STEM))
+    lexicon += sorted(w for w in pure - set(lexicon)
+                      if not w.endswith(STEM) and len(w) >= settings.edit_length and w.startswith(stems))
+
+    def edited(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = LexiconAutomaton(lexicon, settings.edit_length)
+        for batch in batches:
+            words = [{w.strip(STRIP) for w in set((t or "").lower().split())} for t in batch["text"]]
+            yield pd.DataFrame({"words": [[w for w in ws if automaton.kind(w) == 1] for ws in words], "toxic": batch["toxic"]})
+
+    near = (texts.mapInPandas(edited, "words array<string>, toxic int").select(F.explode("words").alias("word"), "toxic")
+            .groupBy("word").agg((F.sum("toxic") / sizes[1]).alias("t"), (F.sum(1 - F.col("toxic")) / sizes[0]).alias("o"))
+            .filter(F.col("t") < settings.purity * (F.col("t") + F.col("o"))))
+    ordinary = tuple(sorted(r["word"] for r in near.collect()))
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        matcher = TextMatcher(lexicon, settings)
+        matcher = TextMatcher(lexicon, settings, ordinary)
         for batch in batches:
             yield pd.DataFrame({"counts": [list(matcher.counts(t)) for t in batch["text"]], "toxic": batch["toxic"]})
 
@@ -271,9 +297,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     weight = np.where(y == 1, totals[1] / max(y.sum(), 1), totals[0] / max((1 - y).sum(), 1))
     weight *= len(y) / weight.sum()
     weights = _logistic(_features(np.array(rows["counts"].tolist())), y, weight)
-    return ToxicityModel(tuple(lexicon), tuple(map(float, weights)), settings)
+    return ToxicityModel(tuple(lexicon), tuple(map(float, weights)), settings, ordinary)
 
 
 def describe(model: ToxicityModel) -> str:
-    """The lexicon and weights as JSON, for people to review."""
-    return json.dumps({"terms": model.terms, "weights": model.weights}, ensure_ascii=False)
+    """The lexicon, weights and ordinary words as JSON, for people to review."""
+    return json.dumps({"terms": model.terms, "weights": model.weights, "ordinary": model.ordinary}, ensure_ascii=False)

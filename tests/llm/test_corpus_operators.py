@@ -110,6 +110,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert toxicity.fit_toxicity(table.limit(0), table.limit(0)).terms == ()
 
 
+def test_misspelled_insults_are_found_in_held_out_texts(spark):
+    draw = random.Random(9)  # the insults and their misspellings are made up for the test
+    insults = {"blorp": "blrp", "zudding": "zuddung", "krimb": "krrimb"}
+    rows = []
+    for i in range(600):
+        words = [f"u{draw.randrange(200)}" for _ in range(40)]
+        if i % 4 == 0:
+            insult = draw.choice(list(insults))
+            words[draw.randrange(40)] = insult if i < 400 else insults[insult]
+        elif i % 4 == 1:
+            words[draw.randrange(40)] = "lorp"  # an ordinary word, one edit from an insult
+        rows.append((i, " ".join(words), int(i % 4 == 0)))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.fit_toxicity(table.select("doc_id", "text"), table.filter("doc_id < 400").select("doc_id", "toxic"))
+    scored = table.filter("doc_id >= 400").withColumn("hit", model.score("text") >= 0.7)
+    assert scored.filter((F.col("toxic") == 1) != F.col("hit")).count() == 0
+
+
 def test_toxicity_terms_of_a_batch_with_one_class(spark):
     texts = spark.createDataFrame([("Blorp, blorp kim", 1)], "text string, toxic int")
     found = texts.mapInPandas(toxicity._candidate_terms, "term string, toxic int, texts long").collect()
