@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from callmart.llm import (decontamination, language_model, line_quality, mixing, near_duplicates, repeats, token_files,
                           toxicity)
-from callmart.llm.similar_lines import repeated_lines
+from callmart.llm.similar_lines import line_links
 from callmart.session import work_folder
 
 TOXIC_SCORE = 0.7
@@ -91,5 +91,5 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 
 
 def similar_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines to remove because an earlier line has nearly the same words."""
-    return repeated_lines(spark, _table(spark, root, "documents"))
+    """Every line with the first of the same words, and all pairs of lines with nearly the same words."""
+    return line_links(spark, _table(spark, root, "documents"))

@@ -38,12 +38,14 @@ def _rarity(docs: DataFrame) -> Column:
     return F.array(*[F.lit(ranks[c]) for c in range(CLASSES)])
 
 
-def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """(doc_id, line, first_doc_id, first_line, similarity): lines to remove, each with an earlier line like it.
+def line_links(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, line, first_doc_id, first_line, similarity): every line, and every pair of similar wordings.
 
     line numbers the \\n-separated lines of docs(doc_id, text) from 0. Earlier
-    means a smaller doc_id, or further up in the same text. Of several earlier
-    lines the most similar counts, and the first of these. Words are compared as
+    means a smaller doc_id, or further up in the same text. Each line has one row
+    of similarity 1 with the first line of the same words, which may be itself.
+    Such first lines also have a row for each earlier first line that is similar,
+    so no pair is lost and copies don't multiply the rows. Words are compared as
     sets, in lower case; lines without words, NULL texts and rows without doc_id
     take no part. Rows that repeat a doc_id and its text count once.
     """
@@ -83,12 +85,20 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     close = (pairs.join(full.select(F.col("id").alias("x"), F.col("at").alias("a1"), F.col("words").alias("w1")), "x")
              .join(full.select(F.col("id").alias("y"), F.col("at").alias("a2"), F.col("words").alias("w2")), "y")
              .withColumn("similarity", same / (F.size("w1") + F.size("w2") - same)).filter(F.col("similarity") >= similarity)
-             .select(F.when(F.col("a1") < F.col("a2"), F.col("y")).otherwise(F.col("x")).alias("id"),
-                     F.least("a1", "a2").alias("first"), "similarity"))
-    # A later line is removed for the same words further up, or else for its set's nearest earlier line.
-    nearest = close.groupBy("id").agg(F.min(F.struct((-F.col("similarity")).alias("far"), "first")).alias("near"))
-    repeats = lines.select("id", "at").distinct().join(sets.select("id", F.col("at").alias("own")), "id")
-    copies = repeats.filter("at != own").select("at", F.col("own").alias("first"), F.lit(1.0).alias("similarity"))
-    similar = sets.join(nearest, "id").select("at", "near.first", (-F.col("near.far")).alias("similarity"))
-    return copies.union(similar).select(
+             .select(F.greatest("a1", "a2").alias("at"), F.least("a1", "a2").alias("first"), "similarity"))
+    same_words = (lines.select("id", "at").distinct().join(sets.select("id", F.col("at").alias("first")), "id")
+                  .select("at", "first", F.lit(1.0).alias("similarity")))
+    return same_words.union(close).select(
         "at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "similarity")
+
+
+def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """(doc_id, line, first_doc_id, first_line, similarity): lines to remove, each with an earlier line like it.
+
+    Derived from `line_links`. Of several earlier lines the most similar counts,
+    and the first of these.
+    """
+    links = line_links(spark, docs, similarity).filter("doc_id != first_doc_id or line != first_line")
+    nearest = F.min(F.struct((-F.col("similarity")).alias("far"), "first_doc_id", "first_line")).alias("near")
+    return (links.groupBy("doc_id", "line").agg(nearest)
+            .select("doc_id", "line", "near.first_doc_id", "near.first_line", (-F.col("near.far")).alias("similarity")))

@@ -2,7 +2,7 @@
 
 import random
 
-from callmart.llm.similar_lines import repeated_lines
+from callmart.llm.similar_lines import line_links, repeated_lines
 
 
 def test_matches_all_pairs(spark):
@@ -24,5 +24,14 @@ def test_matches_all_pairs(spark):
     assert found == want and len(want) > 50
 
 
+def test_all_links_between_wordings_are_kept(spark):
+    words = [f"w{i}" for i in range(20)]
+    texts = [" ".join(words), " ".join(words[1:]), " ".join(words[:-1]), " ".join(words), "alone"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.first_doc_id, round(r.similarity, 3)) for r in line_links(spark, docs).collect()}
+    same = {(0, 0, 1), (1, 1, 1), (2, 2, 1), (3, 0, 1), (4, 4, 1)}
+    assert found == same | {(1, 0, 0.95), (2, 0, 0.95), (2, 1, 0.9)}
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
