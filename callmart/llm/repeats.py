@@ -152,6 +152,20 @@ def _encoded(texts: pd.Series) -> list[bytes]:
     return [(t or "").encode("utf-8", "replace") for t in texts]
 
 
+def _later_copies(doc: np.ndarray, first: np.ndarray, *keys: np.ndarray) -> np.ndarray:
+    """Whether an entry has the keys of an entry before it that stands at another place.
+
+    Entries at the place of the first one are that one again, from a row that is there twice.
+    """
+    order = np.lexsort((first, doc, *keys))
+    new = np.ones(len(order), bool)
+    new[1:] = np.any([k[order][1:] != k[order][:-1] for k in keys], axis=0)
+    head = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
+    copies = np.zeros(len(order), bool)
+    copies[order] = (doc[order] != doc[head]) | (first[order] != first[head])
+    return copies
+
+
 def _find_runs(settings: RepeatSettings):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,11 +177,7 @@ def _find_runs(settings: RepeatSettings):
                 parts.append((ids[part][text], *rest))
             doc, first, count, key, whole = map(np.concatenate, zip(*parts))
             # Copies within the batch are settled here, and leave the crowded group.
-            order = np.argsort(key ^ whole * np.uint64(BASE), kind="stable")
-            same = (key[order][1:] == key[order][:-1]) & (whole[order][1:] == whole[order][:-1])
-            same &= (doc[order][1:] != doc[order][:-1]) | (first[order][1:] != first[order][:-1])
-            known = np.zeros(len(doc), bool)
-            known[order[1:][same]] = True
+            known = _later_copies(doc, first, key, whole)
             key = np.where(known, _mixed(key + (doc * 64 + first).astype(np.uint64)), key)
             yield pd.DataFrame({"key": key.view(np.int64), "whole": whole.view(np.int64), "doc_id": doc,
                                 "first": first, "count": count.astype(np.int32), "known": known})
@@ -234,7 +244,7 @@ def _settle(settings: RepeatSettings):
     """The repeated windows among a group of suffixes, as runs."""
 
     def run(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "first"])
+        group = group.drop_duplicates(["doc_id", "first"]).sort_values(["doc_id", "first"])  # a row may be there twice
         counts = group["count"].to_numpy(np.int64)
         suffix, node = deep_nodes(_suffix_columns(list(group["piece"]), counts, settings))
         order = np.lexsort((suffix, node))  # suffixes are numbered by document and place

@@ -49,6 +49,18 @@ def test_matches_plain_search(spark, unit, window, gram):
         assert sum(b - a for a, b in r.spans) == r.n_removed
 
 
+@pytest.mark.parametrize("near", [False, True])
+def test_first_occurrence_stays_when_a_row_is_there_twice(spark, near):
+    words = [f"w{i}" for i in range(90)]  # a made-up text that repeats a passage of its own
+    passage = [f"p{i}" for i in range(45)]
+    text = " ".join(words[:10] + passage + words[10:60] + passage + words[60:])
+    rows = [(7, text), (7, text)] + [(9, " ".join(["x", *passage[:12], "y"]))] * near
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    want = plain(rows, "word", 20)
+    for r in remove_repeats(spark, docs, RepeatSettings("word", 20, 8)).collect():
+        assert (r.n_symbols, r.n_removed, bytes(r.kept)) == want[r.doc_id]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept string")
     assert remove_repeats(spark, docs, RepeatSettings("word", 20, 8)).count() == 0
