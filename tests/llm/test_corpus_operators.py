@@ -3,6 +3,7 @@
 import os
 import random
 import zlib
+from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,13 +54,24 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert decontamination.find_leaks(spark, docs.limit(0), bench).count() == 0
 
 
-def test_schedule_stays_within_a_block_of_the_weights():
-    shares = mixing.whole_shares({"a": 5.0, "b": 3.3, None: 0.4, "c": 0.01}, 97)
-    slots, done = mixing.pfair_slots(shares), dict.fromkeys(shares, 0)
-    assert sum(shares.values()) == len(slots) == 97
-    for slot, (source, _) in enumerate(slots, 1):
+@pytest.mark.parametrize("weights", [{"a": 5.0, "b": 3.3, None: 0.4, "c": 0.01}, {"a": 0.9} | {f"s{i}": 0.1 / 19 for i in range(19)}])
+def test_schedule_stays_within_a_block_of_the_weights(weights):
+    exact, done = {s: Fraction(w) for s, w in weights.items()}, dict.fromkeys(weights, 0)
+    total = sum(exact.values())
+    slots = mixing.pfair_slots(weights, dict.fromkeys(weights, 5000))
+    for slot, (source, block, at) in enumerate(slots):
+        assert (block, at) == (done[source], slot)
         done[source] += 1
-        assert all(abs(done[s] - slot * n / 97) < 1 for s, n in shares.items())
+        assert all(abs(done[s] - (slot + 1) * w / total) < 1 for s, w in exact.items())
+        if done[source] == 5000:
+            break
+
+
+def test_blocks_keep_their_windows_after_a_source_runs_out():
+    weights, blocks = {"a": 0.7, "b": 0.2, "c": 0.1}, {"a": 3, "b": 50, "c": 40}
+    found = list(mixing.pfair_slots(weights, blocks))
+    assert len({slot for _, _, slot in found}) == len(found) == 93
+    assert all(j / weights[s] - 1.001 < slot < (j + 1) / weights[s] + 0.001 for s, j, slot in found)
 
 
 def test_mix_keeps_every_row(spark):
