@@ -16,10 +16,9 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class LineSettings:
-    """A line is boilerplate if it stands in more than `share` of its host's documents and in `documents` at least.
+    """A line is boilerplate if it stands in `documents` of its host's documents or more, however large the host.
     A document is depleted if boilerplate holds more than `depleted` of its words."""
 
-    share: float = 0.01
     documents: int = 10
     depleted: float = 0.5
 
@@ -68,11 +67,9 @@ def boilerplate_words(spark: SparkSession, docs: DataFrame, settings: LineSettin
                      lambda x: x != "")
     parts = docs.select("doc_id", "host", F.transform(split, lambda x: F.struct(
         F.xxhash64(x).alias("line"), F.size(F.split(x, " +")).alias("words"))).alias("lines"))
-    hosts = docs.groupBy("host").agg(F.count("*").alias("size"))
     common = (parts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-              .groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= settings.documents).alias("c")
-              .join(hosts.alias("h"), F.col("c.host").eqNullSafe(F.col("h.host")))
-              .filter(F.col("n") > settings.share * F.col("size")).select("c.host", "line"))
+              .groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= settings.documents)
+              .select("host", "line"))
     # Written first, so that Spark knows its size and sends it to all tasks only if it is small.
     folder = work_folder(spark, "lines")
     common.write.parquet(f"{folder}/common")

@@ -40,5 +40,13 @@ def test_documents_of_host_boilerplate_are_rejected(spark):
     assert all(kept[i] for i in range(20)) and kept[200] and not any(kept[100 + i] for i in range(12))
 
 
+def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    shared = " ".join(f"s{k}" for k in range(80))
+    rows = [(i, "a", own(i) + ("\n" + shared if i < 12 else "")) for i in range(1500)]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    assert {r.doc_id for r in line_quality(spark, docs).collect() if not r.kept} == set(range(12))
+
+
 def test_empty_table(spark):
     assert line_quality(spark, spark.createDataFrame([], "doc_id long, host string, text string")).count() == 0
