@@ -74,10 +74,10 @@ def repeated_bytes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
-    """Repetition measures and the verdict on every document, with its source as host."""
+    """Repetition measures, the verdict and the text without boilerplate of every document, with its source as host."""
     docs = _table(spark, root, "documents").select("doc_id", F.col("source").alias("host"), "text")
     columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
-               "n_boilerplate")
+               "n_boilerplate", "clean_text")
     return line_quality.line_quality(spark, docs).select(*columns)
 
 

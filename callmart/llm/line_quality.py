@@ -1,4 +1,4 @@
-"""Document quality by repetition inside a text and by lines that a host repeats across documents."""
+"""Document quality by repetition inside a text, and removal of lines that a host repeats across documents."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ SYMBOLS = "#*$%&|<>"
 
 @dataclass(frozen=True)
 class LineSettings:
-    """A line is boilerplate if it stands in `documents` of its host's documents or more, however large the host.
-    A document is depleted if boilerplate holds more than `depleted` of its words."""
+    """A line is boilerplate if it stands in `documents` different texts of its host or more, however large the host.
+    A document is depleted if it loses more than `depleted` of its words with its boilerplate."""
 
     documents: int = 10
     depleted: float = 0.5
@@ -57,41 +57,47 @@ def text_measures(docs: DataFrame) -> DataFrame:
             .drop("_words", "_lines", "_windows"))
 
 
-def boilerplate_words(spark: SparkSession, docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """(doc_id, n_boilerplate): words of docs(doc_id, host, text) in lines that the host repeats across documents.
+def _line_key(line: Column) -> Column:
+    """Hash of a line in lower case, without white space at its ends; NULL for an empty line."""
+    bare = F.trim(F.translate(F.lower(line), "\t\x0b\f\r", "    "))
+    return F.when(bare != "", F.xxhash64(bare))
 
-    Lines are compared in lower case, without white space at their ends.
-    Documents without such lines have no row. NULL is a host of its own.
+
+def boilerplate_lines(spark: SparkSession, docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
+    """(doc_id, host, boilerplate): keys of the lines of docs(doc_id, host, text) that the host repeats across documents.
+
+    Copies of a text count once, or else all of them would be lost. Documents
+    without such lines have no row. NULL is a host of its own.
     """
-    split = F.filter(F.transform(F.split(F.lower("text"), "\n", -1), lambda x: F.trim(F.translate(x, "\t\x0b\f\r", "    "))),
-                     lambda x: x != "")
-    parts = docs.select("doc_id", "host", F.transform(split, lambda x: F.struct(
-        F.xxhash64(x).alias("line"), F.size(F.split(x, " +")).alias("words"))).alias("lines"))
-    common = (parts.select("host", F.explode(F.array_distinct("lines.line")).alias("line"))
-              .groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") >= settings.documents)
-              .select("host", "line"))
+    keys = F.array_distinct(F.transform(F.split("text", "\n", -1), _line_key))
+    lines = docs.select("doc_id", "host", F.xxhash64("text").alias("copy"), F.explode(keys).alias("line")).filter("line is not null")
+    common = lines.groupBy("host", "line").agg(F.count_distinct("copy").alias("n")).filter(F.col("n") >= settings.documents)
     # Written first, so that Spark knows its size and sends it to all tasks only if it is small.
     folder = work_folder(spark, "lines")
-    common.write.parquet(f"{folder}/common")
+    common.select("host", "line").write.parquet(f"{folder}/common")
     common = spark.read.schema("host string, line long").parquet(f"{folder}/common").alias("c")
-    return (parts.select("doc_id", "host", F.explode("lines").alias("l")).alias("p")
-            .join(common, (F.col("p.l.line") == F.col("c.line")) & F.col("p.host").eqNullSafe(F.col("c.host")))
-            .groupBy("doc_id").agg(F.sum("l.words").alias("n_boilerplate")))
+    return (lines.alias("p").join(common, (F.col("p.line") == F.col("c.line")) & F.col("p.host").eqNullSafe(F.col("c.host")))
+            .groupBy("p.doc_id", "p.host").agg(F.collect_set("p.line").alias("boilerplate")))
 
 
 def line_quality(spark: SparkSession, docs: DataFrame, settings: LineSettings = LineSettings()) -> DataFrame:
-    """Measures and verdict for each row of docs(doc_id, host, text).
+    """Measures, verdict and clean_text, the text without boilerplate lines, for each row of docs(doc_id, host, text).
 
     base_failed marks texts of fewer than 50 words or with more than half of
     their words in repeated windows; kept is false for these and for depleted
-    documents. NULL texts count as empty. Rows that repeat a doc_id share their
-    boilerplate count.
+    documents. n_boilerplate counts the words that clean_text lacks. NULL texts
+    count as empty.
     """
     rows = docs.select("doc_id", F.col("host").cast("string").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
-    removed = boilerplate_words(spark, rows, settings).withColumnRenamed("doc_id", "_id")
+    found = boilerplate_lines(spark, rows, settings).select(F.col("doc_id").alias("_id"), F.col("host").alias("_host"), "boilerplate")
+    left = F.filter(F.split("text", "\n", -1),
+                    lambda x: ~F.coalesce(F.array_contains("boilerplate", _line_key(x)), F.lit(False)))
+    clean = F.when(F.col("boilerplate").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
+    cleaned = (rows.join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("host").eqNullSafe(F.col("_host")), "left")
+               .withColumn("clean_text", clean))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    measured = text_measures(rows).drop("text", "host").withColumn("base_failed", failed)
-    boiler = F.coalesce("n_boilerplate", F.lit(0)).cast("long")
-    return (measured.join(removed, F.col("doc_id") == F.col("_id"), "left").drop("_id")
-            .withColumn("n_boilerplate", boiler)
-            .withColumn("kept", ~F.col("base_failed") & (F.col("n_boilerplate") <= settings.depleted * F.col("n_words"))))
+    n_left = F.when(F.col("boilerplate").isNull(), F.col("n_words")).otherwise(F.size(_words(F.col("clean_text"))))
+    return (text_measures(cleaned).withColumn("base_failed", failed)
+            .withColumn("n_boilerplate", (F.col("n_words") - n_left).cast("long"))
+            .withColumn("kept", ~F.col("base_failed") & (F.col("n_boilerplate") <= settings.depleted * F.col("n_words")))
+            .drop("text", "host", "_id", "_host", "boilerplate"))

@@ -40,6 +40,14 @@ def test_documents_of_host_boilerplate_are_rejected(spark):
     assert all(kept[i] for i in range(20)) and kept[200] and not any(kept[100 + i] for i in range(12))
 
 
+def test_boilerplate_lines_are_cut_out(spark):
+    own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
+    rows = [(i, "a", f"Menu  Home\n{own(i)}\n\n menu  home\t\nlast {i}") for i in range(10)] + [(10, "b", "Menu  Home\n" + own(10))]
+    docs = spark.createDataFrame(rows, "doc_id long, host string, text string")
+    found = {r.doc_id: (r.clean_text, r.n_boilerplate, r.kept) for r in line_quality(spark, docs).collect()}
+    assert found == {i: (f"{own(i)}\n\nlast {i}", 4, True) for i in range(10)} | {10: (rows[10][2], 0, True)}
+
+
 def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     own = lambda i: " ".join(f"w{i}x{k}" for k in range(60))
     shared = " ".join(f"s{k}" for k in range(80))
@@ -48,5 +56,11 @@ def test_boilerplate_does_not_depend_on_the_size_of_the_host(spark):
     assert {r.doc_id for r in line_quality(spark, docs).collect() if not r.kept} == set(range(12))
 
 
+def test_copies_of_a_text_are_not_boilerplate(spark):
+    text = "\n".join(" ".join(f"w{i}x{k}" for k in range(20)) for i in range(4))
+    docs = spark.createDataFrame([(i, "a", text) for i in range(15)], "doc_id long, host string, text string")
+    assert all(r.kept and r.clean_text == text for r in line_quality(spark, docs).collect())
+
+
 def test_empty_table(spark):
     assert line_quality(spark, spark.createDataFrame([], "doc_id long, host string, text string")).count() == 0
