@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callmart.llm import (decontamination, language_model, line_quality, mixing, near_duplicates, repeats, token_files,
                           toxicity)
+from callmart.llm.periodic_runs import periodic_runs
 from callmart.llm.similar_lines import line_links
 from callmart.session import work_folder
 
@@ -93,3 +94,14 @@ def text_likelihood(spark: SparkSession, root: str) -> DataFrame:
 def similar_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every line with the first of the same words, and all pairs of lines with nearly the same words."""
     return line_links(spark, _table(spark, root, "documents"))
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Number of periodic runs of each text, the longest of them, and checksums of all runs and of the text without them."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
+    listed = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return (periodic_runs(docs).withColumn("longest", longest)
+            .select("doc_id", F.size("runs").cast("long").alias("n_runs"), "longest.*",
+                    F.expr("1000 * longest.length div longest.period").alias("exponent_milli"),
+                    F.sha2(F.when(F.size("runs") > 0, F.concat(listed, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+                    F.sha2("kept", 256).alias("collapsed_sha256")))
