@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callmart.llm import (decontamination, language_model, line_quality, mixing, near_duplicates, repeats, token_files,
-                          toxicity)
+from callmart.llm import (decontamination, language_model, lexical_search, line_quality, mixing, near_duplicates, repeats,
+                          set_sketches, token_files, toxicity)
 from callmart.llm.periodic_runs import periodic_runs
 from callmart.llm.similar_lines import line_links
 from callmart.session import work_folder
@@ -96,6 +96,17 @@ def similar_lines(spark: SparkSession, root: str) -> DataFrame:
     return line_links(spark, _table(spark, root, "documents"))
 
 
+def near_copy_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Group of near copies of every document, by shared runs of four words, and whether it is the one to keep."""
+    groups = set_sketches.near_copy_groups(spark, _table(spark, root, "documents"))
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical_search.search(spark, _table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def run_report(docs: DataFrame) -> DataFrame:
     """Number of periodic runs of each text, the longest of them, and checksums of all runs and of the text without them."""
     longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"], r.alias("run"))))["run"]
