@@ -10,12 +10,13 @@ union is the larger of both registers, so long texts are sketched in parts.
    bucket. With 28 bands of 4, a pair of similarity 0.8 is missed once in 2.5
    million cases.
 3. A bucket can hold thousands of near copies, and pairing them all would be
-   quadratic. Groups only need enough links to hold together: in a few rounds each
-   class is compared with one centre of its buckets. After that only classes of
-   one bucket that are still in different groups are paired, all of them.
-4. A pair's registers estimate its similarity, jointly with the known set sizes by
-   maximum likelihood. Pairs for which the wanted similarity is out of the
-   question are dropped; the others are verified on the full sets.
+   quadratic. Groups only need enough links to hold together: in two rounds each
+   class is compared with a few centres of its buckets. After that each bucket is
+   worked on as a whole, in blocks: its classes that are still in different groups
+   are all compared, and only the links that join groups leave the task.
+4. A centre's registers and those of a class estimate their similarity, jointly with
+   the known set sizes by maximum likelihood. Pairs for which the wanted similarity
+   is out of the question are dropped. Every link is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ from callmart.session import work_folder
 BASE, RATE, LAST = 1.001, 20, 2**16 - 1  # spacing of the registers, rate of the hash values, highest register
 BAND_ROWS, BANDS = 4, 28
 DOUBT = 15  # a similarity is out of the question if it is e^15 times less likely than another
-ROUNDS = 2
+ROUNDS, CENTRES = 2, 8
 CHUNK = 1 << 18  # bytes of text sketched at a time
+BLOCK_SHINGLES = 2_000_000  # shingles of a bucket that one task compares
 FACTORS = np.random.default_rng(11).integers(0, 2**63, (2, BANDS * BAND_ROWS), np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -184,6 +186,52 @@ def _verified(percent: int):
     return run
 
 
+def _forest(keys: np.ndarray, group: np.ndarray, sketches: np.ndarray, sets: list[np.ndarray], percent: int,
+            second: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that join all classes of a bucket that are similar and not in one group yet; no more than it takes.
+
+    second marks the classes of another block; if there are any, only pairs across are looked at.
+    """
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    number, group = np.unique(np.concatenate(sets), return_inverse=True)[1], group.copy()
+    bands = sketches.view(np.uint64)
+    shared_band = int(np.argmax((bands == bands[0]).all(axis=0)))
+    across = second.any() and not second.all()
+    held = np.zeros(number.max() + 1, bool)
+    for i in range(len(keys)):
+        ask = group != group[i]
+        ask[:i] = False
+        ask &= (100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i]))
+        if across:
+            ask &= second != second[i]
+        if not ask.any():
+            continue
+        ask &= ~(bands[:, :shared_band] == bands[i, :shared_band]).any(axis=1)  # these meet in an earlier bucket
+        held[number[starts[i]:starts[i] + sizes[i]]] = True
+        for j in np.flatnonzero(ask):
+            if group[j] != group[i]:
+                shared = np.count_nonzero(held[number[starts[j]:starts[j] + sizes[j]]])
+                if 100 * shared >= percent * (sizes[i] + sizes[j] - shared):
+                    yield keys[i], keys[j]
+                    group[group == group[j]] = group[i]
+        held[number[starts[i]:starts[i] + sizes[i]]] = False
+
+
+def _compared(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by([("work", "ascending"), ("key", "ascending")])
+        work, keys, group, second = (table.column(c).to_numpy() for c in ("work", "key", "group", "second"))
+        sketches = np.frombuffer(b"".join(table.column("sketch").to_pylist()), np.uint16).reshape(len(keys), -1)
+        sets = [np.frombuffer(s, np.uint64) for s in table.column("shingles").to_pylist()]
+        edges = np.flatnonzero(np.concatenate([[True], work[1:] != work[:-1], [True]]))
+        found = [link for a, b in zip(edges, edges[1:])
+                 for link in _forest(keys[a:b], group[a:b], sketches[a:b], sets[a:b], percent, second[a:b])]
+        return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
+
+    return run
+
+
 def _pairs_with(pairs: DataFrame, table: DataFrame, **columns: str) -> DataFrame:
     """Add columns of table(key, ...) for both ends of pairs(a, b), under their new names with the end's letter."""
     for end in ("b", "a"):
@@ -209,6 +257,25 @@ class _Links:
             .write.parquet(path)
         self.paths.append(path)
 
+    def add_rest(self, entries: DataFrame) -> None:
+        """Compare all classes of entries(bucket, key, group) that share a bucket but no group."""
+        sized = entries.join(self.classes.select("key", "n_shingles"), "key")
+        path = f"{self.folder}/rest"
+        sized.write.parquet(f"{path}-entries")
+        sized = self.spark.read.schema("key long, bucket long, group long, n_shingles long").parquet(f"{path}-entries")
+        # A bucket too large for one task is cut into blocks, and each pair of blocks is a task's work.
+        blocks = (sized.groupBy("bucket").agg(F.sum("n_shingles").alias("size"))
+                  .withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")))
+        parts = 1 + (blocks.agg(F.sum(F.col("size") * F.col("blocks"))).first()[0] or 0) // BLOCK_SHINGLES
+        work = sized.join(blocks, "bucket").withColumn("own", F.pmod(F.xxhash64("key"), "blocks").cast("int"))
+        work = work.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        work = work.select("key", "group", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("work"),
+                           (F.col("own") > F.col("other")).alias("second"))
+        sets = self.classes.select("key", "sketch").join(self.sets, "key")
+        (work.join(sets, "key").groupBy(F.pmod("work", F.lit(parts)).alias("part"))
+         .applyInArrow(_compared(self.settings.percent), "a long, b long").write.parquet(path))
+        self.paths.append(path)
+
     def groups(self) -> DataFrame:
         """(node, component) of all linked classes."""
         links = self.spark.read.schema("a long, b long").parquet(*self.paths)
@@ -226,6 +293,18 @@ def _in_groups(entries: DataFrame, groups: DataFrame | None) -> DataFrame:
     return entries.join(several.select("bucket"), "bucket", "left_semi")
 
 
+def _asked_centres(entries: DataFrame, number: int) -> DataFrame:
+    """Pairs (a, b) of each class with up to CENTRES classes of other groups, the centres of buckets it is in."""
+    names = [f"c{k}" for k in range(CENTRES)]
+    # A centre is the smallest by a hash that changes with each round.
+    centres = entries.groupBy("bucket").agg(*[
+        F.min(F.struct(F.xxhash64("key", F.lit(number * CENTRES + k)), "key", "group")).alias(c) for k, c in enumerate(names)])
+    asked = (entries.join(centres, "bucket").groupBy("key")
+             .agg(*[F.min(F.when(F.col("group") != F.col(f"{c}.group"), F.col(c))).alias(c) for c in names]))
+    both = asked.select("key", F.explode(F.array(*[F.col(f"{c}.key") for c in names])).alias("centre")).filter("centre is not null")
+    return both.select(F.least("key", "centre").alias("a"), F.greatest("key", "centre").alias("b")).distinct()
+
+
 def _band_keys(sketch: Column) -> Column:
     size = 2 * BAND_ROWS
     return F.explode(F.array(*[F.xxhash64(F.lit(k), F.substring(sketch, k * size + 1, size)) for k in range(BANDS)]))
@@ -261,15 +340,9 @@ def near_copy_groups(spark: SparkSession, docs: DataFrame, settings: NearCopySet
 
     links, groups = _Links(spark, classes, sets, settings, folder), None
     for number in range(ROUNDS):
-        open_entries = _in_groups(entries, groups)
-        order = F.xxhash64("key", F.lit(number))  # another centre in each round
-        centres = open_entries.groupBy("bucket").agg(F.min(F.struct(order, "key", "group")).alias("centre"))
-        links.add(open_entries.join(centres, "bucket").filter("group != centre.group")
-                  .groupBy("key").agg(F.min("centre").alias("centre")).select(F.col("key").alias("b"), F.col("centre.key").alias("a")))
+        links.add(_asked_centres(_in_groups(entries, groups), number))
         groups = links.groups()
-    rest = _in_groups(entries, groups)
-    links.add(rest.alias("l").join(rest.alias("r"), "bucket").filter("l.key < r.key and l.group != r.group")
-              .select(F.col("l.key").alias("a"), F.col("r.key").alias("b")).distinct())
+    links.add_rest(_in_groups(entries, groups))
 
     named = (classes.join(links.groups(), F.col("key") == F.col("node"), "left")
              .select("key", "id", F.coalesce("component", "key").alias("group")))

@@ -38,9 +38,10 @@ def made_up_texts():
     return texts
 
 
-@pytest.mark.parametrize("rounds", [0, 2])
-def test_groups_match_all_pairs(spark, monkeypatch, rounds):
+@pytest.mark.parametrize("rounds, block", [(0, 2_000_000), (0, 400), (2, 2_000_000)])
+def test_groups_match_all_pairs(spark, monkeypatch, rounds, block):
     monkeypatch.setattr(set_sketches, "ROUNDS", rounds)
+    monkeypatch.setattr(set_sketches, "BLOCK_SHINGLES", block)
     texts = made_up_texts()
     sets = [plain_set(t) for t in texts]
     want = plain_groups(sets)
