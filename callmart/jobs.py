@@ -7,7 +7,6 @@ session's `spark.checkpoint.dir` and return the written result read back.
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -472,23 +471,29 @@ def stage_lookback_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return fact_io.stage_snapshot(spark, slice_df, work_folder(spark, "stage_lookback_snapshot") + "/staging")
 
 
+def stored_mart(spark: SparkSession, root: str, job: str) -> str:
+    """Load the mart history into a day-partitioned mart of its own and return its path."""
+    path = work_folder(spark, job) + "/mart"
+    fact_io.write_mart(_t(spark, root, "mart_history"), path)
+    return path
+
+
 def clear_mart_window(spark: SparkSession, root: str) -> DataFrame:
-    """The stored mart rewritten without the refresh window, read back."""
+    """The stored mart after the refresh window was deleted from it."""
     cutoff = refresh_plan.cutoff_for(STAGE_AS_OF, 2)
-    kept = fact_io.clear_window(_t(spark, root, "mart_history"), cutoff.strftime("%Y-%m-%d %H:%M:%S"))
-    out = work_folder(spark, "clear_mart_window") + "/mart"
-    fact_io.write_mart(kept, out)
-    return fact_io.read_mart(spark, out)
+    path = stored_mart(spark, root, "clear_mart_window")
+    fact_io.clear_window(spark, path, cutoff.strftime("%Y-%m-%d %H:%M:%S"))
+    return fact_io.read_mart(spark, path)
 
 
 REFRESH_AS_OF = dt.datetime(2024, 1, 20, 12, 0, 0)
 
 
-def refresh_paths(spark: SparkSession, root: str, job: str) -> refresh_plan.RefreshPaths:
-    out = work_folder(spark, job)
-    return refresh_plan.RefreshPaths(mart_in=f"{root.rstrip('/')}/mart_history.parquet",
-                                     mart_out=out + "/mart", staging=out + "/staging",
-                                     registry_out=out + "/registry", audit_out=out + "/audit")
+def refresh_paths(spark: SparkSession, mart: str) -> refresh_plan.RefreshPaths:
+    """Paths for a refresh of the mart at this path."""
+    out = work_folder(spark, "refresh")
+    return refresh_plan.RefreshPaths(mart=mart, staging=out + "/staging", registry_out=out + "/registry",
+                                     audit_out=out + "/audit")
 
 
 def run_refresh(spark: SparkSession, root: str, paths: refresh_plan.RefreshPaths, **kw):
@@ -500,27 +505,23 @@ def run_refresh(spark: SparkSession, root: str, paths: refresh_plan.RefreshPaths
 
 def refresh_mart(spark: SparkSession, root: str) -> DataFrame:
     """The mart after one incremental refresh of the stored mart."""
-    paths = refresh_paths(spark, root, "refresh_mart")
-    result = run_refresh(spark, root, paths)
+    result = run_refresh(spark, root, refresh_paths(spark, stored_mart(spark, root, "refresh_mart")))
     return fact_io.read_mart(spark, result.mart_path)
 
 
 def refresh_mart_first_run(spark: SparkSession, root: str) -> DataFrame:
     """The mart after the first refresh of a new deployment: no mart yet, and a job the registry lacks."""
-    paths = refresh_paths(spark, root, "refresh_mart_first_run")
-    paths = dataclasses.replace(paths, mart_in=paths.staging + "/no_mart")
+    paths = refresh_paths(spark, work_folder(spark, "refresh_mart_first_run") + "/mart")
     result = run_refresh(spark, root, paths, script_name="calc_mart_new_deployment")
     return fact_io.read_mart(spark, result.mart_path)
 
 
 def rebuild_late_mart_days(spark: SparkSession, root: str) -> DataFrame:
     """The stored mart with the days rebuilt that calls reached after the refresh had passed them."""
-    mart = refresh_plan.rebuild_late_days(
-        _calls(spark, root), _t(spark, root, "service_dict"), _t(spark, root, "kpi_targets"),
-        _t(spark, root, "tables_info"), _t(spark, root, "mart_history"))
-    out = work_folder(spark, "rebuild_late_mart_days") + "/mart"
-    fact_io.write_mart(mart, out)
-    return fact_io.read_mart(spark, out)
+    path = stored_mart(spark, root, "rebuild_late_mart_days")
+    refresh_plan.rebuild_late_days(_calls(spark, root), _t(spark, root, "service_dict"), _t(spark, root, "kpi_targets"),
+                                   _t(spark, root, "tables_info"), path)
+    return fact_io.read_mart(spark, path)
 
 
 # Demo user summary ---------------------------------------------------------------

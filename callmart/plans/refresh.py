@@ -11,14 +11,15 @@ One run:
    (so the local hours 00-02 of the cutoff day are rebuilt too) and replaces
    the staging table with them;
 5. computes the mart rows of the window from the staged slice;
-6. writes the new mart: the old mart's rows before the cutoff, plus the new
-   window. The old mart is only read, and the new one goes to a fresh
-   location, so a run that stops part-way leaves the old mart intact and a
-   rerun with the same as_of gives the same result;
+6. replaces the mart's days from the cutoff on by the new rows, in place. Files
+   of earlier days aren't touched, so the cost doesn't grow with the mart's age.
+   A run that stops part-way has replaced some of the days or none, and a rerun
+   with the same as_of gives the same mart as one run;
 7. sets the job's last-run mark to the version of the source table noted in
    step 2, so a load that came in meanwhile is refreshed next time.
 
-The first refresh starts without a mart at mart_in.
+If the source has nothing new, the mart isn't written at all. The first refresh
+starts without a mart.
 
 Each step writes audit events (status 1 started, 3 done, 2 failed, with the
 error text); on failure every open step is failed and the error re-raised.
@@ -39,7 +40,7 @@ from callmart.functions.calls import local_day
 from callmart.operators.classify import directed_calls, lookback
 from callmart.operators.registry import mark_run, register_missing, stale_sources
 from callmart.plans.mart import kpi_mart
-from callmart.sources.fact import clear_window, path_exists, read_mart, stage_snapshot, write_mart
+from callmart.sources.fact import mart_days_from, replace_mart_days, stage_snapshot
 from callmart.sources.tables import write_parquet
 
 
@@ -88,10 +89,9 @@ class AuditLog:
 
 @dataclass(frozen=True)
 class RefreshPaths:
-    """Where a run reads and writes. mart_in may be a flat or a day-partitioned mart."""
+    """Where a run reads and writes. mart is the day-partitioned mart that is refreshed in place."""
 
-    mart_in: str
-    mart_out: str
+    mart: str
     staging: str
     registry_out: str
     audit_out: str
@@ -114,11 +114,6 @@ def extract_window(calls: DataFrame, cutoff: dt.datetime, settings: C.MartSettin
     return lookback(calls, _fmt(first_stored))
 
 
-def _stored_mart(spark: SparkSession, path: str) -> DataFrame:
-    """The mart at path, or an empty one before the first refresh."""
-    return read_mart(spark, path) if path_exists(spark, path) else spark.createDataFrame([], schemas.MART)
-
-
 def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, targets: DataFrame,
                  tables: DataFrame, jobs: DataFrame, links: DataFrame, paths: RefreshPaths,
                  as_of: dt.datetime, script_name: str = C.MART_SCRIPT_NAME,
@@ -144,7 +139,6 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
         fresh = stale_sources(tables, links, jobs, table_name, script_name)
         day_row = fresh.agg(F.max("day_count"), F.count(F.lit(1))).first()
         if not day_row[1]:
-            write_mart(_stored_mart(spark, paths.mart_in), paths.mart_out)
             audit.done("script", description="source not updated since the last run")
             return _finish(spark, audit, paths, key, False, None, jobs, links)
         if day_row[0] is None:
@@ -160,8 +154,7 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
 
         audit.start("table", "mart")
         window = kpi_mart(staged, dictionary, targets, settings)
-        kept = clear_window(_stored_mart(spark, paths.mart_in), _fmt(cutoff))
-        write_mart(kept.unionByName(window), paths.mart_out)
+        replace_mart_days(window, mart_days_from(spark, paths.mart, _fmt(cutoff)), paths.mart)
         audit.done("table", "mart")
         if stop_after == "mart":
             return _finish(spark, audit, paths, key, True, cutoff, jobs, links, commit=False)
@@ -176,23 +169,22 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
 
 
 def rebuild_late_days(calls: DataFrame, dictionary: DataFrame, targets: DataFrame, tables: DataFrame,
-                      mart: DataFrame, table_name: str = C.MART_SOURCE_TABLE,
-                      settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
-    """The mart with the days rebuilt that a refresh on the day of loading would no longer have covered.
+                      mart_path: str, table_name: str = C.MART_SOURCE_TABLE,
+                      settings: C.MartSettings = C.DEFAULT_MART) -> None:
+    """Rebuild the days of the stored mart that a refresh on the day of loading would no longer have covered.
 
     A refresh covers the local days from its own day minus the registered
     look-back. A call loaded later than that makes its whole day due for a
-    rebuild from all calls; every other day stays as it is.
+    rebuild from all calls; every other day keeps its files.
     """
     days_back = tables.filter(F.col("table_name") == table_name).agg(F.max("day_count")).first()[0]
     if days_back is None:
         raise ValueError(f"{table_name} has no look-back days (day_count) in the registry")
     day = local_day(settings)
     late = (directed_calls(calls).filter(F.date_add(day, int(days_back)) < F.to_date("loaded_at"))
-            .select(day.alias("_late_day")).distinct())
-    window = kpi_mart(calls.join(late, day == F.col("_late_day"), "left_semi"), dictionary, targets, settings)
-    kept = mart.join(late, F.to_date("dt_d") == F.col("_late_day"), "left_anti")
-    return kept.unionByName(window)
+            .select(day.alias("mart_day")).distinct())
+    window = kpi_mart(calls.join(late, day == F.col("mart_day"), "left_semi"), dictionary, targets, settings)
+    replace_mart_days(window, late, mart_path)
 
 
 def _finish(spark: SparkSession, audit: AuditLog, paths: RefreshPaths, key: str, stale: bool,
@@ -202,4 +194,4 @@ def _finish(spark: SparkSession, audit: AuditLog, paths: RefreshPaths, key: str,
         write_parquet(jobs, paths.registry_out + "/scripts_info")
         write_parquet(links, paths.registry_out + "/scripts_and_tables")
     write_parquet(audit.frame(spark), paths.audit_out)
-    return RefreshResult(key, stale, cutoff, paths.mart_out, spark.read.parquet(paths.audit_out), jobs, links)
+    return RefreshResult(key, stale, cutoff, paths.mart, spark.read.parquet(paths.audit_out), jobs, links)

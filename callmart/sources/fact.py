@@ -4,6 +4,11 @@ Layouts: the fact is Parquet partitioned by `start_day` (the calendar date of
 start_time), so look-back extracts and day filters prune whole folders. The
 mart is Parquet partitioned by `mart_day` (the date of dt_d); readers drop
 that column and see the mart's twelve columns.
+
+Both are changed in place, by whole days: `replace_days` writes the new rows of
+some days and leaves the files of all others alone. Parquet can't store a day
+without rows, so each replaced day also gets a marker, a row that is NULL
+throughout, which `read_fact` and `read_mart` skip.
 """
 
 from __future__ import annotations
@@ -41,7 +46,21 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The fact with its declared columns plus start_day."""
     declared = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("start_day", T.DateType())])
     df = spark.read.schema(declared).parquet(fact_path)
-    return df.select(*[f.name for f in schemas.CALL_RECORDS.fields], "start_day")
+    return df.select(*[f.name for f in schemas.CALL_RECORDS.fields], "start_day").filter("call_id is not null")
+
+
+def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the days listed in days by rows, in the table at path; both have the table's day column.
+
+    rows must not reach beyond days, except to days that are new. Rows may be
+    derived from the table itself: the old files of a day go when all new ones
+    are written. A run that ends half-way has replaced some of the days, and
+    running it again replaces them all.
+    """
+    (column,) = days.columns
+    marked = rows.unionByName(days.distinct(), allowMissingColumns=True)
+    (marked.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
 
 
 def latest_versions(rows: DataFrame, key: str = "call_id", version: str = "loaded_at") -> DataFrame:
@@ -54,10 +73,28 @@ def latest_versions(rows: DataFrame, key: str = "call_id", version: str = "loade
     return best.select("_row.*")
 
 
-def upsert_call_records(fact: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch into the fact by call_id, keeping each call's newest version."""
+def upsert_call_records(spark: SparkSession, fact_path: str, batch: DataFrame) -> None:
+    """Merge a batch into the stored fact by call_id, keeping each call's newest version.
+
+    The fact holds one row per call, or nothing yet. Only the days that have a
+    call of the batch, before or after, are read whole and written again; the
+    others are searched for its call ids and keep their files. Merging a batch
+    again changes nothing. Rows without call_id are left out.
+    """
     cols = [f.name for f in schemas.CALL_RECORDS.fields]
-    return latest_versions(fact.select(*cols).unionByName(batch.select(*cols)))
+    batch = latest_versions(batch.select(*cols).filter("call_id is not null")).withColumn("start_day", F.to_date("start_time"))
+    days = batch.select("start_day")
+    if path_exists(spark, fact_path):
+        fact = read_fact(spark, fact_path)
+        days = days.union(fact.join(batch.select("call_id"), "call_id", "left_semi").select("start_day"))
+        # One row per calendar day; as literals they prune the folders that are read.
+        touched = [r[0] for r in days.distinct().collect()]
+        if not touched:
+            return
+        days = spark.createDataFrame([(d,) for d in touched], "start_day date")
+        within = F.col("start_day").isin([d for d in touched if d]) | (F.col("start_day").isNull() & F.lit(None in touched))
+        batch = latest_versions(fact.filter(within).unionByName(batch))
+    replace_days(batch, days, fact_path)
 
 
 def write_fact(calls: DataFrame, path: str) -> None:
@@ -94,23 +131,36 @@ def stage_snapshot(spark: SparkSession, slice_df: DataFrame, staging_path: str)
     return spark.read.schema(schemas.CALL_RECORDS).parquet(staging_path)
 
 
-def clear_window(mart: DataFrame, cutoff: str) -> DataFrame:
-    """Mart rows outside the refresh window: day before cutoff, or a NULL day.
+def write_mart(mart: DataFrame, path: str) -> None:
+    """Write mart rows partitioned by day, in few files per day; a large day is split over tasks."""
+    write_parquet(_with_day(mart).hint("rebalance", "mart_day"), path, ["mart_day"])
 
-    There is no upper bound: every day at or after the cutoff is removed.
-    """
-    day = F.to_date("dt_d").cast("timestamp_ntz")
-    return mart.filter(F.col("dt_d").isNull() | (day < ntz(cutoff)))
 
+def _with_day(mart: DataFrame) -> DataFrame:
+    return mart.select(*[f.name for f in schemas.MART.fields]).withColumn("mart_day", F.to_date("dt_d"))
 
-def write_mart(mart: DataFrame, path: str) -> None:
-    """Write mart rows partitioned by day, in few files per day; a large day is split over tasks."""
-    cols = [f.name for f in schemas.MART.fields]
-    rows = mart.select(*cols).withColumn("mart_day", F.to_date("dt_d"))
-    write_parquet(rows.hint("rebalance", "mart_day"), path, ["mart_day"])
+
+def _stored_mart(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(T.StructType([*schemas.MART.fields, T.StructField("mart_day", T.DateType())])).parquet(path)
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """Read a mart written by write_mart, or a flat mart table, with its 12 columns."""
-    df = spark.read.schema(schemas.MART).parquet(path)
-    return df.select(*[f.name for f in schemas.MART.fields])
+    rows = _stored_mart(spark, path).filter("dt_d is not null or mart_day is null")
+    return rows.select(*[f.name for f in schemas.MART.fields])
+
+
+def replace_mart_days(window: DataFrame, days: DataFrame, path: str) -> None:
+    """Replace the days(mart_day) of the stored mart by the rows of window."""
+    replace_days(_with_day(window), days, path)
+
+
+def mart_days_from(spark: SparkSession, path: str, cutoff: str) -> DataFrame:
+    """The days (mart_day) of the stored mart from the cutoff on, without an upper bound; only folder names are read."""
+    days = _stored_mart(spark, path).select("mart_day") if path_exists(spark, path) else spark.createDataFrame([], "mart_day date")
+    return days.filter(F.col("mart_day") >= F.to_date(F.lit(cutoff))).distinct()
+
+
+def clear_window(spark: SparkSession, path: str, cutoff: str) -> None:
+    """Delete the refresh window from the stored mart: every day at or after the cutoff. Rows with a NULL day stay."""
+    replace_mart_days(spark.createDataFrame([], schemas.MART), mart_days_from(spark, path, cutoff), path)

@@ -3,8 +3,8 @@
 Exact repeats share call_id and loaded_at, so de-duplication keys on that pair.
 A call can also be delivered again with a corrected outcome, at any time and
 with another start. `keep_current` keeps results by day over the newest version
-of every call: each micro-batch finds the days that its calls touch, those of
-the versions it replaces included, and computes only these days anew.
+of every call: the stream's state knows the days that a call was ever on, and
+each micro-batch computes only the days of its calls anew.
 """
 
 from __future__ import annotations
@@ -17,11 +17,10 @@ from pyspark.sql import types as T
 
 from callmart import schemas
 from callmart.functions import calls as X
-from callmart.sources.fact import latest_versions
 
 _COLUMNS = [f.name for f in schemas.CALL_RECORDS.fields]
-_STORED = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
-_REPLACED = "call_id long, loaded_at timestamp_ntz, batch long"
+_STORED = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("here", T.BooleanType()),
+                        T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
 
 
 def dedup_versions(stream: DataFrame) -> DataFrame:
@@ -29,13 +28,25 @@ def dedup_versions(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["call_id", "loaded_at"])
 
 
+def changed_calls(stream: DataFrame) -> DataFrame:
+    """(call_id, row, days) of each call that a micro-batch brings: its newest version and every local day it was ever on.
+
+    The stream's state holds one row per call, so nothing stored has to be read
+    to tell what a correction replaces. Calls without a start have a NULL day.
+    """
+    return (stream.select(*_COLUMNS, F.struct(X.local_day().alias("day")).alias("_day")).groupBy("call_id")
+            .agg(F.max_by(F.struct(*_COLUMNS), "loaded_at").alias("row"), F.collect_set("_day").alias("days")))
+
+
 def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]):
     """Keep summarise(calls) current over the newest version of every call; read it with `current_results`.
 
-    summarise must compute each local day from that day's calls alone. Every
-    micro-batch writes folders of its own,
-    so a batch that is repeated after a restart changes nothing. Calls without
-    a start time have no day and are left out.
+    summarise must compute each local day from that day's calls alone. Each
+    micro-batch notes on every day that a changed call was ever on where the call
+    is now, then reads and computes just these days. Its cost follows the calls
+    it brings and the size of their days, not the length of the history. Every
+    micro-batch writes folders of its own, so a batch that is repeated after a
+    restart changes nothing.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -44,29 +55,19 @@ def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Calla
         def write(df: DataFrame, name: str, *partitions: str) -> None:
             df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/{name}/batch={batch_id}")
 
-        def stored(name: str, schema) -> DataFrame:
-            return spark.read.schema(schema).parquet(f"{path}/{name}").filter(F.col("batch") <= batch_id)
-
-        arrived = latest_versions(batch.select(*_COLUMNS).filter("start_time is not null"))
-        if batch_id:
-            known = stored("versions", _STORED).filter(F.col("batch") < batch_id).select("call_id", "loaded_at", "day")
-            older = (arrived["call_id"] == known["call_id"]) & (arrived["loaded_at"] <= known["loaded_at"])
-            arrived = arrived.join(known, older, "left_anti")
-        write(arrived.withColumn("day", X.local_day()), "versions", "day")
-        versions = stored("versions", _STORED)
-        new = versions.filter(F.col("batch") == batch_id)
-        replaced = (versions.filter(F.col("batch") < batch_id).select("call_id", "loaded_at", "day")
-                    .join(new.select("call_id"), "call_id", "left_semi"))
-        write(replaced, "replaced")
-        gone = stored("replaced", _REPLACED + ", day date")
-        write(new.select("day").union(gone.filter(F.col("batch") == batch_id).select("day")).distinct(), "days")
-        touched = stored("days", "day date, batch long").filter(F.col("batch") == batch_id).select("day")
-        current = (versions.join(touched, "day", "left_semi")
-                   .join(gone.select("call_id", "loaded_at"), ["call_id", "loaded_at"], "left_anti").select(*_COLUMNS))
-        write(summarise(current), "results")
-
-    query = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(update)
-             .trigger(availableNow=True).start())
+        notes = batch.select("row.*", F.explode("days.day").alias("day"))
+        write(notes.withColumn("here", F.col("day").eqNullSafe(X.local_day())).hint("rebalance", "day"), "versions", "day")
+        versions = spark.read.schema(_STORED).parquet(f"{path}/versions").filter(F.col("batch") <= batch_id)
+        # One row per calendar day; as literals they prune the folders that are read.
+        touched = [r[0] for r in versions.filter(F.col("batch") == batch_id).select("day").distinct().collect()]
+        write(spark.createDataFrame([(d,) for d in touched], "day date"), "days")
+        within = F.col("day").isin([d for d in touched if d]) | (F.col("day").isNull() & F.lit(None in touched))
+        newest = (versions.filter(within).groupBy("day", "call_id")
+                  .agg(F.max_by(F.struct(*_COLUMNS, "here"), F.struct("loaded_at", "batch")).alias("_row")))
+        write(summarise(newest.select("_row.*").filter("here").drop("here")), "results")
+
+    query = (changed_calls(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+             .foreachBatch(update).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
@@ -76,7 +77,7 @@ def current_results(spark: SparkSession, path: str, day: str) -> DataFrame:
     last = (spark.read.schema("day date, batch long").parquet(f"{path}/days")
             .groupBy(F.col("day").alias("_day")).agg(F.max("batch").alias("_batch")))
     rows = spark.read.parquet(f"{path}/results")
-    newest = (F.to_date(day) == F.col("_day")) & (F.col("batch") == F.col("_batch"))
+    newest = F.to_date(day).eqNullSafe(F.col("_day")) & (F.col("batch") == F.col("_batch"))
     return rows.join(last, newest, "left_semi").drop("batch")
 
 

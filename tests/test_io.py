@@ -54,7 +54,8 @@ def test_upsert_keeps_newest_version_and_is_idempotent(spark):
     old = calls(spark, [dict(loaded_at=t, disposition="ABANDONED")]).withColumn("call_id", F.lit(7).cast("long"))
     new = calls(spark, [dict(loaded_at=t + dt.timedelta(days=1), disposition="CALLER_TERMINATED")]) \
         .withColumn("call_id", F.lit(7).cast("long"))
-    merged = fact.upsert_call_records(old, new)
-    assert [r.disposition for r in merged.collect()] == ["CALLER_TERMINATED"]
-    again = fact.upsert_call_records(merged, new)
-    assert sorted(again.collect()) == sorted(merged.collect())
+    path = work_folder(spark, "test_upsert") + "/fact"
+    for batch in (old, new, new):
+        fact.upsert_call_records(spark, path, batch)
+        last = fact.read_fact(spark, path).collect()
+        assert [r.disposition for r in last] == [batch.first().disposition]
