@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.config import MartSettings
-from callmart.operators import analytics, audit, classify, enrich, quality, registry, rollups, staffing, users
+from callmart.operators import analytics, audit, classify, enrich, quality, registry, rollups, staffing, summaries, users
 from callmart.operators import measures as M
 from callmart.operators import metrics as metric_ops
 from callmart.operators.sequences import contact_chains as chains_of
 from callmart.operators.sequences import first_contact_resolution as fcr_of
+from callmart.plans import daily_fcr, publish
 from callmart.plans import mart as mart_plan
 from callmart.plans import refresh as refresh_plan
 from callmart.plans import report as report_plan
@@ -295,6 +296,31 @@ def callback_followup(spark: SparkSession, root: str) -> DataFrame:
     return analytics.callback_followup(_calls(spark, root))
 
 
+def service_level_any_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly service level at every threshold that a client has, from stored hourly summaries of waits."""
+    path = work_folder(spark, "hourly_waits")
+    write_parquet(summaries.hourly_waits(_calls(spark, root)), path)
+    thresholds = _t(spark, root, "kpi_targets").select("sl_sec").filter("sl_sec is not null").distinct()
+    return summaries.monthly_service_level(spark.read.parquet(path), [r[0] for r in thresholds.collect()])
+
+
+def unique_callers_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct callers and conferences per day, week and month, from stored hourly summaries."""
+    path = work_folder(spark, "hourly_visitors")
+    write_parquet(summaries.hourly_visitors(_calls(spark, root)), path)
+    return summaries.visitors_by_period(spark.read.parquet(path))
+
+
+def score_fcr_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """First-contact resolution scored one day after another, each from its own contacts and the day before."""
+    folder = work_folder(spark, "score_fcr_by_day")
+    fact_io.write_fact(classify.directed_calls(_calls(spark, root)), folder + "/fact")
+    contacts = fact_io.read_fact(spark, folder + "/fact")
+    for (day,) in contacts.select("start_day").distinct().orderBy("start_day").collect():
+        daily_fcr.score_day(contacts.filter(F.col("start_day") == F.lit(day)), day, folder + "/scores")
+    return daily_fcr.read_scores(spark, folder + "/scores")
+
+
 def hourly_volume_profile(spark: SparkSession, root: str) -> DataFrame:
     """Average daily volume by local hour of day."""
     return analytics.hourly_volume_profile(_calls(spark, root))
@@ -381,6 +407,13 @@ def stale_sources(spark: SparkSession, root: str) -> DataFrame:
                                   _t(spark, root, "scripts_info"))
 
 
+def stale_jobs_downstream(spark: SparkSession, root: str) -> DataFrame:
+    """All jobs that each changed table makes stale, directly or through other jobs, with their distance."""
+    return registry.stale_downstream(spark, _t(spark, root, "tables_info"), _t(spark, root, "scripts_and_tables"),
+                                     _t(spark, root, "scripts_info"), _t(spark, root, "run_log"),
+                                     work_folder(spark, "stale_jobs_downstream"))
+
+
 def register_missing_jobs(spark: SparkSession, root: str) -> DataFrame:
     """Register absent jobs and links; returns the pairs that were missing.
 
@@ -516,6 +549,25 @@ def refresh_mart_first_run(spark: SparkSession, root: str) -> DataFrame:
     return fact_io.read_mart(spark, result.mart_path)
 
 
+def log_mart_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """The run log with one refresh of the stored mart entered, also if it fails."""
+    paths = refresh_paths(spark, stored_mart(spark, root, "log_mart_refresh"))
+    log_path = work_folder(spark, "log_mart_refresh") + "/run_log"
+    try:
+        run_refresh(spark, root, paths)
+    finally:
+        events = spark.read.parquet(paths.audit_out)
+        write_parquet(audit.extend_log(_t(spark, root, "run_log"), events, _t(spark, root, "tables_info")), log_path)
+    return spark.read.parquet(log_path)
+
+
+def publish_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The stored mart as published: without rows that would distort sums, laid out for reports on one client."""
+    out = work_folder(spark, "publish_mart")
+    publish.publish_mart(_t(spark, root, "mart_history"), out + "/mart", out + "/quarantine")
+    return spark.read.parquet(out + "/mart")
+
+
 def rebuild_late_mart_days(spark: SparkSession, root: str) -> DataFrame:
     """The stored mart with the days rebuilt that calls reached after the refresh had passed them."""
     path = stored_mart(spark, root, "rebuild_late_mart_days")

@@ -17,7 +17,7 @@ from callmart.functions.timefns import seconds_between
 from callmart.operators.sequences import first_contact_resolution, next_marked_start
 
 
-def _answered_no_conference() -> F.Column:
+def answered_no_conference() -> F.Column:
     fl = X.disposition_flag_columns(C.DEFAULT_MART, client=None)
     return (fl["flag_answer"] + fl["flag_with_talk"]) > 0
 
@@ -39,7 +39,7 @@ def transfer_rate_daily(calls: DataFrame, settings: C.MartSettings = C.DEFAULT_M
     out = (directed_calls(calls)
            .groupBy(X.local_day(settings).alias("local_day"),
                     F.col("tenant_service_name").alias("client"), "media_type")
-           .agg(F.count_if(_answered_no_conference()).cast("bigint").alias("answered"),
+           .agg(F.count_if(answered_no_conference()).cast("bigint").alias("answered"),
                 F.count_if(transferred).cast("bigint").alias("transferred")))
     return out.withColumn("rate", F.try_divide(F.col("transferred").cast("double"),
                                                F.col("answered").cast("double")))
@@ -51,7 +51,7 @@ def operator_hourly_load(calls: DataFrame, settings: C.MartSettings = C.DEFAULT_
     return (rows.filter(F.col("operator_id").isNotNull())
             .groupBy(X.local_hour(settings).alias("dt_h"), "operator_id")
             .agg(F.count(F.lit(1)).alias("contacts"),
-                 F.count_if(_answered_no_conference()).cast("bigint").alias("answered"),
+                 F.count_if(answered_no_conference()).cast("bigint").alias("answered"),
                  F.sum("talk_time").alias("talk_s")))
 
 
@@ -70,7 +70,7 @@ def service_level_by_threshold(calls: DataFrame, thresholds: tuple[int, ...] = (
                                settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
     """Answered inbound voice contacts reached within each threshold, per local day and client."""
     rows = directed_calls(calls).filter((F.col("call_type") == "in") & (F.col("media_type") == "VOICE"))
-    rows = rows.filter(_answered_no_conference())
+    rows = rows.filter(answered_no_conference())
     wait = X.wait_time()
     return rows.groupBy(X.local_day(settings).alias("local_day"),
                         F.col("tenant_service_name").alias("client")).agg(
@@ -161,7 +161,7 @@ def callback_followup(calls: DataFrame, hours: int = 24, bucket_minutes: int = 6
     (NULL) number is never matched. Only requests and answered contacts can
     change the answer, so only they are shuffled.
     """
-    answered = _answered_no_conference()
+    answered = answered_no_conference()
     request = F.col("disposition") == "CALLBACK_REQUESTED"
     rows = directed_calls(calls).filter(answered | request).withColumn("_request", request)
     found = next_marked_start(rows, answered, "from_phone", bucket_minutes)

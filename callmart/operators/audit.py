@@ -7,7 +7,7 @@ failed, 3 done.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from callmart import config as C
@@ -129,21 +129,39 @@ def error_records(errors: DataFrame, log: DataFrame, tables: DataFrame) -> DataF
 
 
 def log_from_events(events: DataFrame, tables: DataFrame) -> DataFrame:
-    """Fold audit events into log rows: one per run and per run and table.
+    """Fold audit events into log rows without log_id: one per run, and one per run and table.
 
-    date_start is the first event, date_end the last event once the step
-    left status 1, and the status is that of the latest event.
+    date_start is the first event, date_end the last event once the step left
+    status 1, and the status is that of the latest event. id_table is NULL unless
+    exactly one registered table has the name. seq orders the rows of a run.
     """
-    names = tables.groupBy("table_name").agg(F.min("id").alias("id_table"))
+    names = (tables.groupBy("table_name").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_id"))
+             .select("table_name", F.when(F.col("_n") == 1, F.col("_id")).alias("id_table")))
     steps = (events.groupBy("process_key", "log_type", "table_name").agg(
         F.max("id_script").alias("id_script"),
+        F.min("seq").alias("seq"),
         F.min("event_time").alias("date_start"),
         F.max_by("event_time", "seq").alias("_last_time"),
         F.max_by("id_status_process", "seq").alias("id_status_process")))
-    steps = steps.join(names, "table_name", "left")
-    return steps.select(
-        "log_type", "id_script",
-        F.when(F.col("log_type") == "table", F.col("id_table")).alias("id_table"),
+    return steps.join(names, "table_name", "left").select(
+        "log_type", F.when(F.col("log_type") == "script", F.col("id_script")).alias("id_script"), "id_table",
         "process_key", "date_start",
         F.when(F.col("id_status_process") != C.STATUS_STARTED, F.col("_last_time")).alias("date_end"),
-        "id_status_process", "table_name")
+        "id_status_process", "seq")
+
+
+def extend_log(log: DataFrame, events: DataFrame, tables: DataFrame) -> DataFrame:
+    """The run log with the runs of events added; their log_id counts on from the greatest.
+
+    Runs that found nothing to do, with neither a table step nor a failure, and
+    runs that the log has already are left out.
+    """
+    busy = (events.filter((F.col("log_type") == "table") | (F.col("id_status_process") == C.STATUS_FAILED))
+            .select("process_key").distinct().join(log, "process_key", "left_anti"))
+    first = Window.partitionBy("process_key")
+    # A refresh has a handful of rows, so one task may number them.
+    order = Window.orderBy(F.min("date_start").over(first), "process_key", "seq")
+    new = log_from_events(events.join(busy, "process_key", "left_semi"), tables).withColumn("_n", F.row_number().over(order))
+    last = log.agg(F.coalesce(F.max("log_id"), F.lit(0)).alias("_last"))
+    new = new.join(last).withColumn("log_id", F.col("_last") + F.col("_n"))
+    return log.unionByName(new.select(*log.columns))

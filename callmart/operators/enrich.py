@@ -2,9 +2,9 @@
 
 Neither lookup is an as-of join. A call matching two overlapping dictionary
 versions, or two overlapping targets, appears once per match; unmatched
-calls stay, with NULL lookup columns. Both dimensions are small, so each join
-broadcasts its dimension (behind a size check) and the range test runs as a
-residual of the hash join: the fact is never shuffled for enrichment.
+calls stay, with NULL lookup columns. A dimension that is small enough goes to
+all tasks, and the fact isn't shuffled; a larger one meets it by key and week
+(`joins.valid_at_join`).
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from callmart import config as C
 from callmart.functions import calls as X
 from callmart.functions.timefns import ntz
-from callmart.operators.joins import lookup_join
+from callmart.operators.joins import lookup_join, valid_at_join
 
 DICT_ATTRIBUTES = ("client", "tenant", "service", "org_name", "covenant", "inn", "kpp",
                    "flag_motiv", "flag_monitoring", "flag_act")
@@ -43,10 +43,8 @@ def enrich_services(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
                    *DICT_ATTRIBUTES))
     fact = calls.drop(*[c for c in DICT_ATTRIBUTES if c in calls.columns])
     fact = fact.withColumn("_c_service_key", X.service_key("service_name"))
-    cond = ((fact["tenant_name"] == dim["_d_tenant_name"])
-            & (fact["_c_service_key"] == dim["_d_service_key"])
-            & fact["start_time"].between(dim["_d_start"], dim["_d_end"]))
-    joined = lookup_join(fact, dim, cond)
+    same = (fact["tenant_name"] == dim["_d_tenant_name"]) & (fact["_c_service_key"] == dim["_d_service_key"])
+    joined = valid_at_join(fact, dim, same, "start_time", "_d_start", "_d_end")
     return joined.drop("_d_tenant_name", "_d_service_key", "_d_start", "_d_end", "_c_service_key")
 
 
@@ -66,12 +64,9 @@ def attach_targets(rows: DataFrame, targets: DataFrame,
         F.to_date("date_end").alias("_t_last"),
         *TARGET_COLUMNS)
     fact = rows.withColumn("_local_day", X.local_day(settings))
-    cond = ((fact["client"] == dim["_t_client"])
-            & (fact["call_type"] == dim["_t_call_type"])
-            & (fact["media_type"] == dim["_t_media_type"])
-            & (fact["_local_day"] >= dim["_t_first"])
-            & (fact["_local_day"] <= dim["_t_last"]))
-    joined = lookup_join(fact, dim, cond)
+    same = ((fact["client"] == dim["_t_client"]) & (fact["call_type"] == dim["_t_call_type"])
+            & (fact["media_type"] == dim["_t_media_type"]))
+    joined = valid_at_join(fact, dim, same, "_local_day", "_t_first", "_t_last")
     return joined.drop("_t_client", "_t_call_type", "_t_media_type", "_t_first", "_t_last", "_local_day")
 
 
@@ -108,9 +103,8 @@ def dictionary_match_counts(calls: DataFrame, dictionary: DataFrame) -> DataFram
                    X.service_key("service_name").alias("_d_svc"),
                    F.col("date_start").alias("_d_start"),
                    F.col("date_end_closed").alias("_d_end")))
-    cond = ((keyed["tenant_name"] == dim["_d_tenant_name"]) & (keyed["_svc"] == dim["_d_svc"])
-            & keyed["start_time"].between(dim["_d_start"], dim["_d_end"]))
-    matched = (lookup_join(keyed, dim, cond)
+    same = (keyed["tenant_name"] == dim["_d_tenant_name"]) & (keyed["_svc"] == dim["_d_svc"])
+    matched = (valid_at_join(keyed, dim, same, "start_time", "_d_start", "_d_end")
                .groupBy("tenant_name", "_svc", "start_time", "_rows")
                .agg(F.count("_d_start").alias("matches")))
     return (matched.groupBy("tenant_name", "matches")
@@ -126,9 +120,8 @@ def unmatched_calls(calls: DataFrame, dictionary: DataFrame) -> DataFrame:
                    F.col("date_end_closed").alias("_d_end")))
     fact = calls.select("tenant_name", "service_name", "start_time",
                         X.service_key("service_name").alias("_svc"))
-    cond = ((fact["tenant_name"] == dim["_d_tenant_name"]) & (fact["_svc"] == dim["_d_svc"])
-            & fact["start_time"].between(dim["_d_start"], dim["_d_end"]))
-    orphans = lookup_join(fact, dim, cond, "left_anti")
+    same = (fact["tenant_name"] == dim["_d_tenant_name"]) & (fact["_svc"] == dim["_d_svc"])
+    orphans = valid_at_join(fact, dim, same, "start_time", "_d_start", "_d_end", "left_anti")
     return (orphans.groupBy("tenant_name", "service_name")
             .agg(F.count(F.lit(1)).alias("calls"),
                  F.min("start_time").alias("first_start"),

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from callmart import config as C
 from callmart.functions.timefns import ntz
+from callmart.sources.tables import write_parquet
 
 
 def stale_sources(tables: DataFrame, links: DataFrame, jobs: DataFrame,
@@ -37,6 +38,45 @@ def stale_sources(tables: DataFrame, links: DataFrame, jobs: DataFrame,
     return pairs.select("id_table", "id_script", "table_name", "script_name", "day_count").distinct()
 
 
+def written_tables(log: DataFrame) -> DataFrame:
+    """(id_script, id_table): the tables that each job's latest completed run wrote."""
+    latest = (log.filter((F.col("log_type") == "script") & (F.col("id_status_process") == C.STATUS_DONE)
+                         & F.col("id_script").isNotNull())
+              .groupBy("id_script").agg(F.max_by("process_key", F.struct("date_start", "log_id")).alias("process_key")))
+    steps = log.filter((F.col("log_type") == "table") & F.col("id_table").isNotNull()).select("process_key", "id_table")
+    return latest.join(steps, "process_key").select("id_script", "id_table").distinct()
+
+
+def stale_downstream(spark: SparkSession, tables: DataFrame, links: DataFrame, jobs: DataFrame, log: DataFrame,
+                     folder: str) -> DataFrame:
+    """(id_table, table_name, id_script, script_name, distance): every job that each changed table makes stale.
+
+    A job that reads the table and last ran before its update is at distance 1.
+    A stale job will write its tables anew, which makes the jobs that read them
+    stale one step further. Each step is a written table in folder with the jobs
+    that no shorter way reaches, so loops end, however long they are.
+    """
+    reads = (links.select("id_table", F.col("id_script").alias("reader"))
+             .join(tables.select(F.col("id").alias("id_table")), "id_table")
+             .join(jobs.select(F.col("id").alias("reader")), "reader"))
+    next_jobs = written_tables(log).join(reads, "id_table").select("id_script", "reader").distinct()
+    write_parquet(next_jobs, f"{folder}/next_jobs")
+    next_jobs = spark.read.schema("id_script long, reader long").parquet(f"{folder}/next_jobs")
+    step, schema = 1, "id_table long, id_script long, distance int"
+    found = stale_sources(tables, links, jobs).select("id_table", "id_script").distinct()
+    while True:
+        write_parquet(found.withColumn("distance", F.lit(step)), f"{folder}/steps/{step}")
+        last = spark.read.schema(schema).parquet(f"{folder}/steps/{step}")
+        reached = spark.read.schema(schema).parquet(*[f"{folder}/steps/{k}" for k in range(1, step + 1)])
+        if last.isEmpty():
+            return (reached.join(tables.select(F.col("id").alias("id_table"), "table_name"), "id_table")
+                    .join(jobs.select(F.col("id").alias("id_script"), "script_name"), "id_script")
+                    .select("id_table", "table_name", "id_script", "script_name", "distance"))
+        found = (last.join(next_jobs, "id_script").select("id_table", F.col("reader").alias("id_script")).distinct()
+                 .join(reached, ["id_table", "id_script"], "left_anti"))
+        step += 1
+
+
 def _wanted_frame(spark: SparkSession, pairs: Iterable[tuple[str, str]]) -> DataFrame:
     schema = T.StructType([T.StructField("script_name", T.StringType(), False),
                            T.StructField("table_name", T.StringType(), False)])

@@ -375,10 +375,43 @@ WHERE dt_d IS NULL OR date_trunc('day', dt_d) < TIMESTAMP '2024-01-18 00:00:00'"
 
 STAGE_LOOKBACK_SNAPSHOT_SQL = "SELECT * FROM call_records WHERE start_time >= TIMESTAMP '2024-01-18 00:00:00'"
 
+PUBLISH_MART_SQL = """SELECT * EXCLUDE (n) FROM (SELECT *, count(*) OVER (PARTITION BY dt_d, dt_n_h, client, tenant, service,
+    media_type, call_type, metric_order) AS n FROM mart_history)
+WHERE n = 1 AND dt_d IS NOT NULL"""
+
+SCORE_FCR_BY_DAY_SQL = f"""WITH {DIRECTED}, ordered AS (
+  SELECT call_id, loaded_at, start_time, lead(start_time) OVER (PARTITION BY from_phone, custom1
+    ORDER BY start_time, call_id, loaded_at) AS following FROM directed),
+scored AS (SELECT *, CASE WHEN following <= start_time + INTERVAL 24 HOUR THEN following END AS followed FROM ordered)
+SELECT call_id, loaded_at, CASE WHEN CAST(followed AS DATE) = CAST(start_time AS DATE) THEN 0 ELSE 1 END AS first_fcr,
+  CASE WHEN followed IS NULL THEN 1 ELSE 0 END AS fcr,
+  CASE WHEN CAST(followed AS DATE) > CAST(start_time AS DATE) THEN CAST(followed AS DATE) END AS corrected_on
+FROM scored"""
+
+STALE_JOBS_DOWNSTREAM_SQL = """WITH RECURSIVE reads AS (
+  SELECT DISTINCT s.id AS reader, t.id AS id_table FROM scripts_and_tables l
+  JOIN scripts_info s ON s.id = l.id_script JOIN tables_info t ON t.id = l.id_table),
+latest AS (SELECT id_script, process_key FROM (SELECT *, row_number() OVER (
+    PARTITION BY id_script ORDER BY date_start DESC, log_id DESC) AS n
+  FROM run_log WHERE log_type = 'script' AND id_status_process = 3 AND id_script IS NOT NULL) WHERE n = 1),
+feeds AS (SELECT DISTINCT latest.id_script, reads.reader FROM latest
+  JOIN run_log w ON w.process_key = latest.process_key AND w.log_type = 'table' JOIN reads ON reads.id_table = w.id_table),
+reached AS (
+  SELECT t.id AS id_table, s.id AS id_script, 1 AS distance FROM reads
+  JOIN tables_info t ON t.id = reads.id_table JOIN scripts_info s ON s.id = reads.reader
+  WHERE t.last_date_update > s.last_date_run
+  UNION SELECT r.id_table, f.reader, r.distance + 1 FROM reached r JOIN feeds f ON f.id_script = r.id_script
+  WHERE r.distance <= (SELECT count(*) FROM scripts_info))
+SELECT r.id_table, t.table_name, r.id_script, s.script_name, CAST(min(distance) AS INTEGER) AS distance
+FROM reached r JOIN tables_info t ON t.id = r.id_table JOIN scripts_info s ON s.id = r.id_script GROUP BY ALL"""
+
+
 LOAD_CALL_RECORDS_SQL = """SELECT *, CAST(start_time AS DATE) AS start_day FROM call_records
 WHERE call_id IS NOT NULL AND start_time IS NOT NULL"""
 
 ORACLES: dict[str, str] = {
+    "publish_mart": PUBLISH_MART_SQL,
+    "stale_jobs_downstream": STALE_JOBS_DOWNSTREAM_SQL,
     "classify_direction": CLASSIFY_DIRECTION_SQL,
     "directed_calls": DIRECTED_CALLS_SQL,
     "local_call_times": LOCAL_CALL_TIMES_SQL,

@@ -152,10 +152,10 @@ def refresh_mart(spark: SparkSession, calls: DataFrame, dictionary: DataFrame, t
         if stop_after == "stage":
             return _finish(spark, audit, paths, key, True, cutoff, jobs, links, commit=False)
 
-        audit.start("table", "mart")
+        audit.start("table", "mart_" + table_name)
         window = kpi_mart(staged, dictionary, targets, settings)
         replace_mart_days(window, mart_days_from(spark, paths.mart, _fmt(cutoff)), paths.mart)
-        audit.done("table", "mart")
+        audit.done("table", "mart_" + table_name)
         if stop_after == "mart":
             return _finish(spark, audit, paths, key, True, cutoff, jobs, links, commit=False)
 
