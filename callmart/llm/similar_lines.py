@@ -1,12 +1,18 @@
 """Near-duplicate lines by an exact set-similarity join.
 
-A line is the set of its words. The words of the whole corpus are counted, and
-each line's words are ordered by rarity. Two lines of Jaccard similarity t or
-more must share a word among the first few of each, the prefix; so lines meet
-under the words of their prefixes, which are rare and form small groups. A pair
-is left out at once if the lengths differ too much, or if the words that follow
-the shared ones are too few to reach the similarity. What remains is verified on
-the full sets.
+A line is the set of its words. The words of all lines are counted, and each
+line's words are ordered by rarity. Two lines of Jaccard similarity t or more
+must share a word among the first few of each, the prefix, and the shorter line
+needs only half as many; so lines meet under words that are rare and form small
+groups. A pair is left out at once if
+
+- the lengths differ too much,
+- the words that follow the shared one are too few to reach the similarity, or
+- the parity maps differ in too many bits. A map has one bit for each of 64
+  classes of words, set if the line has an odd number of them, so two maps never
+  differ in more bits than the lines differ in words.
+
+What remains is verified on the full sets.
 """
 
 from __future__ import annotations
@@ -17,25 +23,52 @@ from pyspark.sql import functions as F
 from callmart.session import work_folder
 
 SPACES = "[ \\t\\x0B\\f\\r]+"
-CLASSES = 4096  # words are counted in this many classes of their hash, a table of fixed size
+CLASSES = 1 << 16  # words are counted in this many classes of their hash, a table of fixed size
+MAP_WORDS = 1 << 14  # 64-bit words of the map that picks the lines to verify
+LINE = "id long, doc_id long, line int, size int, parity long, words array<long>"
 
 
-def _word_sets(lines: Column) -> Column:
-    """For each line the set of its words' hashes, in lower case."""
-    return F.transform(lines, lambda x: F.array_distinct(F.transform(
-        F.filter(F.split(x, SPACES), lambda w: w != ""), lambda w: F.xxhash64(w))))
+def _constants(values: list[int], kind: str) -> Column:
+    """A constant array of numbers."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{kind}>")
+
+
+def _bit(value: Column, place: int) -> Column:
+    """A long with one bit set, told by six bits of value from this place on."""
+    return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(value, place).bitwiseAND(63).cast("int"))
 
 
 def _word_class(word: Column) -> Column:
-    return F.pmod(word, F.lit(CLASSES)).cast("int")
+    return word.bitwiseAND(CLASSES - 1).cast("int")
+
+
+def _lines(docs: DataFrame) -> DataFrame:
+    """Each line with words: its place, the hashes of its distinct words, and a hash of them all."""
+    words = F.transform(F.split(F.lower("text"), "\n", -1), lambda x: F.array_sort(F.array_distinct(F.transform(
+        F.filter(F.split(x, SPACES), lambda w: w != ""), lambda w: F.xxhash64(w)))))
+    parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w, 58)))
+    return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(words).alias("line", "words"))
+            .filter(F.size("words") > 0)
+            .select(F.xxhash64("words").alias("id"), "doc_id", "line", F.size("words").alias("size"), parity.alias("parity"), "words"))
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """A literal array with the rarity rank of each word class; 0 is the rarest."""
-    words = docs.select(F.explode(F.split(F.lower("text"), "[ \\t\\n\\x0B\\f\\r]+")).alias("w"))
-    counts = {r["c"]: r["count"] for r in words.groupBy(_word_class(F.xxhash64("w")).alias("c")).count().collect()}
-    ranks = {c: i for i, c in enumerate(sorted(range(CLASSES), key=lambda c: (counts.get(c, 0), c)))}
-    return F.array(*[F.lit(ranks[c]) for c in range(CLASSES)])
+def _rarity(lines: DataFrame) -> Column:
+    """The rarity rank of each word class, 0 for the rarest, as a constant array."""
+    counts = {r[0]: r[1] for r in lines.select(F.explode("words").alias("w")).groupBy(_word_class(F.col("w")).alias("c"))
+              .count().collect()}
+    order = sorted(range(CLASSES), key=lambda c: (counts.get(c, 0), c))
+    ranks = [0] * CLASSES
+    for rank, c in enumerate(order):
+        ranks[c] = rank
+    return _constants(ranks, "int")
+
+
+def _marked(lines: DataFrame, asked: DataFrame) -> DataFrame:
+    """lines without most of those whose id isn't asked, by a map of hashed ids of fixed size."""
+    slot, bit = F.col("id").bitwiseAND(MAP_WORDS - 1), _bit(F.col("id"), 40)
+    bits = {r[0]: r[1] for r in asked.groupBy(slot.alias("slot")).agg(F.bit_or(bit).alias("bits")).collect()}
+    table = _constants([bits.get(k, 0) for k in range(MAP_WORDS)], "long")
+    return lines.filter(F.get(table, slot.cast("int")).bitwiseAND(bit) != 0)
 
 
 def line_links(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -50,43 +83,42 @@ def line_links(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) ->
     take no part. Rows that repeat a doc_id and its text count once.
     """
     folder = work_folder(spark, "similar_lines")
-    texts = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    rank = _rarity(texts)
+    # A larger dictionary lets Parquet store most words as short numbers.
+    (_lines(docs.filter("doc_id is not null and text is not null"))
+     .write.option("parquet.dictionary.page.size", 8 << 20).parquet(f"{folder}/lines"))
+    lines = spark.read.schema(LINE).parquet(f"{folder}/lines")
+    rank = _rarity(lines)
     # A word is written as its class's rank before its hash, so that plain numbers sort by rarity.
-    ranked = lambda w: F.shiftleft(F.get(rank, _word_class(w)).cast("long"), 51).bitwiseOR(F.shiftrightunsigned(w, 13))
-    lines = (texts.select("doc_id", F.posexplode(_word_sets(F.split(F.lower("text"), "\n", -1))).alias("line", "words"))
-             .filter(F.size("words") > 0)
-             .select("doc_id", "line", F.sort_array(F.transform("words", ranked)).alias("words"))
-             .select(F.struct("doc_id", "line").alias("at"), F.xxhash64("words").alias("id"), "words"))
-    size = F.size("words")
-    prefix = F.slice("words", 1, (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    ranked = lambda w: F.shiftleft(F.get(rank, _word_class(w)).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(w, 17))
+    at, size = F.struct("doc_id", "line"), F.col("size")
+    needed = lambda share: (size - F.ceil(size * share - 1e-9) + 1).cast("int")
+    prefix = F.slice(F.array_sort(F.transform("words", ranked)), F.lit(1), needed(similarity))
     # Lines with the same words are one entry, under its first place.
-    (lines.select("at", "id", size.alias("size"), prefix.alias("prefix")).groupBy("id")
-     .agg(F.min("at").alias("at"), F.first("size").alias("size"), F.first("prefix").alias("prefix"))
-     .write.parquet(f"{folder}/sets"))
+    (lines.select("id", at.alias("at"), "size", "parity", prefix.alias("prefix")).groupBy("id")
+     .agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("size", "parity", "prefix")]).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    index = sets.select("id", "size", F.posexplode("prefix").alias("place", "word"))
-    a, b = index.alias("a"), index.alias("b")
-    shared = F.ceil((F.col("a.size") + F.col("b.size")) * similarity / (1 + similarity) - 1e-9)
+    longer = sets.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
+    shorter = longer.filter(F.col("place") < needed(2 * similarity / (1 + similarity)))
+    both = F.col("a.size") + F.col("b.size")
+    shared = F.ceil(both * similarity / (1 + similarity) - 1e-9)
     possible = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
-    pairs = (a.join(b, (F.col("a.word") == F.col("b.word")) & (F.col("a.id") < F.col("b.id"))
-                    & (F.col("a.size") >= F.col("b.size") * similarity) & (F.col("b.size") >= F.col("a.size") * similarity)
-                    & (possible >= shared))
+    ordered = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.id") < F.col("b.id")))
+    pairs = (shorter.alias("a").join(longer.alias("b"), (F.col("a.word") == F.col("b.word")) & ordered
+                                     & (F.col("a.size") >= F.col("b.size") * similarity - 1e-9) & (possible >= shared)
+                                     & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * shared))
              .select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct())
     pairs.write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
+    pairs = spark.read.schema("x long, y long").parquet(f"{folder}/pairs")
     asked = pairs.select(F.explode(F.array("x", "y")).alias("id")).distinct()
-    asked.write.parquet(f"{folder}/asked")
-    full = (lines.join(spark.read.parquet(f"{folder}/asked"), "id").groupBy("id")
-            .agg(F.min("at").alias("at"), F.first("words").alias("words")))
-    full.write.parquet(f"{folder}/words")
+    (_marked(lines, asked).join(asked, "id", "left_semi").groupBy("id")
+     .agg(F.min(at).alias("at"), F.first("words").alias("words")).write.parquet(f"{folder}/words"))
     full = spark.read.parquet(f"{folder}/words")
     same = F.size(F.array_intersect("w1", "w2"))
     close = (pairs.join(full.select(F.col("id").alias("x"), F.col("at").alias("a1"), F.col("words").alias("w1")), "x")
              .join(full.select(F.col("id").alias("y"), F.col("at").alias("a2"), F.col("words").alias("w2")), "y")
              .withColumn("similarity", same / (F.size("w1") + F.size("w2") - same)).filter(F.col("similarity") >= similarity)
              .select(F.greatest("a1", "a2").alias("at"), F.least("a1", "a2").alias("first"), "similarity"))
-    same_words = (lines.select("id", "at").distinct().join(sets.select("id", F.col("at").alias("first")), "id")
+    same_words = (lines.select("id", at.alias("at")).distinct().join(sets.select("id", F.col("at").alias("first")), "id")
                   .select("at", "first", F.lit(1.0).alias("similarity")))
     return same_words.union(close).select(
         "at.doc_id", "at.line", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line").alias("first_line"), "similarity")
@@ -102,3 +134,12 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8
     nearest = F.min(F.struct((-F.col("similarity")).alias("far"), "first_doc_id", "first_line")).alias("near")
     return (links.groupBy("doc_id", "line").agg(nearest)
             .select("doc_id", "line", "near.first_doc_id", "near.first_line", (-F.col("near.far")).alias("similarity")))
+
+
+def without_repeated_lines(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """docs, with all columns, without the lines that are like an earlier one. Line breaks and other lines stay as they are."""
+    later = (repeated_lines(spark, docs, similarity).groupBy(F.col("doc_id").alias("_id"))
+             .agg(F.collect_set("line").alias("_lines")))
+    kept = F.array_join(F.filter(F.split("text", "\n", -1), lambda x, i: ~F.array_contains("_lines", i)), "\n")
+    marked = docs.join(later, docs["doc_id"] == F.col("_id"), "left")
+    return marked.withColumn("text", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)

@@ -2,7 +2,7 @@
 
 import random
 
-from callmart.llm.similar_lines import line_links, repeated_lines
+from callmart.llm.similar_lines import line_links, repeated_lines, without_repeated_lines
 
 
 def test_matches_all_pairs(spark):
@@ -22,6 +22,9 @@ def test_matches_all_pairs(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = {(r.doc_id, r.line): (-r.similarity, r.first_doc_id, r.first_line) for r in repeated_lines(spark, docs).collect()}
     assert found == want and len(want) > 50
+    clean = {(r.doc_id, r.text) for r in without_repeated_lines(spark, docs).collect() if r.doc_id is not None}
+    assert clean == {(d, t if d is None or not t else "\n".join(x for k, x in enumerate(t.split("\n")) if (d, k) not in want))
+                     for d, t in rows if d is not None}
 
 
 def test_all_links_between_wordings_are_kept(spark):
