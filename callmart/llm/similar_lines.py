@@ -2,9 +2,8 @@
 
 A line is the set of its words. The words of all lines are counted, and each
 line's words are ordered by rarity. Two lines of Jaccard similarity t or more
-must share a word among the first few of each, the prefix, and the shorter line
-needs only half as many; so lines meet under words that are rare and form small
-groups. A pair is left out at once if
+must share a word among the first few of each, the prefix; so lines meet under
+words that are rare and form small groups. A pair is left out at once if
 
 - the lengths differ too much,
 - the words that follow the shared one are too few to reach the similarity, or
@@ -44,7 +43,7 @@ def _word_class(word: Column) -> Column:
 
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line with words: its place, the hashes of its distinct words, and a hash of them all."""
-    words = F.transform(F.split(F.lower("text"), "\n", -1), lambda x: F.array_sort(F.array_distinct(F.transform(
+    words = F.transform(F.split(F.lower("text"), "\n", -1), lambda x: F.sort_array(F.array_distinct(F.transform(
         F.filter(F.split(x, SPACES), lambda w: w != ""), lambda w: F.xxhash64(w)))))
     parity = F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(_bit(w, 58)))
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(words).alias("line", "words"))
@@ -91,19 +90,19 @@ def line_links(spark: SparkSession, docs: DataFrame, similarity: float = 0.8) ->
     # A word is written as its class's rank before its hash, so that plain numbers sort by rarity.
     ranked = lambda w: F.shiftleft(F.get(rank, _word_class(w)).cast("long"), 47).bitwiseOR(F.shiftrightunsigned(w, 17))
     at, size = F.struct("doc_id", "line"), F.col("size")
-    needed = lambda share: (size - F.ceil(size * share - 1e-9) + 1).cast("int")
-    prefix = F.slice(F.array_sort(F.transform("words", ranked)), F.lit(1), needed(similarity))
+    prefix = F.slice(F.sort_array(F.transform("words", ranked)), F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    # Half of each number is enough to meet by, since pairs are verified.
+    prefix = F.transform(prefix, lambda w: F.shiftright(w, 32).cast("int"))
     # Lines with the same words are one entry, under its first place.
     (lines.select("id", at.alias("at"), "size", "parity", prefix.alias("prefix")).groupBy("id")
      .agg(F.min("at").alias("at"), *[F.first(c).alias(c) for c in ("size", "parity", "prefix")]).write.parquet(f"{folder}/sets"))
     sets = spark.read.parquet(f"{folder}/sets")
-    longer = sets.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
-    shorter = longer.filter(F.col("place") < needed(2 * similarity / (1 + similarity)))
+    index = sets.select("id", "size", "parity", F.posexplode("prefix").alias("place", "word"))
     both = F.col("a.size") + F.col("b.size")
     shared = F.ceil(both * similarity / (1 + similarity) - 1e-9)
     possible = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place"))
     ordered = (F.col("a.size") < F.col("b.size")) | ((F.col("a.size") == F.col("b.size")) & (F.col("a.id") < F.col("b.id")))
-    pairs = (shorter.alias("a").join(longer.alias("b"), (F.col("a.word") == F.col("b.word")) & ordered
+    pairs = (index.alias("a").join(index.alias("b"), (F.col("a.word") == F.col("b.word")) & ordered
                                      & (F.col("a.size") >= F.col("b.size") * similarity - 1e-9) & (possible >= shared)
                                      & (F.bit_count(F.col("a.parity").bitwiseXOR(F.col("b.parity"))) <= both - 2 * shared))
              .select(F.col("a.id").alias("x"), F.col("b.id").alias("y")).distinct())
