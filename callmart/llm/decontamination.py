@@ -45,19 +45,22 @@ def _shingles(hashes: Column, width: int) -> Column:
 
 
 def _with_simhash(df: DataFrame, shingles: str, name: str) -> DataFrame:
-    """Add the fingerprint whose bits are set in more than half of the shingles (up to 65,535 of them)."""
+    """Add the fingerprint whose bits are set in more than half of the shingles."""
 
-    def counts(lane: int) -> Column:
+    def counts(start: int, mask: int) -> Column:
         return F.aggregate(shingles, F.lit(0).cast("long"),
-                           lambda total, h: total + F.shiftrightunsigned(h, lane).bitwiseAND(LANE))
+                           lambda total, h: total + F.shiftrightunsigned(h, start).bitwiseAND(mask))
 
-    bits = []
-    for bit in range(64):
-        count = F.shiftrightunsigned(F.col("_lanes")[bit % 16], bit // 16 * 16).bitwiseAND(0xFFFF)
-        value = (1 << bit) - (2**64 if bit == 63 else 0)
-        bits.append(F.when(2 * count > F.size(shingles), F.lit(value)).otherwise(F.lit(0)))
-    return (df.withColumn("_lanes", F.array(*[counts(lane) for lane in range(16)]))
-            .withColumn(name, reduce(lambda a, b: a.bitwiseOR(b), bits)).drop("_lanes"))
+    def majority(count_of) -> Column:
+        values = [(1 << bit) - (2**64 if bit == 63 else 0) for bit in range(64)]
+        return reduce(lambda a, b: a.bitwiseOR(b), [
+            F.when(2 * count_of(bit) > F.size(shingles), F.lit(value)).otherwise(F.lit(0)) for bit, value in enumerate(values)])
+
+    # Four counters of 16 bits share a long; more shingles than they can count are counted bit by bit.
+    fits = F.size(shingles) <= 0xFFFF
+    lane = lambda bit: F.shiftrightunsigned(F.col("_lanes")[bit % 16], bit // 16 * 16).bitwiseAND(0xFFFF)
+    return (df.withColumn("_lanes", F.when(fits, F.array(*[counts(k, LANE) for k in range(16)])))
+            .withColumn(name, F.when(fits, majority(lane)).otherwise(majority(lambda bit: counts(bit, 1)))).drop("_lanes"))
 
 
 def _some_block_equal(a: Column, b: Column, radius: int) -> Column:
@@ -80,14 +83,14 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
 
     docs has doc_id and text, benchmark item_id and text. Text is compared in
     lower case, words are split at ASCII white space. Items of fewer than
-    `width` words, and NULL or empty texts, match nothing. Equal items are each
-    reported. Repeated documents are reported once; without doc_id, never.
+    `width` words are found where they stand word for word. NULL and empty texts
+    match nothing. Equal items are each reported. Repeated documents are reported once; without doc_id, never.
     """
     width = settings.width
     folder = work_folder(spark, "leaks")
-    items = (benchmark.select("item_id", _words(F.col("text")).alias("w")).distinct()
-             .select("item_id", F.size("w").alias("n_words"), F.transform("w", lambda w: F.xxhash64(w)).alias("h"))
-             .select("item_id", "n_words", _shingles(F.col("h"), width).alias("s")).filter("s is not null"))
+    hashed = (benchmark.select("item_id", _words(F.col("text")).alias("w")).distinct()
+              .select("item_id", F.size("w").alias("n_words"), F.transform("w", lambda w: F.xxhash64(w)).alias("h")))
+    items = hashed.select("item_id", "n_words", _shingles(F.col("h"), width).alias("s")).filter("s is not null")
     items = _with_simhash(items, "s", "item_print")
     items.write.parquet(f"{folder}/items")
     items = spark.read.parquet(f"{folder}/items")
@@ -119,9 +122,16 @@ def find_leaks(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,
                 .withColumn("similarity", F.col("shared") / (F.size("c") + F.size("s") - F.col("shared")))
                 .filter(F.col("similarity") >= settings.similarity))
     best = F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n"))
-    return (compared.groupBy("doc_id", "item_id").agg(best.alias("b"))
-            .select("doc_id", "item_id", (-F.col("b.before")).cast("long").alias("start_word"),
-                    F.col("b.n").cast("long").alias("n_words"), F.col("b.similarity").alias("similarity")))
+    found = (compared.groupBy("doc_id", "item_id").agg(best.alias("b"))
+             .select("doc_id", "item_id", (-F.col("b.before")).cast("long").alias("start_word"),
+                     F.col("b.n").cast("long").alias("n_words"), F.col("b.similarity").alias("similarity")))
+    short = hashed.filter((F.col("n_words") > 0) & (F.col("n_words") < width))
+    for (n,) in short.select("n_words").distinct().collect():  # at most width - 1 lengths
+        items = short.filter(F.col("n_words") == n).select("item_id", _shingles(F.col("h"), n)[0].alias("shingle"))
+        places = texts.select("doc_id", hashes).select("doc_id", F.posexplode(_shingles(F.col("h"), n)).alias("pos", "shingle"))
+        found = found.union(places.join(items, "shingle").groupBy("doc_id", "item_id").agg(F.min("pos").cast("long"))
+                            .select("*", F.lit(n).cast("long"), F.lit(1.0)))
+    return found
 
 
 def drop_leaking(spark: SparkSession, docs: DataFrame, benchmark: DataFrame,

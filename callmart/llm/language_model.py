@@ -243,7 +243,9 @@ def fit_language_model(spark: SparkSession, docs: DataFrame) -> LanguageModel:
     words, pairs = found["words"], found["pairs"]
     pair_cuts = _discounts(*[pairs[k] for k in ("n1", "n2", "n3", "n4")])
     shards = spark.range(0, 1 << bits, 1, 1 << bits)
-    seconds = merged(shards.mapInPandas(_contexts(folder, np.array(pair_cuts), bits), PACKED))["seconds"]
+    seconds = merged(shards.mapInPandas(_contexts(folder, np.array(pair_cuts), bits), PACKED)).get("seconds")
+    if not seconds or seconds["total"] != pairs["keys"]:  # a worker found only a part of the counted pairs
+        raise RuntimeError(f"{folder} isn't the same folder on all workers; spark.checkpoint.dir must be shared")
     cuts = _discounts(*[seconds[k] for k in ("n1", "n2", "n3", "n4")])
     more = seconds["keys"] - seconds["n1"] - seconds["n2"]
     rest = (cuts[1] * seconds["n1"] + cuts[2] * seconds["n2"] + cuts[3] * more) / seconds["total"]

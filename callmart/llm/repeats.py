@@ -193,6 +193,8 @@ def _fetch(settings: RepeatSettings):
             for at in range(0, len(batch), 200):
                 out = []
                 for doc, text, runs in batch.iloc[at:at + 200][["doc_id", "text", "runs"]].itertuples(index=False):
+                    if text is None:  # the runs are those of another row with this doc_id
+                        continue
                     text = text.encode("utf-8", "replace")
                     symbols = text.split() if settings.unit == "word" else text
                     for r in runs:
@@ -297,7 +299,8 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, settings: RepeatSetting
     spans lists the removed runs as [start, stop), in symbols; kept is the rest
     as UTF-8, words joined by one space, bytes as they are (a cut may fall within
     a character). NULL and empty texts have no symbols. Rows that repeat a
-    doc_id and its text count as one document and get equal results. Rows
+    doc_id and its text count as one document and get equal results; a NULL text
+    beside another under one doc_id has no symbols and changes nothing. Rows
     without doc_id have no place in the order and are left out.
     """
     folder = work_folder(spark, "repeats")

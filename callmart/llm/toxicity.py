@@ -149,11 +149,11 @@ class TextMatcher:
 
     def _quoted(self, words: list[str], i: int) -> bool:
         """A quotation mark opens before the word and closes after it, both within the window."""
-        for word in reversed(words[max(0, i - self.window):i + 1]):
-            if word.startswith(OPENING):
-                return any(w.rstrip(".,;:!?").endswith(CLOSING) for w in words[i:i + self.window + 1])
-            if word.rstrip(".,;:!?").endswith(CLOSING):
+        for place in range(i, max(0, i - self.window) - 1, -1):
+            if place < i and words[place].rstrip(".,;:!?").endswith(CLOSING):  # an earlier quotation has ended
                 return False
+            if words[place].startswith(OPENING):
+                return any(w.rstrip(".,;:!?").endswith(CLOSING) for w in words[i:i + self.window + 1])
         return False
 
 
@@ -298,8 +298,3 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     weight *= len(y) / weight.sum()
     weights = _logistic(_features(np.array(rows["counts"].tolist())), y, weight)
     return ToxicityModel(tuple(lexicon), tuple(map(float, weights)), settings, ordinary)
-
-
-def describe(model: ToxicityModel) -> str:
-    """The lexicon, weights and ordinary words as JSON, for people to review."""
-    return json.dumps({"terms": model.terms, "weights": model.weights, "ordinary": model.ordinary}, ensure_ascii=False)

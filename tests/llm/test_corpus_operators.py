@@ -50,7 +50,7 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     bench = spark.createDataFrame([*enumerate(map(" ".join, items)), (8, None), (9, "a b")], "item_id long, text string")
     found = {(r.doc_id, r.item_id, r.start_word) for r in decontamination.find_leaks(
         spark, docs, bench, decontamination.LeakSettings(similarity=0.7)).collect()}
-    assert found == {(7, 0, 30), (8, 1, 5)}
+    assert found == {(4, 9, 0), (7, 0, 30), (8, 1, 5)}  # the item of two words stands in the text of two words
     assert decontamination.find_leaks(spark, docs.limit(0), bench).count() == 0
 
 
@@ -144,3 +144,18 @@ def test_toxicity_terms_of_a_batch_with_one_class(spark):
     texts = spark.createDataFrame([("Blorp, blorp kim", 1)], "text string, toxic int")
     found = texts.mapInPandas(toxicity._candidate_terms, "term string, toxic int, texts long").collect()
     assert {tuple(r) for r in found} == {("blorp", 1, 1), ("blor*", 1, 1), ("blorp*", 1, 1), ("kim", 1, 1)}
+
+
+@pytest.mark.parametrize("size", [65_535, 65_600])
+def test_long_items_get_their_true_fingerprint(spark, size):
+    hashes = spark.range(size).select(F.xxhash64("id").alias("h")).agg(F.collect_list("h").alias("s"))
+    row = decontamination._with_simhash(hashes.withColumn("s", F.concat("s", F.array_repeat(F.col("s")[0], 40_000))), "s", "p").first()
+    want = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in row.s) > len(row.s))
+    assert row.p % 2**64 == want
+
+
+@pytest.mark.parametrize("text, quoted", [('"blorp is bad"', 1), ('"you blorp there"', 1), ('"you are a blorp"', 1),
+                                          ('"fine" you blorp', 0), ('you blorp "fine"', 0), ('"one" blorp "two"', 0)])
+def test_quoted_words_are_told_from_direct_ones(text, quoted):
+    exact, misspelled, found, _ = toxicity.TextMatcher(["blorp"], toxicity.ToxicitySettings()).counts(text)
+    assert (found, exact + misspelled) == (quoted, 1 - quoted)

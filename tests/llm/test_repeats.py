@@ -61,6 +61,14 @@ def test_first_occurrence_stays_when_a_row_is_there_twice(spark, near):
         assert (r.n_symbols, r.n_removed, bytes(r.kept)) == want[r.doc_id]
 
 
+def test_null_text_beside_another_of_the_same_id(spark):
+    text = " ".join(f"w{i}" for i in range(40))
+    rows = [(1, text + " end"), (2, "start " + text), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = remove_repeats(spark, docs, RepeatSettings("word", 20, 8)).collect()
+    assert sorted((r.doc_id, r.n_symbols, r.n_removed) for r in found) == [(1, 41, 0), (2, 0, 0), (2, 41, 40)]
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, kept string")
     assert remove_repeats(spark, docs, RepeatSettings("word", 20, 8)).count() == 0
