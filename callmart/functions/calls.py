@@ -140,9 +140,3 @@ FLAG_NAMES = (
     "flag_lost_que_short", "flag_no_talk_with_que_short", "flag_transfer",
     "flag_out_autodial", "flag_out_manual_call", "flag_disconnect",
 )
-
-
-def answered(settings: C.MartSettings = C.DEFAULT_MART, client: str | Column | None = "client") -> Column:
-    """True when an operator answered: an answered code, or a disconnect with talk."""
-    fl = disposition_flag_columns(settings, client)
-    return (fl["flag_answer"] + fl["flag_with_talk"]) > 0

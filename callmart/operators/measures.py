@@ -141,10 +141,6 @@ def hourly_measures(rows: DataFrame, names: Iterable[str] | None = None,
     return rows.groupBy(*keys).agg(*[measure(n).alias(n) for n in chosen])
 
 
-def needs_targets(names: Iterable[str]) -> bool:
-    return any(n in TARGET_MEASURES for n in names)
-
-
 def hourly_measure_table(calls: DataFrame, dictionary: DataFrame, targets: DataFrame | None,
                          names: Iterable[str] | None = None,
                          settings: C.MartSettings = C.DEFAULT_MART) -> DataFrame:
