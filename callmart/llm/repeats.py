@@ -16,6 +16,10 @@ How repeats are found without moving every suffix of the corpus:
    size. In each group a suffix tree is grown level by level; only nodes that
    still hold several suffixes go on. The nodes reached at depth `window` are the
    repeats, and their first suffix stays.
+3. An anchor whose suffixes outgrow a group, such as a phrase that stands in
+   every third text, is widened first. Each of its windows goes on to a longer
+   run of symbols around the anchor, until each group fits or the run fills the
+   window. Windows that are equal throughout need no tree, only their first place.
 
 A passage copied into a large part of all documents sends one row per batch of
 documents to its group, not one per copy.
@@ -25,6 +29,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -37,6 +43,7 @@ BLOCK = 1 << 19  # symbols hashed at a time
 PLACES = (1 << 20) - 1  # low bits of a hash that give way to its place in the block
 BASE = 0x9E3779B97F4A7C15
 GROUP_SYMBOLS = 4_000_000
+PIECE = "key long, doc_id long, first long, count int, core short, piece binary"
 SPACES = np.zeros(256, bool)
 SPACES[[9, 10, 11, 12, 13, 32]] = True
 BYTE_CODES = np.random.default_rng(7).integers(0, 2**64, 256, np.uint64)
@@ -108,7 +115,10 @@ def _symbols(texts: list[bytes], unit: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def anchored_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Runs of neighbouring windows with one anchor: (text number, first window, windows, anchor hash, hash of all)."""
+    """Runs of neighbouring windows with one anchor.
+
+    (text number, first window, windows, symbols from there to the anchor, anchor hash, hash of all the run covers)
+    """
     inside = np.zeros(len(symbols) + 1, np.int8)
     full = np.flatnonzero(np.diff(bounds) >= window)
     np.add.at(inside, bounds[full], 1)
@@ -132,9 +142,9 @@ def anchored_runs(symbols: np.ndarray, bounds: np.ndarray, window: int, gram: in
         shape = (place * 4096 + count).astype(np.uint64) * np.uint64(0x94D049BB133111EB)
         whole = _mixed((sums[last + window - 1] - sums[first]) * INVERSES[first] + shape)
         text = np.searchsorted(bounds, first + at, "right") - 1
-        found.append((text, first + at - bounds[text], count, grams[anchor[first]], whole))
+        found.append((text, first + at - bounds[text], count, place, grams[anchor[first]], whole))
     if not found:
-        return tuple(np.empty(0, t) for t in (int, int, int, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (int, int, int, int, np.uint64, np.uint64))
     return tuple(map(np.concatenate, zip(*found)))
 
 
@@ -175,12 +185,13 @@ def _find_runs(settings: RepeatSettings):
             for part in _chunks(np.array([len(t) for t in texts]), 4 << 20):
                 text, *rest = anchored_runs(*_symbols(texts[part], settings.unit), settings.window, settings.gram)
                 parts.append((ids[part][text], *rest))
-            doc, first, count, key, whole = map(np.concatenate, zip(*parts))
+            doc, first, count, core, key, whole = map(np.concatenate, zip(*parts))
             # Copies within the batch are settled here, and leave the crowded group.
             known = _later_copies(doc, first, key, whole)
             key = np.where(known, _mixed(key + (doc * 64 + first).astype(np.uint64)), key)
             yield pd.DataFrame({"key": key.view(np.int64), "whole": whole.view(np.int64), "doc_id": doc,
-                                "first": first, "count": count.astype(np.int32), "known": known})
+                                "first": first, "count": count.astype(np.int32), "core": core.astype(np.int16),
+                                "known": known})
 
     return run
 
@@ -199,13 +210,62 @@ def _fetch(settings: RepeatSettings):
                     symbols = text.split() if settings.unit == "word" else text
                     for r in runs:
                         piece = symbols[r["first"]:r["first"] + r["count"] + settings.window - 1]
-                        out.append((r["key"], doc, r["first"], r["count"],
+                        out.append((r["key"], doc, r["first"], r["count"], r["core"],
                                     b" ".join(piece) if settings.unit == "word" else piece))
-                yield pd.DataFrame(out, columns=["key", "doc_id", "first", "count", "piece"])
+                yield pd.DataFrame(out, columns=["key", "doc_id", "first", "count", "core", "piece"])
 
     return run
 
 
+def _widen(settings: RepeatSettings, shared: int, more: int):
+    """Regroup windows that share a core of `shared` symbols by one that is `more` symbols longer.
+
+    Windows with `more` symbols or more before their core take it in to the left, all others to the right, where they
+    have as many. Equal windows hold their core at equal places, so they stay together.
+    """
+    join = b" ".join if settings.unit == "word" else bytes
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc, first, count, core, piece in batch[["doc_id", "first", "count", "core", "piece"]].itertuples(index=False):
+                symbols = piece.split() if settings.unit == "word" else piece
+                turn = min(max(core - more + 1, 0), count)
+                for begin, end, start in ((0, turn, core - more), (turn, count, core)):
+                    if begin < end:
+                        key = blake2b(join(symbols[start:start + shared + more]), digest_size=8).digest()
+                        out.append((int.from_bytes(key, "little", signed=True), doc, first + begin, end - begin,
+                                    start - begin, join(symbols[begin:end - 1 + settings.window])))
+            yield pd.DataFrame(out, columns=["key", "doc_id", "first", "count", "core", "piece"])
+
+    return run
+
+
+def split_crowded(spark: SparkSession, pieces: DataFrame, settings: RepeatSettings, limit: int,
+                  folder: str) -> tuple[DataFrame, DataFrame]:
+    """Regroup pieces until no key has more than `limit` symbols: (pieces, repeats found on the way).
+
+    The repeats are windows of keys that stay crowded until their windows are known to be equal throughout.
+    """
+    shared, fitting = settings.gram, []
+    while True:
+        pieces.write.parquet(f"{folder}/by_{shared}")
+        pieces = spark.read.schema(PIECE).parquet(f"{folder}/by_{shared}")
+        if shared == settings.window:
+            break
+        (pieces.groupBy("key").agg(F.sum(F.col("count") + settings.window).alias("symbols")).filter(F.col("symbols") > limit)
+         .select("key").write.parquet(f"{folder}/crowded_{shared}"))
+        crowded = spark.read.schema("key long").parquet(f"{folder}/crowded_{shared}")
+        fitting.append(pieces.join(crowded, "key", "left_anti"))
+        more = (settings.window - shared + 1) // 2
+        pieces = pieces.join(crowded, "key", "left_semi").mapInPandas(_widen(settings, shared, more), PIECE)
+        shared += more
+    place = F.struct("doc_id", "first")
+    copies = (pieces.join(pieces.groupBy("key").agg(F.min(place).alias("earliest")), "key").filter(place != F.col("earliest"))
+              .select("doc_id", "first", "count"))
+    return reduce(DataFrame.union, fitting), copies
+
+
 def deep_nodes(columns: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Grow a suffix tree one column of symbols at a time; return the suffixes in nodes of full depth, and their nodes.
 
@@ -293,7 +353,8 @@ def _remove(settings: RepeatSettings):
     return run
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, settings: RepeatSettings) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, settings: RepeatSettings,
+                   group_symbols: int = GROUP_SYMBOLS) -> DataFrame:
     """(doc_id, n_symbols, n_removed, spans, kept) for each row of docs(doc_id, text).
 
     spans lists the removed runs as [start, stop), in symbols; kept is the rest
@@ -301,29 +362,34 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, settings: RepeatSetting
     a character). NULL and empty texts have no symbols. Rows that repeat a
     doc_id and its text count as one document and get equal results; a NULL text
     beside another under one doc_id has no symbols and changes nothing. Rows
-    without doc_id have no place in the order and are left out.
+    without doc_id have no place in the order and are left out. group_symbols
+    bounds what one anchor brings to a task.
     """
     folder = work_folder(spark, "repeats")
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").filter("doc_id is not null")
     runs = texts.mapInPandas(_find_runs(settings),
-                             "key long, whole long, doc_id long, first long, count int, known boolean")
+                             "key long, whole long, doc_id long, first long, count int, core short, known boolean")
     group = Window.partitionBy("key")
     before = F.lag(F.struct("whole", "doc_id", "first")).over(group.orderBy("whole", "doc_id", "first"))
     copy = (before["whole"] == F.col("whole")) & ~((before["doc_id"] == F.col("doc_id")) & (before["first"] == F.col("first")))
     (runs.withColumn("repeat", F.col("known") | F.coalesce(copy, F.lit(False)))
      .withColumn("open", F.min("whole").over(group) != F.max("whole").over(group))
-     .filter("repeat or open").select("key", "doc_id", "first", "count", "repeat")
+     .filter("repeat or open").select("key", "doc_id", "first", "count", "core", "repeat")
      .write.parquet(f"{folder}/runs"))
-    found = spark.read.schema("key long, doc_id long, first long, count int, repeat boolean").parquet(f"{folder}/runs")
+    found = spark.read.schema("key long, doc_id long, first long, count int, core short, repeat boolean").parquet(f"{folder}/runs")
     open_runs = found.filter("not repeat")
-    symbols = open_runs.agg(F.sum(F.col("count") + settings.window)).first()[0] or 0
-    groups = 1 + symbols // GROUP_SYMBOLS * (6 if settings.unit == "word" else 1)
-    asked = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "count")).alias("runs"))
-    pieces = (texts.join(asked, "doc_id")
-              .mapInPandas(_fetch(settings), "key long, doc_id long, first long, count int, piece binary"))
+    length = F.sum(F.col("count") + settings.window).alias("symbols")
+    symbols, most = open_runs.groupBy("key").agg(length).agg(F.sum("symbols"), F.max("symbols")).first()
+    asked = open_runs.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "count", "core")).alias("runs"))
+    pieces = texts.join(asked, "doc_id").mapInPandas(_fetch(settings), PIECE)
+    marks = found.filter("repeat").select("doc_id", "first", "count")
+    if (most or 0) > group_symbols:
+        pieces, copies = split_crowded(spark, pieces, settings, group_symbols, folder)
+        marks, symbols = marks.union(copies), pieces.agg(length).first()[0]
+    groups = 1 + (symbols or 0) // group_symbols * (6 if settings.unit == "word" else 1)
     rest = (pieces.groupBy(F.pmod(F.xxhash64("key"), F.lit(groups)).alias("part"))
             .applyInPandas(_settle(settings), "doc_id long, first long, count int"))
-    marks = (found.filter("repeat").select("doc_id", "first", "count").union(rest)
+    marks = (marks.union(rest)
              .groupBy("doc_id").agg(F.collect_list(F.struct("first", "count")).alias("runs")))
     return (texts.join(marks, "doc_id", "left")
             .mapInPandas(_remove(settings), "doc_id long, n_symbols long, n_removed long, "

@@ -1,10 +1,11 @@
 """Repeat removal against a plain search that remembers every window."""
 
 import random
+from collections import Counter, defaultdict
 
 import pytest
 
-from callmart.llm.repeats import RepeatSettings, remove_repeats
+from callmart.llm.repeats import PIECE, WORDS, RepeatSettings, remove_repeats, split_crowded
 
 
 def plain(rows, unit, window):
@@ -49,6 +50,38 @@ def test_matches_plain_search(spark, unit, window, gram):
         assert sum(b - a for a, b in r.spans) == r.n_removed
 
 
+@pytest.mark.parametrize("unit,window,gram", [("word", 6, 3), ("byte", 20, 7)])
+def test_small_groups_find_the_same(spark, unit, window, gram):
+    rows = corpus(window)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    want = plain(rows, unit, window)
+    for r in remove_repeats(spark, docs, RepeatSettings(unit, window, gram), group_symbols=100).collect():
+        assert (r.n_symbols, r.n_removed, bytes(r.kept)) == want[r.doc_id], r.doc_id
+
+
+def test_a_phrase_in_every_text_is_split(spark, tmp_path):
+    draw, phrase = random.Random(5), [f"p{i}" for i in range(8)]
+    texts = [draw.choices("abcdefgh", k=12) + phrase + draw.choices("abcdefgh", k=12) for _ in range(300)]
+    texts += [texts[0][:12] + phrase + ["x"] * 12 for _ in range(40)]  # windows that are equal throughout
+    rows = [(1, i, 0, 13, 12, " ".join(t).encode()) for i, t in enumerate(texts)]
+    limit = 800
+    pieces, copies = split_crowded(spark, spark.createDataFrame(rows, PIECE), WORDS, limit, str(tmp_path))
+    sizes, places, seen = Counter(), defaultdict(set), defaultdict(set)
+    for r in pieces.collect():
+        sizes[r.key] += r["count"] + 20
+        for i in range(r["count"]):
+            places[r.doc_id, r["first"] + i].add(r.key)
+    assert 1 < len(sizes) and max(sizes.values()) <= limit
+    for doc, text in enumerate(texts):
+        for i in range(13):
+            seen[tuple(text[i:i + 20])].add((doc, i))
+    gone = {(r.doc_id, r["first"]) for r in copies.collect()}
+    assert gone
+    for same in seen.values():  # equal windows meet in one group, or all but the first are known to be repeats
+        keys = {k for place in same for k in places[place]}
+        assert len(keys) == 1 and not same & gone or not keys and same & gone == same - {min(same)}
+
+
 @pytest.mark.parametrize("near", [False, True])
 def test_first_occurrence_stays_when_a_row_is_there_twice(spark, near):
     words = [f"w{i}" for i in range(90)]  # a made-up text that repeats a passage of its own
