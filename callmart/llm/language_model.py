@@ -1,7 +1,8 @@
 """An interpolated modified Kneser-Ney bigram model, for the log-probability and perplexity of texts.
 
 Words and word pairs are counted over the whole corpus. Each task sends its
-counts as packed arrays, dealt by the first bits of a word's hash, and each
+counts as packed arrays, dealt by the first bits of a hash of the word or of
+both words, so that pairs with a frequent word spread over all shards. Each
 shard of the model is merged from them into sorted arrays of hashes and counts.
 These are files that the scoring workers map into memory: all tasks on a machine
 share one copy, and only the parts that are looked up are read.
@@ -29,6 +30,22 @@ START, END = np.uint64(1), np.uint64(2)  # stand for a text's borders among the
 PACKED = "kind string, shard int, keys binary, counts binary"
 STATS = "kind string, total long, keys long, n1 long, n2 long, n3 long, n4 long"
 HALF = np.uint64(32)
+MIX = 0x9E3779B97F4A7C15
+UNMIX = np.uint64(pow(MIX, -1, 2**64))
+TIMES = ("once", "twice", "more")  # by first word: its pairs seen once, twice, more often
+
+
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for two words, from 32 bits of each, whose leading bits depend on both."""
+    x = ((first >> HALF << HALF) | (second >> HALF)) * np.uint64(MIX)
+    return (x ^ (x >> HALF)) * np.uint64(MIX)
+
+
+def pair_halves(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What a pair's key keeps of its two words, as leading bits."""
+    x = keys * UNMIX
+    x = (x ^ (x >> HALF)) * UNMIX
+    return x >> HALF << HALF, x << HALF
 
 
 class Tokens:
@@ -43,7 +60,7 @@ class Tokens:
         self.codes = np.insert(codes, ends, END)
         before = np.concatenate([[START], self.codes[:-1]])
         before[before == END] = START
-        self.pairs = (before >> HALF << HALF) | (self.codes >> HALF)
+        self.pairs = pair_keys(before, self.codes)
         self.before = before
 
 
@@ -109,18 +126,19 @@ def _merge(folder: str):
     return run
 
 
-def _contexts(folder: str, discounts: np.ndarray, bits: int):
-    """From each shard of pairs: what each first word leaves to the unigrams, and how many first words each second has."""
+def _contexts(folder: str, bits: int):
+    """From each shard of pairs: how many first words each second has, and how many pairs of each count each first has."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for shard in (int(i) for batch in batches for i in batch["id"]):
             path = f"{folder}/pairs/{shard:08d}"
             if os.path.exists(f"{path}.keys"):
-                keys, counts = np.load(f"{path}.keys"), np.load(f"{path}.values").astype(np.int64)
-                first = np.flatnonzero(np.concatenate([[True], keys[1:] >> HALF != keys[:-1] >> HALF]))
-                left = np.add.reduceat(discounts[np.minimum(counts, 3)], first) / np.add.reduceat(counts, first)
-                _save(f"{folder}/left/{shard:08d}", keys=keys[first] >> HALF << HALF, values=left.astype(np.float32))
-                yield _packed("seconds", *np.unique(keys << HALF, return_counts=True), bits)
+                first, second = pair_halves(np.load(f"{path}.keys"))
+                level = np.minimum(np.load(f"{path}.values"), 3)
+                yield _packed("seconds", *np.unique(second, return_counts=True), bits)
+                for k, kind in enumerate(TIMES, 1):
+                    if (level == k).any():
+                        yield _packed(kind, *np.unique(first[level == k], return_counts=True), bits)
 
     return run
 
@@ -173,6 +191,12 @@ class LanguageModel:
     second_cuts: tuple[float, ...] = (0.0, 0.5, 0.5, 0.5)
     rest: float = 1.0
 
+    def arrays(self) -> dict[str, SortedArrays]:
+        """The model's files, opened where this is called."""
+        if self.tokens and not os.path.isdir(self.folder):
+            raise RuntimeError(f"{self.folder} isn't on this worker; spark.checkpoint.dir must be shared")
+        return {k: SortedArrays(f"{self.folder}/{k}", self.bits) for k in ("words", "pairs", "seconds", *TIMES)}
+
     def log_tokens(self, tokens: Tokens, arrays: dict[str, SortedArrays]) -> tuple[np.ndarray, np.ndarray]:
         """For each token its count in training and its log10 probability after the one before."""
         words, which = np.unique(tokens.codes, return_inverse=True)
@@ -186,7 +210,9 @@ class LanguageModel:
         own = seen - np.array(self.pair_cuts)[np.minimum(seen, 3).astype(int)]
         firsts, first = np.unique(tokens.before, return_inverse=True)
         times = np.maximum(arrays["words"].get(np.where(firsts == START, END, firsts)), 1)
-        left = arrays["left"].get(firsts >> HALF << HALF, 1.0)
+        halves, half = np.unique(firsts >> HALF << HALF, return_inverse=True)
+        left = sum(cut * arrays[kind].get(halves) for kind, cut in zip(TIMES, self.pair_cuts[1:]))[half] / times
+        left = np.where(left > 0, left, 1.0)  # a word that no text had leaves all to the unigrams
         return counts[which], np.log10(own[pair] / times[first] + left[first] * single[which])
 
     def score(self, text: Column | str) -> Column:
@@ -196,7 +222,7 @@ class LanguageModel:
 
         @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
         def scores(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            arrays = {k: SortedArrays(f"{self.folder}/{k}", self.bits) for k in ("words", "pairs", "left", "seconds")}
+            arrays = self.arrays()
             whole = self.tokens + 0.5 * (self.distinct + 1)
             for texts in batches:
                 parts = []
@@ -243,7 +269,7 @@ def fit_language_model(spark: SparkSession, docs: DataFrame) -> LanguageModel:
     words, pairs = found["words"], found["pairs"]
     pair_cuts = _discounts(*[pairs[k] for k in ("n1", "n2", "n3", "n4")])
     shards = spark.range(0, 1 << bits, 1, 1 << bits)
-    seconds = merged(shards.mapInPandas(_contexts(folder, np.array(pair_cuts), bits), PACKED)).get("seconds")
+    seconds = merged(shards.mapInPandas(_contexts(folder, bits), PACKED)).get("seconds")
     if not seconds or seconds["total"] != pairs["keys"]:  # a worker found only a part of the counted pairs
         raise RuntimeError(f"{folder} isn't the same folder on all workers; spark.checkpoint.dir must be shared")
     cuts = _discounts(*[seconds[k] for k in ("n1", "n2", "n3", "n4")])
