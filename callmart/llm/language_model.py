@@ -259,7 +259,8 @@ def fit_language_model(spark: SparkSession, docs: DataFrame) -> LanguageModel:
     bits = max(0, int(size // SHARD_BYTES).bit_length())
 
     def merged(packed: DataFrame) -> dict[str, dict]:
-        stats = packed.groupBy("kind", "shard").applyInPandas(_merge(folder), STATS)
+        # As many tasks as shards, so that a task reads about as much however large the corpus is.
+        stats = packed.repartition(1 << bits, "kind", "shard").groupBy("kind", "shard").applyInPandas(_merge(folder), STATS)
         sums = stats.groupBy("kind").agg(*[F.sum(c).alias(c) for c in ("total", "keys", "n1", "n2", "n3", "n4")])
         return {r["kind"]: r.asDict() for r in sums.collect()}
 
