@@ -23,6 +23,7 @@ from callmart.session import work_folder
 
 SCHEDULED = 1_000_000  # blocks of the schedule held at a time
 BUCKETS = 256  # a source is numbered in this many parts, so no task holds a whole source
+BROADCAST_ROWS = 1_000_000  # of a source's name and two numbers; a longer table is left to Spark
 
 
 def pfair_slots(weights: dict[str | None, float], blocks: dict[str | None, int]) -> Iterator[tuple[str | None, int, int]]:
@@ -87,9 +88,11 @@ def mixed_positions(spark: SparkSession, docs: DataFrame, weights: dict[str | No
     before = F.coalesce(F.sum("count").over(Window.partitionBy("source").orderBy("part")
                                             .rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     offsets = counts.select(F.col("source").alias("s"), F.col("part").alias("p"), before.alias("before"))
+    if len(sizes) * BUCKETS <= BROADCAST_ROWS:
+        offsets = F.broadcast(offsets)
     number = F.row_number().over(Window.partitionBy("source", "part").orderBy("doc_id")) - 1
     numbered = (rows.withColumn("number", number)
-                .join(F.broadcast(offsets), F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
+                .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("part") == F.col("p")))
                 .select("row", "source", (F.col("before") + F.col("number")).alias("number")))
     blocks = numbered.select("row", "source", F.floor(F.col("number") / block_rows).alias("block"),
                              (F.col("number") % block_rows).cast("int").alias("place"))
