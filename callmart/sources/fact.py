@@ -22,6 +22,8 @@ from callmart import schemas
 from callmart.functions.timefns import ntz
 from callmart.sources.tables import write_parquet
 
+FILES_PER_DAY = 8  # a merge writes each day in at most this many files, by as many tasks
+
 
 def split_valid(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fact rows, quarantined rows): a NULL call_id or start_time is quarantined."""
@@ -59,8 +61,11 @@ def replace_days(rows: DataFrame, days: DataFrame, path: str) -> None:
     """
     (column,) = days.columns
     marked = rows.unionByName(days.distinct(), allowMissingColumns=True)
-    (marked.hint("rebalance", column).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
+    _overwrite_days(marked.hint("rebalance", column), column, path)
+
+
+def _overwrite_days(rows: DataFrame, column: str, path: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 
 def latest_versions(rows: DataFrame, key: str = "call_id", version: str = "loaded_at") -> DataFrame:
@@ -73,6 +78,27 @@ def latest_versions(rows: DataFrame, key: str = "call_id", version: str = "loade
     return best.select("_row.*")
 
 
+def newest_by_day(rows: DataFrame, places: DataFrame, days: DataFrame) -> DataFrame:
+    """The newest version of every call in rows, on its start_day, and a marker for each of the days.
+
+    places has (call_id, loaded_at, start_day) of all versions of calls that may
+    have moved. Whole rows are shuffled once, to the files of their day: moves are
+    found in places, and a note on each day that a call has left removes it there.
+    """
+    cols = [f.name for f in schemas.CALL_RECORDS.fields]
+    newest = F.max(F.struct("loaded_at", "start_day")).alias("newest")
+    left = (places.groupBy("call_id").agg(newest, F.collect_set(F.struct("start_day")).alias("days")).filter(F.size("days") > 1)
+            .select("call_id", "newest", F.explode("days.start_day").alias("start_day"))
+            .filter(~F.col("start_day").eqNullSafe(F.col("newest.start_day")))
+            .select("call_id", "newest.loaded_at", "start_day", F.lit(True).alias("left")))
+    noted = (rows.withColumn("left", F.lit(False)).unionByName(left, allowMissingColumns=True)
+             .unionByName(days, allowMissingColumns=True)
+             .withColumn("part", F.pmod("call_id", F.lit(FILES_PER_DAY))).repartition("start_day", "part"))
+    return (noted.groupBy("start_day", "part", "call_id")
+            .agg(F.max_by(F.struct(*cols, "left"), F.struct("loaded_at", "left")).alias("row"))
+            .filter(~F.coalesce("row.left", F.lit(False))).select(*[f"row.{c}" for c in cols], "start_day"))
+
+
 def upsert_call_records(spark: SparkSession, fact_path: str, batch: DataFrame) -> None:
     """Merge a batch into the stored fact by call_id, keeping each call's newest version.
 
@@ -82,19 +108,21 @@ def upsert_call_records(spark: SparkSession, fact_path: str, batch: DataFrame) -
     again changes nothing. Rows without call_id are left out.
     """
     cols = [f.name for f in schemas.CALL_RECORDS.fields]
-    batch = latest_versions(batch.select(*cols).filter("call_id is not null")).withColumn("start_day", F.to_date("start_time"))
-    days = batch.select("start_day")
+    rows = batch.select(*cols).filter("call_id is not null").withColumn("start_day", F.to_date("start_time"))
+    places = rows.select("call_id", "loaded_at", "start_day")
     if path_exists(spark, fact_path):
         fact = read_fact(spark, fact_path)
-        days = days.union(fact.join(batch.select("call_id"), "call_id", "left_semi").select("start_day"))
+        places = places.union(fact.select(*places.columns).join(rows.select("call_id"), "call_id", "left_semi"))
         # One row per calendar day; as literals they prune the folders that are read.
-        touched = [r[0] for r in days.distinct().collect()]
+        touched = [r[0] for r in places.select("start_day").distinct().collect()]
         if not touched:
             return
         days = spark.createDataFrame([(d,) for d in touched], "start_day date")
         within = F.col("start_day").isin([d for d in touched if d]) | (F.col("start_day").isNull() & F.lit(None in touched))
-        batch = latest_versions(fact.filter(within).unionByName(batch))
-    replace_days(batch, days, fact_path)
+        rows = fact.filter(within).unionByName(rows)
+    else:
+        days = places.select("start_day").distinct()
+    _overwrite_days(newest_by_day(rows, places, days), "start_day", fact_path)
 
 
 def write_fact(calls: DataFrame, path: str) -> None:

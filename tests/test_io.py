@@ -59,3 +59,19 @@ def test_upsert_keeps_newest_version_and_is_idempotent(spark):
         fact.upsert_call_records(spark, path, batch)
         last = fact.read_fact(spark, path).collect()
         assert [r.disposition for r in last] == [batch.first().disposition]
+
+
+def test_merge_shuffles_whole_rows_once_and_follows_moved_calls(spark, capsys):
+    at = lambda day: dt.datetime(2024, 1, day, 12)
+    moves = [(1, 1, 1), (1, 2, 2), (1, 3, 3), (2, 1, 1), (2, 2, 2), (2, 1, 3), (3, 2, 1), (3, 2, 1)]
+    rows = (calls(spark, [dict(call_id=c, start_time=at(day), loaded_at=at(loaded)) for c, day, loaded in moves])
+            .withColumn("start_day", F.to_date("start_time")))
+    newest = fact.newest_by_day(rows, rows.select("call_id", "loaded_at", "start_day"), rows.select("start_day").distinct())
+    capsys.readouterr()
+    newest.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    shuffles = [step for step in steps if ") Exchange" in step.split("\n")[0]]
+    assert len(shuffles) > 1 and sum("disposition" in step for step in shuffles) == 1
+    found = newest.collect()
+    assert sorted((r.call_id, r.start_day.day, r.loaded_at.day) for r in found if r.call_id) == [(1, 3, 3), (2, 1, 3), (3, 2, 1)]
+    assert sorted(r.start_day.day for r in found if r.call_id is None) == [1, 2, 3]
