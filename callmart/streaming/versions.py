@@ -3,8 +3,8 @@
 Exact repeats share call_id and loaded_at, so de-duplication keys on that pair.
 A call can also be delivered again with a corrected outcome, at any time and
 with another start. `keep_current` keeps results by day over the newest version
-of every call: the stream's state knows the days that a call was ever on, and
-each micro-batch computes only the days of its calls anew.
+of every call: the stored rows tell the days that a call was ever on, and each
+micro-batch computes only the days of its calls anew.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ from callmart import schemas
 from callmart.functions import calls as X
 
 _COLUMNS = [f.name for f in schemas.CALL_RECORDS.fields]
-_STORED = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("here", T.BooleanType()),
-                        T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+_STORED = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+_REPEATED = "call_id long, newest struct<loaded_at: timestamp_ntz, day: date>, days array<struct<day: date>>, batch long"
 
 
 def dedup_versions(stream: DataFrame) -> DataFrame:
@@ -28,50 +28,62 @@ def dedup_versions(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["call_id", "loaded_at"])
 
 
-def changed_calls(stream: DataFrame) -> DataFrame:
-    """(call_id, row, days) of each call that a micro-batch brings: its newest version and every local day it was ever on.
-
-    The stream's state holds one row per call, so nothing stored has to be read
-    to tell what a correction replaces. Calls without a start have a NULL day.
-    """
-    return (stream.select(*_COLUMNS, F.struct(X.local_day().alias("day")).alias("_day")).groupBy("call_id")
-            .agg(F.max_by(F.struct(*_COLUMNS), "loaded_at").alias("row"), F.collect_set("_day").alias("days")))
-
-
 def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]):
     """Keep summarise(calls) current over the newest version of every call; read it with `current_results`.
 
     summarise must compute each local day from that day's calls alone. Each
-    micro-batch notes on every day that a changed call was ever on where the call
-    is now, then reads and computes just these days. Its cost follows the calls
-    it brings and the size of their days, not the length of the history. Every
-    micro-batch writes folders of its own, so a batch that is repeated after a
-    restart changes nothing.
+    micro-batch stores its rows by day and looks up their call ids among all
+    stored rows, in three narrow columns. Calls that came more than once are noted
+    with their newest version and every day they were ever on; calls without a
+    start have a NULL day. Then just the days of these notes and of the new rows
+    are computed anew. Every micro-batch writes folders of its own, so a batch
+    that is repeated after a restart changes nothing.
     """
+    spark = stream.sparkSession
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
 
         def write(df: DataFrame, name: str, *partitions: str) -> None:
             df.write.mode("overwrite").partitionBy(*partitions).parquet(f"{path}/{name}/batch={batch_id}")
 
-        notes = batch.select("row.*", F.explode("days.day").alias("day"))
-        write(notes.withColumn("here", F.col("day").eqNullSafe(X.local_day())).hint("rebalance", "day"), "versions", "day")
-        versions = spark.read.schema(_STORED).parquet(f"{path}/versions").filter(F.col("batch") <= batch_id)
+        def read(name: str, schema: T.StructType | str) -> DataFrame:
+            return spark.read.schema(schema).parquet(f"{path}/{name}").filter(F.col("batch") <= batch_id)
+
+        write(batch.withColumn("day", X.local_day()).hint("rebalance", "day"), "versions", "day")
+        stored, new = read("versions", _STORED), F.col("batch") == batch_id
+        write(_repeated(stored, stored.filter(new)), "repeated")
+        repeated = read("repeated", _REPEATED)
         # One row per calendar day; as literals they prune the folders that are read.
-        touched = [r[0] for r in versions.filter(F.col("batch") == batch_id).select("day").distinct().collect()]
+        days = stored.filter(new).select("day").union(repeated.filter(new).select(F.explode("days.day"))).distinct()
+        touched = [r[0] for r in days.collect()]
         write(spark.createDataFrame([(d,) for d in touched], "day date"), "days")
         within = F.col("day").isin([d for d in touched if d]) | (F.col("day").isNull() & F.lit(None in touched))
-        newest = (versions.filter(within).groupBy("day", "call_id")
-                  .agg(F.max_by(F.struct(*_COLUMNS, "here"), F.struct("loaded_at", "batch")).alias("_row")))
-        write(summarise(newest.select("_row.*").filter("here").drop("here")), "results")
+        write(summarise(_newest(stored.filter(within), repeated)), "results")
 
-    query = (changed_calls(stream).writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+    query = (stream.select(*_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(update).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
 
 
+def _repeated(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """(call_id, newest, days) of the calls in new that have more than one stored row."""
+    ids = new.select(F.col("call_id").alias("_id"))
+    return (stored.select("call_id", "loaded_at", "day").join(ids, F.col("call_id").eqNullSafe(F.col("_id")), "left_semi")
+            .groupBy("call_id").agg(F.max(F.struct("loaded_at", "day")).alias("newest"),
+                                    F.collect_set(F.struct("day")).alias("days"), F.count(F.lit(1)).alias("n"))
+            .filter("n > 1").drop("n"))
+
+
+def _newest(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """The rows that are the newest version of their call, each once. Only repeated calls have to be compared."""
+    newest = repeated.groupBy(F.col("call_id").alias("_id")).agg(F.max("newest").alias("_newest"))
+    marked = rows.join(newest, F.col("call_id").eqNullSafe(F.col("_id")), "left")
+    current = F.struct("loaded_at", "day").eqNullSafe(F.col("_newest"))
+    return (marked.filter(F.col("_newest").isNull()).select(*_COLUMNS)
+            .union(marked.filter(F.col("_newest").isNotNull() & current).select(*_COLUMNS).dropDuplicates(["call_id"])))
+
+
 def current_results(spark: SparkSession, path: str, day: str) -> DataFrame:
     """The results `keep_current` wrote at path: each day as the last batch that touched it left it."""
     last = (spark.read.schema("day date, batch long").parquet(f"{path}/days")

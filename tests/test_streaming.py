@@ -44,6 +44,14 @@ def test_results_stay_current_over_restarts(spark):
     assert {d for b, d in days if b == 2} == {1, None}  # the last arrivals touch no other day
 
 
+def test_current_results_need_no_stream_state(spark):
+    out = work_folder(spark, "test_stateless")
+    calls(spark, ARRIVALS[0]).write.parquet(out + "/feed")
+    stream = spark.readStream.schema(schemas.CALL_RECORDS).parquet(out + "/feed")
+    query = versions.keep_current(stream, out + "/table", out + "/checkpoint", hourly.hourly_volume)
+    assert [(p.numInputRows, len(p.stateOperators)) for p in query.recentProgress] == [(len(ARRIVALS[0]), 0)]
+
+
 def test_late_rows_are_counted_once_over_restarts(spark):
     out = work_folder(spark, "test_late")
     late = [call(1, 1, 9), call(2, 1, 1)], [call(3, 1, 9), call(4, 2, 9)], []
