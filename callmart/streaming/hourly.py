@@ -11,6 +11,8 @@ from callmart.functions.timefns import add_hours, hour_start
 from callmart.operators.measures import GROUP_KEYS, MART_MEASURES, enriched_calls, flagged_calls, measure
 
 LATENESS_HOURS = 48
+# What keeping hourly_volume current needs of each delivered call.
+VOLUME_COLUMNS = ("call_id", "loaded_at", "start_time", "tenant_name", "media_type")
 # A stream can't keep exact distinct counts, so unique conferences are left out.
 STREAM_MEASURES = tuple(n for n in MART_MEASURES if n != "conference_unique")
 

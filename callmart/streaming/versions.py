@@ -15,11 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from callmart import schemas
 from callmart.functions import calls as X
 
-_COLUMNS = [f.name for f in schemas.CALL_RECORDS.fields]
-_STORED = T.StructType([*schemas.CALL_RECORDS.fields, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+_FOLDERS = T.StructType([T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
 _REPEATED = "call_id long, newest struct<loaded_at: timestamp_ntz, day: date>, days array<struct<day: date>>, batch long"
 
 
@@ -31,12 +29,13 @@ def dedup_versions(stream: DataFrame) -> DataFrame:
 def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Callable[[DataFrame], DataFrame]):
     """Keep summarise(calls) current over the newest version of every call; read it with `current_results`.
 
-    summarise must compute each local day from that day's calls alone. Each
-    micro-batch stores its rows by day and looks up their call ids among all
-    stored rows, in three narrow columns. Calls that came more than once are noted
-    with their newest version and every day they were ever on; calls without a
-    start have a NULL day. Then just the days of these notes and of the new rows
-    are computed anew. Every micro-batch writes folders of its own, so a batch
+    summarise must compute each local day from that day's calls alone. All columns
+    of the stream are stored, so it should have only those that summarise reads,
+    besides call_id, loaded_at and start_time. Each micro-batch stores its rows by
+    day and looks up their call ids among all stored rows, in three narrow columns.
+    Calls that came more than once are noted with their newest version and every
+    day they were ever on; calls without a start have a NULL day. Then just the days
+    of these notes and of the new rows are computed anew. Every micro-batch writes folders of its own, so a batch
     that is repeated after a restart changes nothing.
     """
     spark = stream.sparkSession
@@ -50,7 +49,7 @@ def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Calla
             return spark.read.schema(schema).parquet(f"{path}/{name}").filter(F.col("batch") <= batch_id)
 
         write(batch.withColumn("day", X.local_day()).hint("rebalance", "day"), "versions", "day")
-        stored, new = read("versions", _STORED), F.col("batch") == batch_id
+        stored, new = read("versions", T.StructType([*stream.schema.fields, *_FOLDERS.fields])), F.col("batch") == batch_id
         write(_repeated(stored, stored.filter(new)), "repeated")
         repeated = read("repeated", _REPEATED)
         # One row per calendar day; as literals they prune the folders that are read.
@@ -58,9 +57,9 @@ def keep_current(stream: DataFrame, path: str, checkpoint: str, summarise: Calla
         touched = [r[0] for r in days.collect()]
         write(spark.createDataFrame([(d,) for d in touched], "day date"), "days")
         within = F.col("day").isin([d for d in touched if d]) | (F.col("day").isNull() & F.lit(None in touched))
-        write(summarise(_newest(stored.filter(within), repeated)), "results")
+        write(summarise(_newest(stored.filter(within), repeated).drop("batch", "day")), "results")
 
-    query = (stream.select(*_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
+    query = (stream.writeStream.option("checkpointLocation", checkpoint)
              .foreachBatch(update).trigger(availableNow=True).start())
     query.awaitTermination()
     return query
@@ -80,8 +79,8 @@ def _newest(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     newest = repeated.groupBy(F.col("call_id").alias("_id")).agg(F.max("newest").alias("_newest"))
     marked = rows.join(newest, F.col("call_id").eqNullSafe(F.col("_id")), "left")
     current = F.struct("loaded_at", "day").eqNullSafe(F.col("_newest"))
-    return (marked.filter(F.col("_newest").isNull()).select(*_COLUMNS)
-            .union(marked.filter(F.col("_newest").isNotNull() & current).select(*_COLUMNS).dropDuplicates(["call_id"])))
+    return (marked.filter(F.col("_newest").isNull()).select(*rows.columns)
+            .union(marked.filter(F.col("_newest").isNotNull() & current).select(*rows.columns).dropDuplicates(["call_id"])))
 
 
 def current_results(spark: SparkSession, path: str, day: str) -> DataFrame:

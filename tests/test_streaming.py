@@ -52,6 +52,16 @@ def test_current_results_need_no_stream_state(spark):
     assert [(p.numInputRows, len(p.stateOperators)) for p in query.recentProgress] == [(len(ARRIVALS[0]), 0)]
 
 
+def test_only_the_columns_of_the_stream_are_stored(spark):
+    out = work_folder(spark, "test_narrow")
+    calls(spark, ARRIVALS[0]).write.parquet(out + "/feed")
+    stream = spark.readStream.schema(schemas.CALL_RECORDS).parquet(out + "/feed").select(*hourly.VOLUME_COLUMNS)
+    versions.keep_current(stream, out + "/table", out + "/checkpoint", hourly.hourly_volume)
+    assert set(spark.read.parquet(out + "/table/versions").columns) == {*hourly.VOLUME_COLUMNS, "batch", "day"}
+    want = hourly.hourly_volume(latest_versions(calls(spark, ARRIVALS[0])))
+    assert rows_of_spark(versions.current_results(spark, out + "/table", "dt_h")) == rows_of_spark(want)
+
+
 def test_late_rows_are_counted_once_over_restarts(spark):
     out = work_folder(spark, "test_late")
     late = [call(1, 1, 9), call(2, 1, 1)], [call(3, 1, 9), call(4, 2, 9)], []
