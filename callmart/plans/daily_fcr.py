@@ -16,11 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callmart.operators.sequences import next_start
+from callmart.sources.tables import write_parquet
 
+COLUMNS = ("call_id", "loaded_at", "start_time", "from_phone", "custom1")
 SCORES = ("call_id long, loaded_at timestamp_ntz, start_time timestamp_ntz, from_phone string, custom1 string, "
           "first_fcr int, fcr int, corrected_on date, last boolean, day date")
 
 
+def store_contacts(contacts: DataFrame, path: str) -> DataFrame:
+    """Store contacts in a folder for each day, in the columns that scoring reads, and return the stored table."""
+    rows = contacts.select(*COLUMNS).withColumn("start_day", F.to_date("start_time"))
+    write_parquet(rows.hint("rebalance", "start_day"), path, ["start_day"])
+    return contacts.sparkSession.read.schema(rows.schema).parquet(path).filter("call_id is not null")
+
+
 def read_scores(spark: SparkSession, path: str) -> DataFrame:
     """(call_id, loaded_at, first_fcr, fcr, corrected_on) of all scored contacts."""
     return spark.read.schema(SCORES).parquet(path).select("call_id", "loaded_at", "first_fcr", "fcr", "corrected_on")
@@ -41,15 +50,14 @@ def score_day(contacts: DataFrame, day: dt.date, path: str) -> None:
     and corrects the day before anew, so an interrupted run can be repeated.
     """
     spark = contacts.sparkSession
-    columns = ["call_id", "loaded_at", "start_time", "from_phone", "custom1"]
-    rows = contacts.filter(F.to_date("start_time") == F.lit(day)).select(*columns, F.lit(day).alias("day"))
+    rows = contacts.filter(F.to_date("start_time") == F.lit(day)).select(*COLUMNS, F.lit(day).alias("day"))
     before = _scored(spark, path, day - dt.timedelta(days=1))
     if before is not None:
-        rows = rows.unionByName(before.filter("last").select(*columns, "day"))
+        rows = rows.unionByName(before.filter("last").select(*COLUMNS, "day"))
     own = F.col("day") == F.lit(day)
     followed = F.coalesce(F.col("next_start") <= F.col("start_time") + F.make_dt_interval(F.lit(0), F.lit(24)), F.lit(False))
     scored = next_start(rows).select(
-        *columns, F.when(own & followed, 0).otherwise(1).alias("first_fcr"), F.when(followed, 0).otherwise(1).alias("fcr"),
+        *COLUMNS, F.when(own & followed, 0).otherwise(1).alias("first_fcr"), F.when(followed, 0).otherwise(1).alias("fcr"),
         F.when(~own & followed, F.lit(day)).alias("corrected_on"), (F.col("next_start").isNull() | ~own).alias("last"), "day")
     if before is not None:
         scored = scored.unionByName(before.filter("not last"))

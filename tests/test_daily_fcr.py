@@ -5,7 +5,7 @@ import random
 
 from callmart.operators.classify import directed_calls
 from callmart.oracles import SCORE_FCR_BY_DAY_SQL
-from callmart.plans.daily_fcr import read_scores, score_day
+from callmart.plans.daily_fcr import COLUMNS, read_scores, score_day, store_contacts
 from callmart.session import work_folder
 from tests.compare import duck, rows_of_spark, rows_of_sql
 from tests.helpers import calls
@@ -30,3 +30,12 @@ def test_days_scored_in_turn_equal_one_run(spark, small_root):
     found = rows_of_spark(read_scores(spark, folder + "/scores"))
     assert found == rows_of_sql(con, SCORE_FCR_BY_DAY_SQL)
     assert sum(r[4] is not None for r in found) > 5
+
+
+def test_contacts_are_stored_by_day_without_unread_columns(spark):
+    folder = work_folder(spark, "test_contacts")
+    made = calls(spark, [dict(call_id=i, start_time=dt.datetime(2024, 1, day, 23), loaded_at=dt.datetime(2024, 1, 9))
+                         for i, day in enumerate([1, 1, 2])])
+    stored = store_contacts(made, folder)
+    assert set(spark.read.parquet(folder).columns) == {*COLUMNS, "start_day"}
+    assert sorted((r.call_id, r.start_day.day) for r in stored.collect()) == [(0, 1), (1, 1), (2, 2)]
