@@ -2,6 +2,7 @@
 
 import random
 
+from callmart.llm import similar_lines
 from callmart.llm.similar_lines import line_links, repeated_lines, without_repeated_lines
 
 
@@ -36,5 +37,17 @@ def test_all_links_between_wordings_are_kept(spark):
     assert found == same | {(1, 0, 0.95), (2, 0, 0.95), (2, 1, 0.9)}
 
 
+def test_a_wording_is_sent_once_to_its_family(spark, tmp_path, monkeypatch):
+    sets = [(i, (i, 0), [w for w in range(30) if w != i]) for i in range(12)]
+    full = spark.createDataFrame(sets, "id long, at struct<doc_id: long, line: int>, words array<long>")
+    pairs = spark.createDataFrame([(i, j) for i in range(12) for j in range(i + 1, 12)], "x long, y long")
+    found = lambda folder: sorted((r["at"].doc_id, r["first"].doc_id, round(r.similarity, 3)) for r in
+                                  similar_lines._verified(pairs, full, 0.8, f"{tmp_path}/{folder}").collect())
+    want = sorted((j, i, 0.933) for i in range(12) for j in range(i + 1, 12))
+    assert found("one") == want and spark.read.parquet(f"{tmp_path}/one/members").count() == len(sets)
+    monkeypatch.setattr(similar_lines, "PLACE_PAIRS", 5)  # now the family is dealt out to several places
+    assert found("grid") == want and spark.read.parquet(f"{tmp_path}/grid/met").select("meet").distinct().count() > 1
+
+
 def test_empty_table(spark):
     assert repeated_lines(spark, spark.createDataFrame([], "doc_id long, text string")).count() == 0
